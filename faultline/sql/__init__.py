@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what several reports return.
+
+Each `<name>.sql` file here is an independent restatement of one report
+over the raw tables registered as views under their own names, with the
+default parameters of the registered reports. Tests compare the Spark
+operators against them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return out
