@@ -7,7 +7,7 @@ so two runs over the same inputs with the same parameters give the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 UTC = dt.timezone.utc
 
@@ -62,7 +62,6 @@ class Config:
     incident_depth: int = 3
     window_hours: int = 24
     broadcast_edge_rows: int = 2_000_000
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if not self.workspace_id or not str(self.workspace_id).strip():

@@ -36,8 +36,26 @@ def default_config(**overrides) -> Config:
     return Config(workspace_id=DEFAULT_WORKSPACE, as_of=DEFAULT_AS_OF, **overrides)
 
 
+_MODELS: dict = {}
+
+
 def model(spark: SparkSession, folder: str, cfg: Config | None = None) -> IncidentModel:
-    return IncidentModel(spark, load_inputs(spark, folder), cfg or default_config())
+    """The model for (session, folder, parameters), reused across reports.
+
+    Reports of one session over the same folder share the checkpointed
+    intermediates (edges, failure state, nodes) instead of rebuilding them.
+    """
+    cfg = cfg or default_config()
+    key = (spark.sparkContext.applicationId, folder, cfg)
+    m = _MODELS.get(key)
+    if m is None:
+        m = _MODELS[key] = IncidentModel(spark, load_inputs(spark, folder), cfg)
+    return m
+
+
+def clear_models() -> None:
+    """Forget reused models (each report then builds its own from the tables)."""
+    _MODELS.clear()
 
 
 def _pair_cols(df: DataFrame) -> DataFrame:
