@@ -36,82 +36,80 @@ def candidate_entities(failures: DataFrame, activity: DataFrame, merged: DataFra
     return out.distinct().select(canonical_id("entity_kind", "entity_key").alias("id"), *KEY)
 
 
-def _state(candidates: DataFrame, failures: DataFrame, activity: DataFrame) -> DataFrame:
-    """Candidates with failure and activity columns attached."""
+def candidate_state(candidates: DataFrame, failures: DataFrame, activity: DataFrame,
+                    edge_owner: DataFrame) -> DataFrame:
+    """Candidates with failure, activity and edge-owner columns attached once."""
     return (candidates.join(failures, KEY, "left").join(activity, KEY, "left")
+            .join(edge_owner, KEY, "left")
             .withColumn("is_failed", F.col("last_failed_time").isNotNull()))
 
 
-def job_nodes(candidates: DataFrame, jobs_latest: DataFrame, failures: DataFrame,
-              activity: DataFrame) -> DataFrame:
+def node_table(state: DataFrame, jobs_latest: DataFrame, dlt_latest: DataFrame) -> DataFrame:
+    """All graph nodes in one pass, with `family` = JOB, PIPELINE or UNREGISTERED.
+
+    A JOB/PIPELINE candidate is registered when it has a current definition
+    that is not deleted, or is deleted but still failing. Every other
+    candidate (leaf consumers, entities without usable metadata, deleted and
+    healthy or monitoring-tagged ones) is an unregistered node.
+    """
+    j = jobs_latest.select(
+        F.lit("JOB").alias("entity_kind"), F.col("job_id").alias("entity_key"), F.lit(True).alias("_j"),
+        F.col("name").alias("j_name"), F.col("description").alias("j_desc"),
+        F.col("delete_time").alias("j_deleted"),
+        F.coalesce("creator_user_name", "creator_id").alias("j_creator"),
+        F.coalesce("run_as_user_name", "run_as").alias("j_run_as"),
+        F.coalesce("create_time", "change_time").alias("j_created"))
+    p = dlt_latest.select(
+        F.lit("PIPELINE").alias("entity_kind"), F.col("pipeline_id").alias("entity_key"), F.lit(True).alias("_p"),
+        F.col("name").alias("p_name"), F.col("pipeline_type").alias("p_type"),
+        F.concat_ws(" · ", F.col("pipeline_type"),
+                    F.when(F.col("settings.serverless"), F.lit("serverless")),
+                    F.when(F.col("settings.continuous"), F.lit("continuous"))).alias("p_desc"),
+        F.col("delete_time").alias("p_deleted"), F.col("created_by").alias("p_creator"),
+        F.col("run_as").alias("p_run_as"), F.coalesce("create_time", "change_time").alias("p_created"))
+    x = state.join(j, KEY, "left").join(p, KEY, "left")
+    kind, key = F.col("entity_kind"), F.col("entity_key")
+    is_job = F.coalesce("_j", F.lit(False)) & (F.col("j_deleted").isNull() | F.col("is_failed"))
+    is_pipe = F.coalesce("_p", F.lit(False)) & (F.col("p_deleted").isNull() | F.col("is_failed"))
+    producer = kind.isin("JOB", "PIPELINE")
+    family = F.when(is_job, F.lit("JOB")).when(is_pipe, F.lit("PIPELINE")).otherwise(F.lit("UNREGISTERED"))
+    x = x.withColumn("family", family)
+    fam = F.col("family")
+
+    def pick(job_col, pipe_col, other):
+        return F.when(fam == "JOB", job_col).when(fam == "PIPELINE", pipe_col).otherwise(other)
+
+    return x.select(
+        "id", key.alias("entity_id"),
+        pick(F.lit("job"), F.lit("pipeline"), F.lower(kind)).alias("type"),
+        pick(F.lit(None).cast("string"), F.col("p_type"),
+             F.when(producer, F.lit("UNREGISTERED"))).alias("subtype"),
+        pick(deleted_suffix(F.col("j_name"), F.col("j_deleted")), deleted_suffix(F.col("p_name"), F.col("p_deleted")),
+             F.when(producer, fallback_name(kind, key)).otherwise(short_fallback_name(kind, key))).alias("name"),
+        pick(F.col("j_desc"), F.col("p_desc"),
+             F.when(producer, F.lit("Seen in lineage only (no current metadata row)"))).alias("description"),
+        pick(F.col("j_creator"), F.col("p_creator"), F.col("owner")).alias("creator_email"),
+        pick(F.col("j_run_as"), F.col("p_run_as"), F.col("owner")).alias("run_as_email"),
+        "is_failed", "last_failed_time", "first_failed_time",
+        F.coalesce("failure_count", F.lit(0)).cast("bigint").alias("failure_count"),
+        "failure_detail", "last_activity_time",
+        pick(F.col("j_created"), F.col("p_created"), F.lit(None).cast("timestamp")).alias("created_time"),
+        "family")
+
+
+def job_nodes(nodes: DataFrame) -> DataFrame:
     """JOB candidates with a current definition (deleted ones only while failing)."""
-    jl = jobs_latest.withColumnRenamed("job_id", "entity_key").withColumn("entity_kind", F.lit("JOB"))
-    base = _state(candidates.filter(F.col("entity_kind") == "JOB"), failures, activity).join(jl, KEY)
-    return (
-        base.filter(F.col("delete_time").isNull() | F.col("is_failed"))
-        .select(
-            "id", F.col("entity_key").alias("entity_id"), F.lit("job").alias("type"),
-            F.lit(None).cast("string").alias("subtype"),
-            deleted_suffix(F.col("name"), F.col("delete_time")).alias("name"),
-            "description",
-            F.coalesce("creator_user_name", "creator_id").alias("creator_email"),
-            F.coalesce("run_as_user_name", "run_as").alias("run_as_email"),
-            "is_failed", "last_failed_time", "first_failed_time",
-            F.coalesce("failure_count", F.lit(0)).cast("bigint").alias("failure_count"),
-            "failure_detail", "last_activity_time",
-            F.coalesce("create_time", "change_time").alias("created_time"))
-    )
-
-
-def dlt_nodes(candidates: DataFrame, dlt_latest: DataFrame, failures: DataFrame,
-              activity: DataFrame) -> DataFrame:
+    return nodes.filter(F.col("family") == "JOB").select(*NODE_COLUMNS)
+
+
+def dlt_nodes(nodes: DataFrame) -> DataFrame:
     """PIPELINE candidates with a current definition (deleted ones only while failing)."""
-    pl = dlt_latest.withColumnRenamed("pipeline_id", "entity_key").withColumn("entity_kind", F.lit("PIPELINE"))
-    base = _state(candidates.filter(F.col("entity_kind") == "PIPELINE"), failures, activity).join(pl, KEY)
-    description = F.concat_ws(
-        " · ", F.col("pipeline_type"),
-        F.when(F.col("settings.serverless"), F.lit("serverless")),
-        F.when(F.col("settings.continuous"), F.lit("continuous")))
-    return (
-        base.filter(F.col("delete_time").isNull() | F.col("is_failed"))
-        .select(
-            "id", F.col("entity_key").alias("entity_id"), F.lit("pipeline").alias("type"),
-            F.col("pipeline_type").alias("subtype"),
-            deleted_suffix(F.col("name"), F.col("delete_time")).alias("name"),
-            description.alias("description"),
-            F.col("created_by").alias("creator_email"), F.col("run_as").alias("run_as_email"),
-            "is_failed", "last_failed_time", "first_failed_time",
-            F.coalesce("failure_count", F.lit(0)).cast("bigint").alias("failure_count"),
-            "failure_detail", "last_activity_time",
-            F.coalesce("create_time", "change_time").alias("created_time"))
-    )
-
-
-def unregistered_nodes(candidates: DataFrame, registered_ids: DataFrame, failures: DataFrame,
-                       activity: DataFrame, edge_owner: DataFrame) -> DataFrame:
+    return nodes.filter(F.col("family") == "PIPELINE").select(*NODE_COLUMNS)
+
+
+def unregistered_nodes(nodes: DataFrame) -> DataFrame:
     """Candidates without a job or pipeline node."""
-    kind, key = F.col("entity_kind"), F.col("entity_key")
-    producer = kind.isin("JOB", "PIPELINE")
-    rest = candidates.join(registered_ids.select("id"), "id", "left_anti")
-    return (
-        _state(rest, failures, activity)
-        .join(edge_owner, KEY, "left")
-        .select(
-            "id", key.alias("entity_id"), F.lower(kind).alias("type"),
-            F.when(producer, F.lit("UNREGISTERED")).alias("subtype"),
-            F.when(producer, fallback_name(kind, key)).otherwise(short_fallback_name(kind, key)).alias("name"),
-            F.when(producer, F.lit("Seen in lineage only (no current metadata row)")).alias("description"),
-            F.col("owner").alias("creator_email"), F.col("owner").alias("run_as_email"),
-            "is_failed", "last_failed_time", "first_failed_time",
-            F.coalesce("failure_count", F.lit(0)).cast("bigint").alias("failure_count"),
-            "failure_detail", "last_activity_time",
-            F.lit(None).cast("timestamp").alias("created_time"))
-    )
-
-
-def all_nodes(jobs: DataFrame, pipes: DataFrame, unregistered: DataFrame) -> DataFrame:
-    return (jobs.select(*NODE_COLUMNS).unionByName(pipes.select(*NODE_COLUMNS))
-            .unionByName(unregistered.select(*NODE_COLUMNS)))
+    return nodes.filter(F.col("family") == "UNREGISTERED").select(*NODE_COLUMNS)
 
 
 def arcs(merged: DataFrame) -> DataFrame:

@@ -519,3 +519,32 @@ def coerce_edges(spark, folder):
 def snapshot_refresh(spark, folder):
     from faultline.plans.jobs import refresh_summary
     return refresh_summary(model(spark, folder))
+
+
+# --------------------------------------------------------------- streaming
+def _stream_folder(spark, name: str) -> str:
+    import uuid
+    from faultline.session import ensure_checkpoint_dir
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/faultline-streams/{name}-{uuid.uuid4().hex}"
+
+
+def open_failures_stream(spark, folder):
+    """Run the open-failure stream over the timelines to the end; return the current set."""
+    from faultline.streaming import open_failures as OF
+    cfg = default_config()
+    root = _stream_folder(spark, "open_failures")
+    q = OF.start(spark, folder, cfg, f"{root}/changelog", f"{root}/checkpoint", available_now=True)
+    q.awaitTermination()
+    return OF.open_failures(spark, f"{root}/changelog")
+
+
+def lineage_edges_stream(spark, folder):
+    """Run the lineage edge stream to the end; return the current merged edges."""
+    from faultline.streaming import lineage_edges as LE
+    cfg = default_config()
+    root = _stream_folder(spark, "lineage_edges")
+    q = LE.start(spark, folder, cfg, f"{root}/changelog", f"{root}/checkpoint", available_now=True)
+    q.awaitTermination()
+    inputs = load_inputs(spark, folder)
+    return LE.merged_edges(spark, f"{root}/changelog", inputs.jobs, inputs.pipeline_update_timeline, cfg)

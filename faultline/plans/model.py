@@ -165,22 +165,27 @@ class IncidentModel:
     def candidates(self) -> DataFrame:
         return N.candidate_entities(self.failures, self.activity, self.merged)
 
+    @cached_property
+    def node_table(self) -> DataFrame:
+        """All nodes with their `family`; checkpointed, read by every graph view."""
+        state = N.candidate_state(self.candidates, self.failures, self.activity, self.edge_owner)
+        return materialize(N.node_table(state, self.jobs_latest, self.dlt_latest))
+
     @cached_property
     def job_nodes(self) -> DataFrame:
-        return N.job_nodes(self.candidates, self.jobs_latest, self.failures, self.activity)
+        return N.job_nodes(self.node_table)
 
     @cached_property
     def dlt_nodes(self) -> DataFrame:
-        return N.dlt_nodes(self.candidates, self.dlt_latest, self.failures, self.activity)
+        return N.dlt_nodes(self.node_table)
 
     @cached_property
     def unregistered_nodes(self) -> DataFrame:
-        registered = self.job_nodes.select("id").unionByName(self.dlt_nodes.select("id"))
-        return N.unregistered_nodes(self.candidates, registered, self.failures, self.activity, self.edge_owner)
+        return N.unregistered_nodes(self.node_table)
 
     @cached_property
     def nodes(self) -> DataFrame:
-        return materialize(N.all_nodes(self.job_nodes, self.dlt_nodes, self.unregistered_nodes))
+        return self.node_table.select(*N.NODE_COLUMNS)
 
     @cached_property
     def degrees(self) -> DataFrame:

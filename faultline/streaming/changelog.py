@@ -1,0 +1,27 @@
+"""Per-batch changelog sink: latest row per key is the current state.
+
+Each micro-batch writes the rows of the keys it changed into its own
+`batch_id=<n>` folder (overwritten on replay, so a restarted batch leaves no
+duplicates). Readers take the row of the greatest batch per key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def batch_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
+    return write
+
+
+def current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Latest changelog row per key (map-side-combined max_by)."""
+    log = spark.read.parquet(path)
+    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+    return (log.groupBy(*keys)
+            .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+            .select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols]))
