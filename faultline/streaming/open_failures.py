@@ -29,11 +29,17 @@ KEYS = ["entity_kind", "entity_key"]
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A system table of `folder` read as a file stream with its declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(folder))
+    """A system table read as a file stream with its declared schema.
+
+    `<folder>/<name>/` is a landing folder whose new Parquet files are picked
+    up as they arrive; otherwise the single file `<folder>/<name>.parquet`.
+    """
+    import os
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    landing = f"{folder.rstrip('/')}/{name}"
+    if os.path.isdir(landing):
+        return reader.parquet(landing)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _slice_time():
