@@ -172,3 +172,21 @@ def explorer_roles(roots: DataFrame, arc: DataFrame, nodes: DataFrame, depth: in
                     .when(F.coalesce("stored_failed", F.lit(False)), F.lit("FAILED"))
                     .when(F.col("is_up"), F.lit("CONTEXT"))
                     .otherwise(F.lit("AFFECTED")).alias("role")))
+
+
+def read_shape(snapshot: DataFrame, result_type: str) -> DataFrame:
+    """One shape of a stored snapshot (NODES, EDGES, SHARED_TABLES, EDGE, SHARED_TABLE).
+
+    Snapshots are written partitioned by `result_type`, so this filter prunes
+    the other shapes' files at the scan.
+    """
+    return snapshot.filter(F.col("result_type") == F.lit(result_type))
+
+
+def load_graph(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges of a stored graph snapshot, normalised on read, lazily."""
+    from faultline.operators.reports import coerce_edges, coerce_nodes
+    nodes = coerce_nodes(read_shape(snapshot, "NODES").drop("result_type"))
+    edges = coerce_edges(read_shape(snapshot, "EDGES").select(
+        "id", "type", "source_id", "target_id", "connecting_tables", "edge_table_count", "edge_kinds"))
+    return nodes, edges

@@ -13,21 +13,21 @@ from faultline.operators.rank import global_rank
 
 
 def snapshot_stats(nodes: DataFrame, merged: DataFrame, shared: DataFrame, as_of) -> DataFrame:
-    n = nodes.agg(
-        F.count(F.lit(1)).alias("total_nodes"),
-        F.count_if(F.col("is_failed")).alias("failed_nodes"),
-        F.count_if(F.col("type").isin(*TERMINAL_TYPES)).alias("terminal_consumers"),
-        F.count_if(F.col("run_as_email").isNull() & F.col("creator_email").isNull()).alias("owners_unresolved"))
-    e = merged.agg(F.count(F.lit(1)).alias("total_edges"))
-    s = shared.agg(F.count(F.lit(1)).alias("shared_tables"))
-    return (n.crossJoin(e).crossJoin(s)
-            .select(F.coalesce("total_nodes", F.lit(0)).alias("total_nodes"),
-                    F.coalesce("total_edges", F.lit(0)).alias("total_edges"),
-                    F.coalesce("shared_tables", F.lit(0)).alias("shared_tables"),
-                    F.coalesce("failed_nodes", F.lit(0)).alias("failed_nodes"),
-                    F.coalesce("terminal_consumers", F.lit(0)).alias("terminal_consumers"),
-                    F.coalesce("owners_unresolved", F.lit(0)).alias("owners_unresolved"),
-                    F.lit(as_of).alias("freshness")))
+    """Header totals in one aggregation over the three sources tagged by origin."""
+    n = nodes.select(F.lit("n").alias("src"), "is_failed", "type", "run_as_email", "creator_email")
+    e = merged.select(F.lit("e").alias("src"))
+    s = shared.select(F.lit("s").alias("src"))
+    rows = n.unionByName(e, allowMissingColumns=True).unionByName(s, allowMissingColumns=True)
+    is_n = F.col("src") == "n"
+    return rows.agg(
+        F.count_if(is_n).alias("total_nodes"),
+        F.count_if(F.col("src") == "e").alias("total_edges"),
+        F.count_if(F.col("src") == "s").alias("shared_tables"),
+        F.count_if(is_n & F.coalesce("is_failed", F.lit(False))).alias("failed_nodes"),
+        F.count_if(is_n & F.col("type").isin(*TERMINAL_TYPES)).alias("terminal_consumers"),
+        F.count_if(is_n & F.col("run_as_email").isNull() & F.col("creator_email").isNull())
+        .alias("owners_unresolved"),
+    ).withColumn("freshness", F.lit(as_of))
 
 
 def coverage_by_type(nodes: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def snapshot_freshness(spark, snapshot_time: dt.datetime | None, check_time: dt.
                            T.StructField("check_time", T.TimestampType())])
     df = spark.createDataFrame([(snapshot_time, check_time)], schema)
     age = F.floor((F.unix_micros("check_time") - F.unix_micros("snapshot_time")) / F.lit(60_000_000))
-    age = F.greatest(age, F.lit(0)).cast("bigint")
+    age = F.when(F.col("snapshot_time").isNotNull(), F.greatest(age, F.lit(0))).cast("bigint")
     return df.select("snapshot_time", age.alias("age_minutes"),
                      F.coalesce(age > F.lit(STALE_AFTER_MINUTES), F.lit(True)).alias("is_stale"))
 
@@ -75,7 +75,7 @@ def snapshot_freshness_of(snapshot: DataFrame, check_time) -> DataFrame:
     """Freshness computed from a stored snapshot table (its greatest snapshot_time)."""
     latest = snapshot.agg(F.max("snapshot_time").alias("snapshot_time"))
     age = F.floor((F.unix_micros(F.lit(check_time)) - F.unix_micros("snapshot_time")) / F.lit(60_000_000))
-    age = F.greatest(age, F.lit(0)).cast("bigint")
+    age = F.when(F.col("snapshot_time").isNotNull(), F.greatest(age, F.lit(0))).cast("bigint")
     return latest.select("snapshot_time", age.alias("age_minutes"),
                          F.coalesce(age > F.lit(STALE_AFTER_MINUTES), F.lit(True)).alias("is_stale"))
 

@@ -404,15 +404,7 @@ def owner_gaps(spark, folder):
 def incident_kpis(spark, folder):
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
-    cls = _classification(m)
-    reach = X.incident_reach(aff)
-    gaps = F.count_if(F.col("run_as_email").isNull() & F.col("creator_email").isNull())
-    a = inc.agg(F.count(F.lit(1)).alias("open_incidents"), gaps.alias("owner_gaps"))
-    b = cls.agg(F.count_if(F.col("classification") == X.LIKELY_ROOT).alias("likely_roots"))
-    c = reach.agg(F.max("reach").alias("largest_reach"))
-    return a.crossJoin(b).crossJoin(c).select(
-        "open_incidents", F.coalesce("likely_roots", F.lit(0)).alias("likely_roots"),
-        F.coalesce("largest_reach", F.lit(0)).cast("bigint").alias("largest_reach"), "owner_gaps")
+    return X.incident_kpis(inc, _classification(m), X.incident_reach(aff))
 
 
 def impact_mix(spark, folder):

@@ -18,7 +18,9 @@ from faultline.operators import incidents as X
 from faultline.plans.model import IncidentModel
 from faultline.sources.sinks import replace_table
 
-IMPACT_ORDER = [F.col("last_failed_time").desc(), F.col("failed_id"), F.col("hop_distance"), F.col("affected_id")]
+def impact_order() -> list:
+    """Stored order of the impact table: latest failure first, then failed id, hop, affected id."""
+    return [F.col("last_failed_time").desc(), F.col("failed_id"), F.col("hop_distance"), F.col("affected_id")]
 
 
 def build_edge_snapshot(m: IncidentModel) -> DataFrame:
@@ -54,15 +56,15 @@ def build_incident_report(m: IncidentModel) -> DataFrame:
 
 
 def write_edge_snapshot(m: IncidentModel, table: str) -> None:
-    replace_table(build_edge_snapshot(m), table)
+    replace_table(build_edge_snapshot(m), table, partition_by=["result_type"])
 
 
 def write_graph_snapshot(m: IncidentModel, table: str) -> None:
-    replace_table(build_graph_snapshot(m), table)
+    replace_table(build_graph_snapshot(m), table, partition_by=["result_type"])
 
 
 def write_impact_snapshot(m: IncidentModel, table: str) -> None:
-    df = build_impact_table(m).orderBy(*IMPACT_ORDER)
+    df = build_impact_table(m).orderBy(*impact_order())
     replace_table(df, table)
 
 

@@ -243,5 +243,5 @@ class IncidentModel:
         if key not in cache:
             d = reach_depth(self.cfg.incident_depth if depth is None else depth)
             roots = self.incidents(window_hours).select(F.col("id").alias("root"))
-            cache[key] = TR.hops(roots, self.arcs, d, small_arcs=self.small_arcs)
+            cache[key] = materialize(TR.hops(roots, self.arcs, d, small_arcs=self.small_arcs))
         return cache[key]

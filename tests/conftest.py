@@ -23,6 +23,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", ckpt)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="faultline-test-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
