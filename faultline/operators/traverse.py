@@ -1,13 +1,11 @@
 """Bounded, cycle-safe graph traversal.
 
-Hop counts come from one plan of distinct walks: W1..Wd, the (root, node)
-pairs joined by walks of exactly k arcs, and the least k per pair (a
-shortest walk is a shortest path). Traversals that carry evidence along the
-path (tables, kinds, path text) then run level by level in the same plan:
-level h extends level h-1 by one arc and keeps only pairs whose shortest hop
-is exactly h, so only shortest paths contribute and each level depends on
-the previous one alone. Work is proportional to reached pairs times
-out-degree, never to the number of paths. Arcs are broadcast only when the
+Every traversal is a breadth-first frontier loop: each level joins the
+pairs first reached at the previous level with the arcs leaving them,
+anti-joins the pairs already visited for that root (so cycles and longer
+detours drop out and only shortest paths carry evidence forward), then
+aggregates per (root, node) and is checkpointed. Work is proportional to
+reached pairs times out-degree, never to the number of paths. Arcs are broadcast only when the
 caller has counted them under a bound; otherwise the joins shuffle on the
 node key and AQE splits skewed hubs.
 
@@ -16,8 +14,9 @@ shortest path, so the evidence on all shortest paths to a node at hop h is
 the union, over its predecessors at hop h-1, of their evidence extended by
 the connecting arc.
 
-Unbounded closures (`_loop`) iterate until no new pair appears and
-checkpoint every level, so a long chain never builds a deep plan.
+`_loop` checkpoints every level, so neither a deep hop limit nor an
+unbounded closure (which iterates until no new pair appears) builds a deep
+plan.
 """
 
 from __future__ import annotations
@@ -61,24 +60,6 @@ def _loop(seed: DataFrame, depth: int, step) -> DataFrame:
     return _union(levels, step(seed.filter(F.lit(False)), 1, visited))
 
 
-def _levels(seed: DataFrame, arc_pairs: DataFrame, depth: int, step, small_arcs: bool) -> DataFrame:
-    """Payload levels 1..depth as one linear plan.
-
-    Level h extends level h-1 by one arc and keeps only pairs whose shortest
-    hop (from `hops`) is exactly h; `step(prev, h, keep)` builds it. Each
-    level depends on the previous one only, so the plan grows linearly.
-    """
-    roots = seed.select("root").distinct()
-    # hop table computed once and cut from the plan: every level reads it
-    shortest = materialize(hops(roots, arc_pairs, depth, small_arcs=small_arcs))
-    level, out = seed, []
-    for h in range(1, depth + 1):
-        keep = shortest.filter(F.col("hop") == h).select(*PAIR)
-        level = step(level, h, keep)
-        out.append(level)
-    return _union(out, None)
-
-
 def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False,
          small_arcs: bool = False) -> DataFrame:
     """(root, node, hop): nodes reachable from each root by 1..depth arcs.
@@ -87,22 +68,24 @@ def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False,
     arcs are walked backwards (upstream). hop is the fewest arcs; the root
     itself never appears.
 
-    Computed as one plan: W1..Wdepth, the distinct (root, node) pairs joined
-    by walks of exactly k arcs, then the least k per pair. A shortest walk is
-    a shortest path, so this equals breadth-first search; the work per level
-    is bounded by the reached pairs, and with no visited set to re-shuffle
-    the whole traversal is `depth` joins plus one final aggregation.
+    Breadth-first frontier loop: each level expands only the pairs first
+    reached at the previous level, removes pairs already visited (an
+    anti-join on (root, node), which also spreads a hub root over many
+    tasks) and is checkpointed; the loop stops early on an empty frontier.
     """
     a = arc.select(F.col("dst" if reverse else "src").alias("node"),
                    F.col("src" if reverse else "dst").alias("next")).distinct()
     a = _maybe_broadcast(a, small_arcs)
-    level = roots.select("root").distinct().withColumn("node", F.col("root"))
-    walks = []
-    for k in range(1, depth + 1):
-        level = level.join(a, "node").select("root", F.col("next").alias("node")).distinct()
-        walks.append(level.withColumn("hop", F.lit(k)))
-    return (_union(walks, None).filter(F.col("node") != F.col("root"))
-            .groupBy(*PAIR).agg(F.min("hop").alias("hop")))
+
+    def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
+        return (frontier.select(*PAIR).join(a, "node")
+                .select("root", F.col("next").alias("node"))
+                .join(visited, PAIR, "left_anti")
+                .distinct()
+                .withColumn("hop", F.lit(hop)))
+
+    seed = roots.select("root").distinct().withColumn("node", F.col("root")).withColumn("hop", F.lit(0))
+    return _loop(seed, depth, step)
 
 
 def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: Column | None = None,
@@ -119,7 +102,7 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
                    (step_text if step_text is not None else F.lit("")).alias("step"))
     a = _maybe_broadcast(a, small_arcs)
 
-    def step(frontier: DataFrame, hop: int, keep: DataFrame) -> DataFrame:
+    def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
         cand = (frontier.join(a, "node")
                 .select("root", F.col("next").alias("node"),
                         F.struct(
@@ -127,7 +110,7 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
                             F.concat("hop_tables", F.array("edge_tables")).alias("hop_tables"),
                             F.concat("hop_kinds", F.array("edge_kinds")).alias("hop_kinds"),
                             F.concat("path_text", "step").alias("path_text")).alias("p"))
-                .join(keep, PAIR, "left_semi"))
+                .join(visited, PAIR, "left_anti"))
         return (cand.groupBy(*PAIR).agg(F.min("p").alias("p"))
                 .select(*PAIR, F.lit(hop).alias("hop"), "p.node_path", "p.hop_tables", "p.hop_kinds",
                         "p.path_text"))
@@ -143,7 +126,7 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
         F.array().cast("array<array<string>>").alias("hop_tables"),
         F.array().cast("array<array<string>>").alias("hop_kinds"),
         F.coalesce("root_text", "root").alias("path_text"))
-    return _levels(seed, arc.select("src", "dst"), depth, step, small_arcs)
+    return _loop(seed, depth, step)
 
 
 def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int, *, small_arcs: bool = False) -> DataFrame:
@@ -161,13 +144,13 @@ def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int, *, small_arcs:
                    F.concat(F.lit(" -> "), arc_text, F.lit(" -> "), F.col("dst_name")).alias("step"))
     a = _maybe_broadcast(a, small_arcs)
 
-    def step(frontier: DataFrame, hop: int, keep: DataFrame) -> DataFrame:
+    def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
         cand = (frontier.join(a, "node")
                 .select("root", F.col("next").alias("node"),
                         F.array_union("tables", "edge_tables").alias("t"),
                         F.col("edge_kinds").alias("k"),
                         F.concat("path_text", "step").alias("x"))
-                .join(keep, PAIR, "left_semi"))
+                .join(visited, PAIR, "left_anti"))
         return (cand.groupBy(*PAIR)
                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("t")))).alias("tables"),
                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("k")))).alias("via"),
@@ -179,7 +162,7 @@ def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int, *, small_arcs:
         F.array().cast("array<string>").alias("tables"),
         F.array().cast("array<string>").alias("via"),
         F.col("root_name").alias("path_text"))
-    return _levels(seed, arc.select("src", "dst"), depth, step, small_arcs)
+    return _loop(seed, depth, step)
 
 
 def reach_counts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

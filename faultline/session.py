@@ -19,6 +19,10 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Traversal stages multiply rows after the shuffle read (frontier x arcs),
+    # so small shuffles must not be merged into one task; large inputs are
+    # unaffected because their partitions exceed this floor anyway.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
 }
 
 
