@@ -73,8 +73,8 @@ def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False,
     anti-join on (root, node), which also spreads a hub root over many
     tasks) and is checkpointed; the loop stops early on an empty frontier.
     """
-    a = arc.select(F.col("dst" if reverse else "src").alias("node"),
-                   F.col("src" if reverse else "dst").alias("next")).distinct()
+    a = materialize(arc.select(F.col("dst" if reverse else "src").alias("node"),
+                               F.col("src" if reverse else "dst").alias("next")).distinct())
     a = _maybe_broadcast(a, small_arcs)
 
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
     `root_text` of `root_text`, else the root id) and the step text of each
     arc of the chosen path.
     """
-    a = arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables", "edge_kinds",
-                   (step_text if step_text is not None else F.lit("")).alias("step"))
+    a = materialize(arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables",
+                               "edge_kinds", (step_text if step_text is not None else F.lit("")).alias("step")))
     a = _maybe_broadcast(a, small_arcs)
 
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
@@ -140,8 +140,9 @@ def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int, *, small_arcs:
     """
     arc_text = F.when(F.size("edge_tables") > 0, F.concat_ws(", ", "edge_tables")) \
         .otherwise(F.concat_ws("+", "edge_kinds"))
-    a = arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables", "edge_kinds",
-                   F.concat(F.lit(" -> "), arc_text, F.lit(" -> "), F.col("dst_name")).alias("step"))
+    a = materialize(arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables",
+                               "edge_kinds",
+                               F.concat(F.lit(" -> "), arc_text, F.lit(" -> "), F.col("dst_name")).alias("step")))
     a = _maybe_broadcast(a, small_arcs)
 
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
