@@ -395,6 +395,11 @@ def owners_by_kind(spark, folder):
     return X.owners_by_kind(m.affected(), m.nodes)
 
 
+def owner_exposure(spark, folder):
+    m = model(spark, folder)
+    return X.owner_exposure(m.affected(), m.nodes)
+
+
 def owner_gaps(spark, folder):
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
