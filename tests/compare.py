@@ -1,7 +1,7 @@
 """Compare a Spark result with DuckDB reference SQL over the same Parquet folder.
 
-Used by the test suite; rows are normalised (arrays to tuples, timestamps to
-naive UTC, numbers to int/float) and compared as sorted multisets.
+Rows are normalised (arrays to tuples, timestamps to naive UTC, numbers to
+int/float) and compared as sorted multisets. Results are small test tables.
 """
 
 from __future__ import annotations
@@ -11,15 +11,11 @@ import math
 
 import decimal
 
-from faultline.plans import reference_sql
+from faultline.plans.reference_sql import reference_queries
 
 RAW_TABLES = ("table_lineage", "jobs", "pipelines", "job_run_timeline", "pipeline_update_timeline")
 
 
-def reference_queries() -> dict[str, str]:
-    return {k[:-4].lower(): v for k, v in vars(reference_sql).items() if k.endswith("_SQL") and isinstance(v, str)}
-
-
 def _norm(v):
     if v is None:
         return None

@@ -8,7 +8,7 @@ from conftest import data_dir
 from faultline.config import Config
 from faultline.operators import graph as G
 from faultline.plans import catalog, jobs
-from faultline.plans.compare import spark_rows
+from compare import spark_rows
 
 
 def test_refresh_writes_three_snapshots_and_rerun_is_identical(spark):

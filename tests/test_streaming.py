@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from faultline.plans import catalog
-from faultline.plans.compare import spark_rows
+from compare import spark_rows
 from faultline.sources.tables import read_table
 from faultline.streaming import open_failures as OF
 
