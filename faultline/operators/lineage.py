@@ -1,8 +1,8 @@
-"""Scoped lineage, workload resolution, owners, reads, writes and fan-out.
+"""Scoped lineage, workload resolution and table fan-out.
 
-All of these are narrow filters and map-side-combined aggregations over the
-largest input; the workspace and date bounds are literals so the Parquet scan
-receives them as pushed filters.
+Scoping is a narrow filter over the largest input; the workspace and date
+bounds are literals so the Parquet scan receives them as pushed filters.
+Reads, writes and owners are derived from one scan in `rollups`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.config import PRODUCER_KINDS, Config
+from faultline.config import Config
 from faultline.functions.entities import entity_key, entity_kind
 
 
@@ -42,33 +42,6 @@ def resolve_entities(lineage: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
-def lineage_owners(resolved: DataFrame) -> DataFrame:
-    """One lineage-observed owner per entity: the greatest non-null created_by."""
-    return resolved.groupBy("entity_kind", "entity_key").agg(
-        F.max("created_by").alias("lineage_created_by"))
-
-
-def entity_writes(resolved: DataFrame) -> DataFrame:
-    """Distinct (producer, table written); only JOB and PIPELINE write."""
-    return (
-        resolved.filter(F.col("entity_kind").isin(*PRODUCER_KINDS)
-                        & F.col("target_table_full_name").isNotNull())
-        .select("entity_kind", "entity_key",
-                F.col("target_table_full_name").alias("table_full_name"))
-        .distinct()
-    )
-
-
-def entity_reads(resolved: DataFrame) -> DataFrame:
-    """Distinct (entity, table read) for every allowed kind."""
-    return (
-        resolved.filter(F.col("source_table_full_name").isNotNull())
-        .select("entity_kind", "entity_key",
-                F.col("source_table_full_name").alias("table_full_name"))
-        .distinct()
-    )
-
-
 def table_fanout(writes: DataFrame, cfg: Config) -> DataFrame:
     """Distinct writers per table; `is_shared` when above the fan-out cap.
 

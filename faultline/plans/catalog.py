@@ -21,7 +21,6 @@ from faultline.operators import impact as I
 from faultline.operators import incidents as X
 from faultline.operators import lineage as L
 from faultline.operators import reports as RP
-from faultline.operators import state as S
 from faultline.operators import traverse as TR
 from faultline.plans.model import IncidentModel
 from faultline.sources.tables import load_inputs
@@ -58,180 +57,215 @@ def clear_models() -> None:
     _MODELS.clear()
 
 
-def _pair_cols(df: DataFrame) -> DataFrame:
-    return df
-
-
 # ----------------------------------------------------------------- lineage
 def lineage_direct_window(spark, folder):
+    """Lineage rows of the workspace inside the look-back date window with direct access."""
     m = model(spark, folder)
     return L.lineage_direct_window(m.inputs.table_lineage, m.cfg)
 
 
 def resolve_entities(spark, folder):
+    """Scoped lineage rows resolved to the workload kind and key that produced them."""
     m = model(spark, folder)
     return L.resolve_entities(m.inputs.table_lineage, m.cfg)
 
 
 def lineage_owners(spark, folder):
+    """One lineage-observed owner (created_by) per entity."""
     return model(spark, folder).owners
 
 
 def entity_writes(spark, folder):
+    """Distinct (producer, table written) pairs; only jobs and pipelines write."""
     return model(spark, folder).writes
 
 
 def entity_reads(spark, folder):
+    """Distinct (entity, table read) pairs for every allowed kind."""
     return model(spark, folder).reads
 
 
 def table_fanout(spark, folder):
+    """Distinct writers per table and whether the table exceeds the fan-out cap."""
     return model(spark, folder).fanout
 
 
 def shared_tables(spark, folder):
+    """Wide-write tables excluded from dependency edges."""
     return model(spark, folder).shared
 
 
 def dependency_edges(spark, folder):
+    """Writer -> reader edges through common tables at or under the cap."""
     m = model(spark, folder)
     return E.dependency_edges(m.writes_capped, m.reads)
 
 
 def trigger_edges(spark, folder):
+    """Job -> pipeline edges from pipeline updates started by a job task."""
     m = model(spark, folder)
     return E.trigger_edges(m.inputs.pipeline_update_timeline, m.cfg)
 
 
 def table_trigger_edges(spark, folder):
+    """Writer -> job edges for jobs started when a table they watch is updated."""
     m = model(spark, folder)
     return E.table_trigger_edges(m.job_rows, m.writes_capped)
 
 
 def merged_edges(spark, folder):
+    """One edge per producer-consumer pair with all of its evidence kinds and tables."""
     return model(spark, folder).merged
 
 
 def lineage_edges_snapshot(spark, folder):
+    """The edge snapshot: merged edges with endpoint owners plus the shared tables."""
     return model(spark, folder).edge_snapshot
 
 
 # ------------------------------------------------------------------- state
 def latest_jobs(spark, folder):
+    """Current job definitions (managed-monitoring jobs removed)."""
     return model(spark, folder).jobs_latest
 
 
 def latest_dlt_definitions(spark, folder):
+    """Current pipeline definitions (managed-monitoring pipelines removed)."""
     return model(spark, folder).dlt_latest
 
 
 def job_runs(spark, folder):
+    """One row per job run in the failure window with time, outcome and failure code."""
     return model(spark, folder).job_runs
 
 
 def dlt_updates(spark, folder):
+    """One row per refresh update in the failure window with time, outcome and type."""
     return model(spark, folder).dlt_updates
 
 
 def failure_history(spark, folder):
+    """First failure time and number of failed runs/updates per entity."""
     return model(spark, folder).failure_history
 
 
 def latest_job_outcome(spark, folder):
+    """Latest finished run of each job in the failure window."""
     return model(spark, folder).job_outcome
 
 
 def latest_dlt_outcome(spark, folder):
+    """Latest finished refresh update of each pipeline in the failure window."""
     return model(spark, folder).dlt_outcome
 
 
 def recent_activity(spark, folder):
+    """Latest activity time per job and per pipeline in the failure window."""
     return model(spark, folder).activity
 
 
 def open_job_failures(spark, folder):
+    """Jobs whose latest finished run failed."""
     return model(spark, folder).open_job_failures
 
 
 def open_dlt_failures(spark, folder):
+    """Pipelines whose latest finished refresh update failed."""
     return model(spark, folder).open_dlt_failures
 
 
 def failed_entities(spark, folder):
+    """Roster of open failures with display name and owners."""
     return model(spark, folder).failed_entities
 
 
 # ------------------------------------------------------------------- nodes
 def candidate_entities(spark, folder):
+    """The node universe: failing, recently active and edge-connected entities."""
     return model(spark, folder).candidates
 
 
 def job_nodes(spark, folder):
+    """Graph nodes of jobs with a usable current definition."""
     return model(spark, folder).job_nodes
 
 
 def dlt_nodes(spark, folder):
+    """Graph nodes of pipelines with a usable current definition."""
     return model(spark, folder).dlt_nodes
 
 
 def unregistered_nodes(spark, folder):
+    """Graph nodes of leaf consumers and entities without usable metadata."""
     u = model(spark, folder).unregistered_nodes
     return u.select("id", "type", "subtype", "name", "description", "creator_email", "run_as_email", "is_failed",
                     "last_failed_time", "failure_count", "last_activity_time", "created_time")
 
 
 def degrees(spark, folder):
+    """In- and out-degree of every graph node."""
     return model(spark, folder).degrees
 
 
 def downstream_reach(spark, folder):
+    """Distinct nodes reachable downstream of every node within 5 hops."""
     return model(spark, folder).reach5
 
 
 def approx_downstream_reach(spark, folder):
+    """Bounded downstream reach estimated from propagated HLL sketches."""
     m = model(spark, folder)
     return TR.approx_reach(m.nodes, m.arcs, reach_depth(5))
 
 
 def hub_rank(spark, folder):
+    """Hub (and criticality) rank: reach, then out-degree, then id."""
     return G.hub_rank(model(spark, folder).node_metrics)
 
 
 def authority_rank(spark, folder):
+    """Authority rank: in-degree, then reach, then id."""
     return G.authority_rank(model(spark, folder).node_metrics)
 
 
 def graph_nodes(spark, folder):
+    """NODES shape of the graph snapshot: attributes, failure state, degrees, reach, ranks."""
     m = model(spark, folder)
     return G.graph_nodes(m.node_metrics, m.cfg.as_of)
 
 
 def graph_edges(spark, folder):
+    """EDGES shape of the graph snapshot: one display row per merged edge."""
     return G.graph_edges(model(spark, folder).merged)
 
 
 def graph_shared_tables(spark, folder):
+    """SHARED_TABLES shape of the graph snapshot."""
     return G.graph_shared_tables(model(spark, folder).shared)
 
 
 def graph_snapshot(spark, folder):
+    """The 30-column graph snapshot: NODES, EDGES and SHARED_TABLES shapes together."""
     m = model(spark, folder)
     return G.graph_snapshot(G.graph_nodes(m.node_metrics, m.cfg.as_of), G.graph_edges(m.merged),
                             G.graph_shared_tables(m.shared), m.cfg.as_of)
 
 
 def closed_edges(spark, folder):
+    """Edges whose two endpoints are both graph nodes."""
     m = model(spark, folder)
     return G.closed_edges(G.graph_edges(m.merged), m.candidates)
 
 
 # ------------------------------------------------------------------ impact
 def impact_traversal(spark, folder):
+    """Every entity downstream of each failure within the impact depth, with evidence."""
     m = model(spark, folder)
     return I.impact_traversal_view(m.impact_traversal())
 
 
 def impact_pairs(spark, folder):
+    """The impact table: failed x affected with names, owners, hop, tables and path."""
     m = model(spark, folder)
     return _impact(m)
 
@@ -243,31 +277,37 @@ def _impact(m: IncidentModel) -> DataFrame:
 
 
 def impact_snapshot(spark, folder):
+    """The impact table as the scheduled job stores it."""
     from faultline.plans.jobs import build_impact_table
     return build_impact_table(model(spark, folder))
 
 
 def impact_kpis(spark, folder):
+    """Dashboard counters over the impact table in the default date range."""
     m = model(spark, folder)
     return I.impact_kpis(_impact(m), *I.default_range(m.cfg.as_of))
 
 
 def impact_timeline(spark, folder):
+    """Per-minute distinct failing and affected assets in the default date range."""
     m = model(spark, folder)
     return I.impact_timeline(_impact(m), *I.default_range(m.cfg.as_of))
 
 
 def impact_detail(spark, folder):
+    """Impact rows shown in the dashboard detail table for the default date range."""
     m = model(spark, folder)
     return I.impact_detail(_impact(m), *I.default_range(m.cfg.as_of))
 
 
 def impact_date_count(spark, folder):
+    """Impact rows per minute of failure and how many fall in the date range."""
     m = model(spark, folder)
     return I.impact_date_count(_impact(m), *I.default_range(m.cfg.as_of))
 
 
 def consumer_fallback_owner(spark, folder):
+    """Display name, description and lineage owner of leaf consumers."""
     return I.consumer_fallback_owner(model(spark, folder).edge_snapshot)
 
 
@@ -277,22 +317,26 @@ def _failed_roots(m: IncidentModel) -> DataFrame:
 
 
 def downstream_hops(spark, folder):
+    """Shortest hop from each failing entity to every node downstream within 3 hops."""
     m = model(spark, folder)
     return TR.hops(_failed_roots(m), m.arcs, 3, small_arcs=m.small_arcs)
 
 
 def upstream_hops(spark, folder):
+    """Shortest hop from each failing entity to every node upstream within 3 hops."""
     m = model(spark, folder)
     return TR.hops(_failed_roots(m), m.arcs, 3, reverse=True, small_arcs=m.small_arcs)
 
 
 def causal_paths(spark, folder):
+    """One shortest path per failing entity and downstream node, with per-hop evidence."""
     m = model(spark, folder)
     p = TR.shortest_paths(_failed_roots(m), m.arcs, 3, small_arcs=m.small_arcs)
     return p.select("root", "node", "hop", "node_path", "hop_tables", "hop_kinds")
 
 
 def upstream_neighbors(spark, folder):
+    """Direct producers of the failing entities that are not failing themselves."""
     m = model(spark, folder)
     return G.upstream_neighbors(m.arcs, _failed_roots(m).withColumnRenamed("root", "id"))
 
@@ -302,11 +346,13 @@ def _top_hub_roots(m: IncidentModel, n: int = 10) -> DataFrame:
 
 
 def ego_graph(spark, folder):
+    """Neighbourhood of the top hubs within 3 hops both ways, with induced edges."""
     m = model(spark, folder)
     return G.ego_graph(_top_hub_roots(m), m.arcs, 3, "both", small_arcs=m.small_arcs)
 
 
 def explorer_roles(spark, folder):
+    """Display role of every node in the neighbourhoods of the top hubs."""
     m = model(spark, folder)
     return G.explorer_roles(_top_hub_roots(m), m.arcs, m.nodes, 3, "both", small_arcs=m.small_arcs)
 
@@ -319,20 +365,24 @@ def _incident_ctx(m: IncidentModel):
 
 
 def open_incidents_window(spark, folder):
+    """Open incidents: failing nodes whose last failure is inside the hour window."""
     return X.open_incidents(model(spark, folder).incidents())
 
 
 def failed_window_status(spark, folder):
+    """Failed flag and status of every node for the hour window."""
     m = model(spark, folder)
     return X.failed_window_status(m.nodes, m.cfg.window_start(), m.cfg.as_of)
 
 
 def incident_reach(spark, folder):
+    """Downstream reach of every open incident within the incident depth."""
     m = model(spark, folder)
     return X.incident_reach(m.affected())
 
 
 def failed_pairs(spark, folder):
+    """Pairs of open incidents where one lies downstream of the other."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.failed_pairs(aff, inc)
@@ -344,6 +394,7 @@ def _classification(m: IncidentModel) -> DataFrame:
 
 
 def incident_classification(spark, folder):
+    """Likely root or likely cascade for every open incident."""
     return _classification(model(spark, folder))
 
 
@@ -354,12 +405,14 @@ def _subgraph(m: IncidentModel):
 
 
 def incident_subgraph(spark, folder):
+    """Per incident: root, downstream nodes, direct producers and the edges among them."""
     m = model(spark, folder)
     members, edges = _subgraph(m)
     return X.incident_subgraph(members, edges)
 
 
 def critical_tables(spark, folder):
+    """Per incident, the ten tables exposing the most affected assets."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     _, edges = _subgraph(m)
@@ -367,57 +420,67 @@ def critical_tables(spark, folder):
 
 
 def incident_terminals(spark, folder):
+    """Affected assets and business surfaces among them per incident."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.incident_terminals(inc, aff, m.nodes)
 
 
 def incident_severity(spark, folder):
+    """Exposure grade of every incident from reach and business surfaces."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.incident_severity(X.incident_terminals(inc, aff, m.nodes))
 
 
 def incident_queue(spark, folder):
+    """Open incidents in triage order with classification and label."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.incident_queue(inc, X.incident_reach(aff), _classification(m))
 
 
 def impact_owners(spark, folder):
+    """Distinct owners to notify for each incident's affected assets."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.impact_owners(inc, aff, m.nodes)
 
 
 def owners_by_kind(spark, folder):
+    """Owners of each incident's affected assets grouped by asset type."""
     m = model(spark, folder)
     return X.owners_by_kind(m.affected(), m.nodes)
 
 
 def owner_exposure(spark, folder):
+    """Per owner: incidents reaching their assets, assets affected and closest hop."""
     m = model(spark, folder)
     return X.owner_exposure(m.affected(), m.nodes)
 
 
 def owner_gaps(spark, folder):
+    """Assets without a resolvable owner: workspace, queue and per incident."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.owner_gaps(m.nodes, inc, aff)
 
 
 def incident_kpis(spark, folder):
+    """Headline numbers of the incident queue."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     return X.incident_kpis(inc, _classification(m), X.incident_reach(aff))
 
 
 def impact_mix(spark, folder):
+    """Composition of each incident's affected assets by type with a display share."""
     m = model(spark, folder)
     return X.impact_mix(m.affected(), m.nodes)
 
 
 def affected_list(spark, folder):
+    """Each incident's affected assets in display order."""
     m = model(spark, folder)
     return X.affected_list(m.affected(), m.nodes)
 
@@ -427,6 +490,7 @@ def _window_status(m: IncidentModel) -> DataFrame:
 
 
 def node_roles(spark, folder):
+    """Display role of every node of every incident subgraph."""
     m = model(spark, folder)
     members, _ = _subgraph(m)
     return X.node_roles(members, _window_status(m), m.affected())
@@ -444,11 +508,13 @@ def _evidence_paths(m: IncidentModel) -> DataFrame:
 
 
 def incident_evidence(spark, folder):
+    """Evidence rows for every affected asset: hop, state, owner, causal path."""
     m = model(spark, folder)
     return X.incident_evidence(_evidence_paths(m), m.nodes, _window_status(m))
 
 
 def incident_briefs(spark, folder):
+    """One plain-text notification per open incident."""
     m = model(spark, folder)
     inc, aff = _incident_ctx(m)
     owners = X.impact_owners(inc, aff, m.nodes)
@@ -456,41 +522,50 @@ def incident_briefs(spark, folder):
 
 
 def incident_report(spark, folder):
+    """One triage row per open incident combining all incident signals."""
     from faultline.plans.jobs import build_incident_report
     return build_incident_report(model(spark, folder))
 
 
 # ----------------------------------------------------------------- reports
 def snapshot_stats(spark, folder):
+    """Workspace totals of the graph snapshot for the header."""
     m = model(spark, folder)
     return RP.snapshot_stats(m.nodes, m.merged, m.shared, m.cfg.as_of)
 
 
 def coverage_by_type(spark, folder):
+    """Entity and failure counts by node type and subtype."""
     return RP.coverage_by_type(model(spark, folder).nodes)
 
 
 def top_critical(spark, folder):
+    """The 50 most critical graph nodes with their metrics."""
     return RP.top_critical(model(spark, folder).node_metrics, 50)
 
 
 def top_hubs(spark, folder):
+    """The top 10 nodes by hub rank."""
     return RP.top_hubs(model(spark, folder).node_metrics, 10)
 
 
 def top_authorities(spark, folder):
+    """The top 10 nodes by authority rank."""
     return RP.top_authorities(model(spark, folder).node_metrics, 10)
 
 
 def position_map(spark, folder):
+    """Points of the positioning chart for the 50 most critical nodes."""
     return RP.position_map(RP.top_critical(model(spark, folder).node_metrics, 50))
 
 
 def shared_tables_ranked(spark, folder):
+    """Shared tables ordered by number of writers."""
     return RP.shared_tables_ranked(model(spark, folder).shared)
 
 
 def snapshot_freshness(spark, folder):
+    """Age of the graph snapshot and whether it is stale."""
     m = model(spark, folder)
     snap = G.graph_snapshot(G.graph_nodes(m.node_metrics, m.cfg.as_of), G.graph_edges(m.merged),
                             G.graph_shared_tables(m.shared), m.cfg.as_of)
@@ -498,10 +573,12 @@ def snapshot_freshness(spark, folder):
 
 
 def edge_captions(spark, folder):
+    """Short display caption of every graph edge."""
     return RP.edge_captions(G.graph_edges(model(spark, folder).merged))
 
 
 def coerce_nodes(spark, folder):
+    """Stored node rows normalised on read."""
     m = model(spark, folder)
     stored = G.graph_nodes(m.node_metrics, m.cfg.as_of).select(
         "id", "is_failed", "last_failed_time", "failure_count", "downstream_reach", "hub_rank")
@@ -509,11 +586,13 @@ def coerce_nodes(spark, folder):
 
 
 def coerce_edges(spark, folder):
+    """Stored edge rows normalised on read."""
     return RP.coerce_edges(G.graph_edges(model(spark, folder).merged).select(
         "id", "type", "source_id", "target_id", "connecting_tables", "edge_table_count", "edge_kinds"))
 
 
 def snapshot_refresh(spark, folder):
+    """The scheduled refresh's three snapshot builds, summarised as rows per shape."""
     from faultline.plans.jobs import refresh_summary
     return refresh_summary(model(spark, folder))
 

@@ -13,6 +13,8 @@ import decimal
 
 from faultline.plans.reference_sql import reference_queries
 
+__all__ = ["reference_queries", "duckdb_rows", "spark_rows", "diff", "RAW_TABLES"]
+
 RAW_TABLES = ("table_lineage", "jobs", "pipelines", "job_run_timeline", "pipeline_update_timeline")
 
 
