@@ -36,6 +36,7 @@ def default_config(**overrides) -> Config:
 
 
 _MODELS: dict = {}
+_MAX_MODELS = 4
 
 
 def model(spark: SparkSession, folder: str, cfg: Config | None = None) -> IncidentModel:
@@ -46,9 +47,12 @@ def model(spark: SparkSession, folder: str, cfg: Config | None = None) -> Incide
     """
     cfg = cfg or default_config()
     key = (spark.sparkContext.applicationId, folder, cfg)
-    m = _MODELS.get(key)
+    m = _MODELS.pop(key, None)
     if m is None:
-        m = _MODELS[key] = IncidentModel(spark, load_inputs(spark, folder), cfg)
+        m = IncidentModel(spark, load_inputs(spark, folder), cfg)
+    _MODELS[key] = m  # most recently used last
+    while len(_MODELS) > _MAX_MODELS:
+        _MODELS.pop(next(iter(_MODELS)))
     return m
 
 
