@@ -37,7 +37,7 @@ def test_cycle_never_counts_root_and_keeps_shortest_hop(spark):
 
 
 def _brute(edges, root, depth):
-    """Enumerate every simple path from root up to depth (test oracle)."""
+    """Enumerate every simple path from root up to depth (the expected result)."""
     out = {}
     stack = [(root, [root], [], [])]
     while stack:
