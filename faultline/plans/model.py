@@ -191,12 +191,33 @@ class IncidentModel:
     def degrees(self) -> DataFrame:
         return N.degrees(self.nodes.select("id"), self.arcs)
 
+    @cached_property
+    def node_index(self) -> DataFrame:
+        """Dense 1..N long index per node id (exact, no hashing collisions)."""
+        from faultline.operators.rank import global_rank
+        ix = global_rank(self.nodes.select("id"), [F.col("id").asc()], "ix")
+        return materialize(ix.select("id", F.col("ix").cast("long").alias("ix")))
+
+    @cached_property
+    def arcs_ix(self) -> DataFrame:
+        """Arcs as (src, dst) node indexes: 16-byte pairs for all-node traversal."""
+        ix = self.node_index
+        return materialize(
+            self.arcs.select("src", "dst")
+            .join(ix.select(F.col("id").alias("src"), F.col("ix").alias("s")), "src")
+            .join(ix.select(F.col("id").alias("dst"), F.col("ix").alias("d")), "dst")
+            .select(F.col("s").alias("src"), F.col("d").alias("dst")))
+
     def reach_pairs(self, depth: int = 5) -> DataFrame:
+        """(root, node, hop) over node indexes for every node within the depth."""
         d = reach_depth(depth)
-        return TR.hops(self.nodes.select(F.col("id").alias("root")), self.arcs, d, small_arcs=self.small_arcs)
+        return TR.hops(self.node_index.select(F.col("ix").alias("root")), self.arcs_ix, d,
+                       small_arcs=self.small_arcs)
 
     def downstream_reach(self, depth: int = 5) -> DataFrame:
-        return TR.reach_counts(self.reach_pairs(depth), self.nodes)
+        counts = TR.reach_counts(self.reach_pairs(depth), self.node_index.select(F.col("ix").alias("id")))
+        return (self.node_index.join(counts.withColumnRenamed("id", "ix"), "ix")
+                .select("id", "downstream_reach"))
 
     @cached_property
     def reach5(self) -> DataFrame:
