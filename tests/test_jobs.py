@@ -62,3 +62,19 @@ def test_consumer_kinds_are_trimmed_and_upper_cased():
     cfg = Config(workspace_id="1", as_of=dt.datetime(2026, 1, 1), consumer_kinds=" dashboard, query ,,")
     assert cfg.consumer_kinds == ("DASHBOARD", "QUERY")
     assert cfg.allowed_kinds == ("JOB", "PIPELINE", "DASHBOARD", "QUERY")
+
+
+def test_graph_snapshot_shape(spark):
+    from faultline.operators.graph import SNAPSHOT_COLUMNS
+    m = catalog.model(spark, data_dir("sf0.001"))
+    snap = jobs.build_graph_snapshot(m)
+    assert [(f.name, f.dataType.simpleString()) for f in snap.schema.fields] == SNAPSHOT_COLUMNS
+    counts = {r["result_type"]: r["count"] for r in snap.groupBy("result_type").count().collect()}
+    assert counts == {"NODES": m.nodes.count(), "EDGES": m.merged.count(), "SHARED_TABLES": m.shared.count()}
+
+
+def test_reading_one_shape_prunes_partitions(spark):
+    m = catalog.model(spark, data_dir("sf0.001"))
+    jobs.write_graph_snapshot(m, "ops_t.graph_pruned")
+    plan = G.read_shape(spark.table("ops_t.graph_pruned"), "EDGES")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "result_type" in plan.split("PartitionFilters")[1].split("]")[0]
