@@ -624,7 +624,7 @@ def lineage_edges_stream(spark, folder):
     from faultline.streaming import lineage_edges as LE
     cfg = default_config()
     root = _stream_folder(spark, "lineage_edges")
-    q = LE.start(spark, folder, cfg, f"{root}/changelog", f"{root}/checkpoint", available_now=True)
+    q = LE.start(spark, folder, cfg, f"{root}/facts", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     inputs = load_inputs(spark, folder)
-    return LE.merged_edges(spark, f"{root}/changelog", inputs.jobs, inputs.pipeline_update_timeline, cfg)
+    return LE.merged_edges(spark, f"{root}/facts", inputs.jobs, inputs.pipeline_update_timeline, cfg)

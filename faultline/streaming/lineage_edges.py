@@ -1,96 +1,85 @@
 """Merged producer -> consumer edges maintained from streamed lineage.
 
-Lineage rows are scoped and resolved per row, then keyed by table. A pandas
-state function per table keeps the set of writers and readers seen so far
-and emits the table's new state whenever it changes; the table's writer
-count decides whether it is a shared sink. The edge set is derived from the
-current per-table states plus the trigger evidence of the jobs and update
-timeline tables, so a table that later crosses the fan-out cap drops all of
-its dependency edges. Facts are sets, so repeats and arrival order do not
-matter.
+Lineage rows are scoped and resolved per row into (table, role, entity)
+facts. Every micro-batch deduplicates its facts (a map-side-combined
+aggregation, so a hot table or job costs no single task), removes facts
+already stored (anti-join) and appends only new ones to a distinct-fact
+store, one folder per batch. The store is the stream's state: it is far
+smaller than the lineage and holds each fact once. A replayed batch ignores
+its own earlier folder and rewrites it, so a restart neither loses nor
+duplicates facts.
+
+The edge set is derived from the stored facts plus the trigger evidence of
+the jobs and update-timeline tables with the same operators as the batch
+build, so a table that later crosses the fan-out cap drops all of its
+dependency edges, and repeats or arrival order change nothing.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from faultline.config import PRODUCER_KINDS, Config
 from faultline.functions.entities import entity_key, entity_kind
 from faultline.operators import edges as E
+from faultline.operators import lineage as L
 from faultline.operators import state as S
-from faultline.streaming.changelog import batch_writer, current
 from faultline.streaming.open_failures import stream_table
 
-OUTPUT_SCHEMA = "table_full_name string, writers array<string>, readers array<string>"
-STATE_SCHEMA = "facts string"
+FACT_KEYS = ["table_full_name", "role", "entity_kind", "entity_key"]
 
 
 def table_facts(lineage_stream: DataFrame, cfg: Config) -> DataFrame:
-    """(table_full_name, role, entity) facts of scoped, resolved lineage rows."""
+    """(table_full_name, role, entity_kind, entity_key) facts of scoped, resolved rows."""
     r = (lineage_stream.filter((F.col("workspace_id") == F.lit(cfg.workspace_id))
                                & (F.col("event_date") >= F.lit(cfg.lineage_since_date))
                                & (F.col("direct_access") == F.lit(True)))
-         .select(entity_kind().alias("k"), entity_key().alias("key"),
+         .select(entity_kind().alias("entity_kind"), entity_key().alias("entity_key"),
                  "source_table_full_name", "target_table_full_name")
-         .filter(F.col("k").isin(*cfg.allowed_kinds)))
-    ent = F.concat("k", F.lit(":"), "key")
-    writes = r.filter(F.col("k").isin(*PRODUCER_KINDS) & F.col("target_table_full_name").isNotNull()).select(
-        F.col("target_table_full_name").alias("table_full_name"), F.lit("W").alias("role"), ent.alias("entity"))
-    reads = r.filter(F.col("source_table_full_name").isNotNull()).select(
-        F.col("source_table_full_name").alias("table_full_name"), F.lit("R").alias("role"), ent.alias("entity"))
+         .filter(F.col("entity_kind").isin(*cfg.allowed_kinds)))
+    writes = r.filter(F.col("entity_kind").isin(*PRODUCER_KINDS) & F.col("target_table_full_name").isNotNull()) \
+        .select(F.col("target_table_full_name").alias("table_full_name"), F.lit("W").alias("role"),
+                "entity_kind", "entity_key")
+    reads = r.filter(F.col("source_table_full_name").isNotNull()) \
+        .select(F.col("source_table_full_name").alias("table_full_name"), F.lit("R").alias("role"),
+                "entity_kind", "entity_key")
     return writes.unionByName(reads)
 
 
-def update_table(key, pdfs, state):
-    (table,) = key
-    existed = state.exists
-    facts = json.loads(state.get[0]) if existed else {"W": [], "R": []}
-    w, r = set(facts["W"]), set(facts["R"])
-    before = (len(w), len(r))
-    for pdf in pdfs:
-        for role, ent in zip(pdf["role"], pdf["entity"]):
-            (w if role == "W" else r).add(ent)
-    state.update((json.dumps({"W": sorted(w), "R": sorted(r)}),))
-    if (len(w), len(r)) != before or not existed:
-        yield pd.DataFrame([{"table_full_name": table, "writers": sorted(w), "readers": sorted(r)}])
+def _store_writer(store: str):
+    store = store.rstrip("/")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(*FACT_KEYS).distinct()
+        if _exists(spark, store):
+            known = (spark.read.parquet(store).filter(F.col("batch_id") < F.lit(batch_id))
+                     .select(*FACT_KEYS))
+            new = new.join(known, FACT_KEYS, "left_anti")
+        new.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    return write
 
-def _ship_by_value() -> None:
-    """Send the state function with its code, so workers need not install this package."""
-    import sys
 
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def start(spark: SparkSession, folder: str, cfg: Config, changelog: str, checkpoint: str,
+def start(spark: SparkSession, folder: str, cfg: Config, store: str, checkpoint: str,
           available_now: bool = True):
-    _ship_by_value()
+    """Start the stream appending new distinct facts to `store`; returns the StreamingQuery."""
     facts = table_facts(stream_table(spark, folder, "table_lineage"), cfg)
-    out = facts.groupBy("table_full_name").applyInPandasWithState(
-        update_table, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    w = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        batch_writer(changelog))
+    w = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_store_writer(store))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def _split(col: str, kind: str, key: str) -> list:
-    parts = F.split(F.col(col), ":", 2)
-    return [parts[0].alias(kind), parts[1].alias(key)]
-
-
-def merged_edges(spark: SparkSession, changelog: str, jobs: DataFrame, updates: DataFrame, cfg: Config) -> DataFrame:
-    """Current merged edges from the per-table states plus trigger evidence."""
-    tables = current(spark, changelog, ["table_full_name"])
-    capped = tables.filter(F.size("writers") <= F.lit(cfg.max_table_fanout))
-    writes_capped = capped.select("table_full_name", F.explode("writers").alias("w")).select(
-        *_split("w", "entity_kind", "entity_key"), "table_full_name")
-    reads = tables.select("table_full_name", F.explode("readers").alias("r")).select(
-        *_split("r", "entity_kind", "entity_key"), "table_full_name")
-    return E.merged_edges(writes_capped, reads, updates, S.latest_rows(jobs, "job_id", cfg), cfg)
+def merged_edges(spark: SparkSession, store: str, jobs: DataFrame, updates: DataFrame, cfg: Config) -> DataFrame:
+    """Current merged edges from the stored facts plus trigger evidence."""
+    facts = spark.read.parquet(store).select(*FACT_KEYS)
+    writes = facts.filter(F.col("role") == "W").select("entity_kind", "entity_key", "table_full_name")
+    reads = facts.filter(F.col("role") == "R").select("entity_kind", "entity_key", "table_full_name")
+    capped = L.capped_writes(writes, L.table_fanout(writes, cfg))
+    return E.merged_edges(capped, reads, updates, S.latest_rows(jobs, "job_id", cfg), cfg)

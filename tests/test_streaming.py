@@ -49,3 +49,25 @@ def test_lineage_edges_stream_equals_batch(spark):
     folder = data_dir("sf0.001")
     df = catalog.lineage_edges_stream(spark, folder)
     assert spark_rows(df)[1] == spark_rows(catalog.merged_edges(spark, folder))[1]
+
+
+def test_lineage_edges_stream_restart_with_repeats_equals_batch(spark):
+    from faultline.streaming import lineage_edges as LE
+    folder = data_dir("sf0.001")
+    cfg = catalog.default_config()
+    work = tempfile.mkdtemp(prefix="faultline-edges-")
+    src = os.path.join(work, "in")
+    lineage = read_table(spark, folder, "table_lineage")
+    part = F.abs(F.hash("event_time", "created_by", "source_table_full_name", "target_table_full_name")) % 3
+    # three deliveries with a stop in between; the last one repeats rows of the first
+    _deliver(lineage.filter(part == 0), os.path.join(src, "table_lineage"), "a")
+    store, ck = os.path.join(work, "facts"), os.path.join(work, "ck")
+    LE.start(spark, src, cfg, store, ck).awaitTermination()
+    _deliver(lineage.filter(part == 1), os.path.join(src, "table_lineage"), "b")
+    _deliver(lineage.filter(part != 1), os.path.join(src, "table_lineage"), "c")
+    LE.start(spark, src, cfg, store, ck).awaitTermination()
+    facts = spark.read.parquet(store).drop("batch_id")
+    assert facts.count() == facts.distinct().count()
+    got = LE.merged_edges(spark, store, read_table(spark, folder, "jobs"),
+                          read_table(spark, folder, "pipeline_update_timeline"), cfg)
+    assert spark_rows(got)[1] == spark_rows(catalog.merged_edges(spark, folder))[1]
