@@ -614,9 +614,9 @@ def open_failures_stream(spark, folder):
     from faultline.streaming import open_failures as OF
     cfg = default_config()
     root = _stream_folder(spark, "open_failures")
-    q = OF.start(spark, folder, cfg, f"{root}/changelog", f"{root}/checkpoint", available_now=True)
+    q = OF.start(spark, folder, cfg, f"{root}/runs", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
-    return OF.open_failures(spark, f"{root}/changelog")
+    return OF.open_failures(spark, f"{root}/runs")
 
 
 def lineage_edges_stream(spark, folder):

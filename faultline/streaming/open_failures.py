@@ -1,30 +1,26 @@
 """Open job and pipeline failures maintained from streamed run/update timelines.
 
-Both timelines are read as file streams with declared schemas, scoped to the
-workspace and failure window, and keyed by entity. A pandas state function
-per entity keeps one summary per run (latest time, last non-null result and
-code) and re-derives the entity's open-failure row whenever its runs
-change. Merging summaries is order-insensitive and idempotent, so slices may
-arrive in any order and repeats change nothing. Progress and state live in
-the checkpoint location, so a restart resumes without loss or double count.
+Both timelines are read as file streams with declared schemas and scoped to
+the workspace and failure window. Every micro-batch collapses its slices to
+one partial summary per run (latest time; time and value of the last set
+result state, failure code and update type) with a map-side-combined
+aggregation, and writes them to its own folder of the summary store. The
+current summary of a run is the maximum over all batches, an associative and
+idempotent merge, so slices may arrive in any order and in several batches,
+repeats change nothing, and a replayed batch simply rewrites its folder.
+Open failures are then derived from the run summaries with the same
+operators as the batch build.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from faultline.config import JOB_FAILED_STATES, PIPELINE_FAILED_STATES, REFRESH_UPDATE_TYPES, Config
+from faultline.config import REFRESH_UPDATE_TYPES, Config
+from faultline.operators import state as S
 from faultline.sources.tables import SCHEMAS
-from faultline.streaming.changelog import batch_writer, current
 
-OUTPUT_SCHEMA = ("entity_kind string, entity_key string, is_open boolean, last_failed_us long, "
-                 "first_failed_us long, failure_count long, failure_detail string")
-STATE_SCHEMA = "runs string"
 KEYS = ["entity_kind", "entity_key"]
 
 
@@ -62,70 +58,51 @@ def slices(job_stream: DataFrame, update_stream: DataFrame, cfg: Config) -> Data
     return jobs.unionByName(pipes)
 
 
-def _later(cur, t, v):
-    """Keep the (time, value) pair that is greatest; null values never win."""
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return cur
-    cand = [int(t), str(v)]
-    return cand if cur is None or cand > cur else cur
-
-
-def update_entity(key, pdfs, state):
-    kind, entity = key
-    runs = json.loads(state.get[0]) if state.exists else {}
-    for pdf in pdfs:
-        for run_id, t, rs, code, utype in zip(pdf["run_id"], pdf["t"], pdf["result_state"], pdf["code"],
-                                              pdf["update_type"]):
-            r = runs.get(run_id) or [None, None, None, None]
-            r[0] = int(t) if r[0] is None else max(r[0], int(t))
-            r[1] = _later(r[1], t, rs)
-            r[2] = _later(r[2], t, code)
-            r[3] = _later(r[3], t, utype)
-            runs[run_id] = r
-    state.update((json.dumps(runs, sort_keys=True),))
-    failed_states = JOB_FAILED_STATES if kind == "JOB" else PIPELINE_FAILED_STATES
-    finished = [(r[0], rid, r) for rid, r in runs.items() if r[1] is not None]
-    row = {"entity_kind": kind, "entity_key": entity, "is_open": False, "last_failed_us": None,
-           "first_failed_us": None, "failure_count": None, "failure_detail": None}
-    if finished:
-        t, rid, r = max(finished, key=lambda x: (x[0], x[1]))
-        if r[1][1] in failed_states:
-            failed = [x[0] for x in finished if x[2][1][1] in failed_states]
-            if kind == "JOB":
-                detail = r[2][1] if r[2] is not None else None
-            else:
-                detail = None if r[3] is None else f"update_type={r[3][1]}, update_id={rid}"
-            row.update(is_open=True, last_failed_us=t, first_failed_us=min(failed), failure_count=len(failed),
-                       failure_detail=detail)
-    yield pd.DataFrame([row])
-
-
-def _ship_by_value() -> None:
-    """Send the state function with its code, so workers need not install this package."""
-    import sys
-
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def start(spark: SparkSession, folder: str, cfg: Config, changelog: str, checkpoint: str,
+def _last(col: str):
+    """(time, value) of the latest slice where `col` is set; null when never set."""
+    return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col("t").alias("t"), F.col(col).alias("v"))))
+
+
+def _store_writer(store: str):
+    store = store.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial = (batch.groupBy(*KEYS, "run_id")
+                   .agg(F.max("t").alias("t_max"), _last("result_state").alias("state"),
+                        _last("code").alias("code"), _last("update_type").alias("utype")))
+        partial.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    return write
+
+
+def start(spark: SparkSession, folder: str, cfg: Config, store: str, checkpoint: str,
           available_now: bool = True):
-    """Start the stream; returns the StreamingQuery."""
-    _ship_by_value()
+    """Start the stream appending per-run partial summaries to `store`; returns the StreamingQuery."""
     s = slices(stream_table(spark, folder, "job_run_timeline"),
                stream_table(spark, folder, "pipeline_update_timeline"), cfg)
-    out = s.groupBy(*KEYS).applyInPandasWithState(
-        update_entity, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    w = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        batch_writer(changelog))
+    w = s.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_store_writer(store))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def open_failures(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current open failures from the changelog."""
-    cur = current(spark, changelog, KEYS)
-    return (cur.filter("is_open")
-            .select(*KEYS, F.timestamp_micros("last_failed_us").alias("last_failed_time"),
-                    F.timestamp_micros("first_failed_us").alias("first_failed_time"),
-                    "failure_count", "failure_detail"))
+def run_summaries(spark: SparkSession, store: str) -> DataFrame:
+    """One row per (entity, run): partial summaries of every batch merged by max."""
+    return (spark.read.parquet(store)
+            .groupBy(*KEYS, "run_id")
+            .agg(F.max("t_max").alias("t_max"), F.max("state").alias("state"),
+                 F.max("code").alias("code"), F.max("utype").alias("utype")))
+
+
+def open_failures(spark: SparkSession, store: str) -> DataFrame:
+    """Current open failures, derived from the run summaries with the batch operators."""
+    runs = run_summaries(spark, store)
+    ts = F.timestamp_micros
+    jobs = (runs.filter(F.col("entity_kind") == "JOB")
+            .select(F.col("entity_key").alias("job_id"), "run_id", ts("t_max").alias("run_time"),
+                    F.col("state.v").alias("result_state"), F.col("code.v").alias("failure_detail")))
+    pipes = (runs.filter(F.col("entity_kind") == "PIPELINE")
+             .select(F.col("entity_key").alias("pipeline_id"), F.col("run_id").alias("update_id"),
+                     ts("t_max").alias("update_time"), F.col("state.v").alias("result_state"),
+                     F.col("utype.v").alias("update_type")))
+    history = S.failure_history(jobs, pipes)
+    return S.open_failures(S.open_job_failures(S.latest_job_outcome(jobs), history),
+                           S.open_dlt_failures(S.latest_dlt_outcome(pipes), history))
