@@ -193,10 +193,12 @@ class IncidentModel:
 
     @cached_property
     def node_index(self) -> DataFrame:
-        """Dense 1..N long index per node id (exact, no hashing collisions)."""
-        from faultline.operators.rank import global_rank
-        ix = global_rank(self.nodes.select("id"), [F.col("id").asc()], "ix")
-        return materialize(ix.select("id", F.col("ix").cast("long").alias("ix")))
+        """A unique long per node id (exact, no hashing collisions).
+
+        Checkpointed at once, so the ids stay fixed however often the
+        traversal reads them.
+        """
+        return materialize(self.nodes.select("id", F.monotonically_increasing_id().alias("ix")))
 
     @cached_property
     def arcs_ix(self) -> DataFrame:
