@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from faultline.session import materialize
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str, partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], rank_col: str, partitions: int | None = None,
+                rank_type: str = "int") -> DataFrame:
     """Add `rank_col` = 1-based position of each row in `order` (a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -32,5 +33,5 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str, partitions: i
     # one row per partition: a cumulative sum over this bounded list is cheap
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_off") + F.col("_pos") + F.lit(1)).cast("int"))
+            .withColumn(rank_col, (F.col("_off") + F.col("_pos") + F.lit(1)).cast(rank_type))
             .drop("_part", "_pos", "_off"))
