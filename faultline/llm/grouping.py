@@ -4,6 +4,7 @@ in bounded blocks, and connected components of the links that are found."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,13 @@ def block_groups(rows: DataFrame, key: str, member: str, block_rows: int) -> Dat
             .withColumn("high_block", F.greatest("block", "_other")).drop("_other", "_blocks"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], least_rows: int = 2) -> Iterator[pa.Table]:
     """Cut the batches of a partition that is sorted by `keys` at group ends.
 
-    Yields one table per group of two rows or more.
+    Yields one table per group of `least_rows` rows or more.
     """
     rest = None
-    for batch in [*batches, None] if isinstance(batches, list) else _then_none(batches):
+    for batch in chain(batches, [None]):
         if batch is not None:
             table = pa.Table.from_batches([batch])
             rest = table if rest is None else pa.concat_tables([rest, table])
@@ -51,16 +52,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         at = [0, *(np.flatnonzero(edge) + 1), len(rest)]
         ends = at if batch is None else at[:-1]
         for low, high in zip(ends, ends[1:]):
-            if high - low > 1:
+            if high - low >= least_rows:
                 yield rest.slice(low, high - low)
         rest = rest.slice(ends[-1])
 
 
-def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 class Sets:
     """Disjoint sets over 0..n-1; the smallest member names a set."""
 

@@ -220,6 +220,19 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
     return train(np.concatenate(features), row, good)
 
 
+def _verdicts(texts: pa.Array, model: LineModel, least_content: float) -> Iterator[tuple[int, int, dict]]:
+    """Row range, and counts and verdict of each row, slice by slice."""
+    for low, high, data, offsets in scan.text_slices(texts):
+        s = statistics(data, offsets)
+        content = model.content(s.features, s.line_row)
+        size = np.bincount(s.line_row, s.line_bytes, high - low)
+        share = np.bincount(s.line_row, s.line_bytes * content, high - low) / np.maximum(1, size)
+        failed = (s.n_words < 50) | (100 * s.n_repeat_words > 50 * s.n_words)
+        yield low, high, {"n_words": s.n_words, "word_chars": s.word_chars, "n_symbols": s.n_symbols,
+                          "n_dup_lines": s.n_dup_lines, "n_repeat_words": s.n_repeat_words, "base_failed": failed,
+                          "kept": ~failed & (share >= least_content), "content_share": share}
+
+
 def label_documents(docs: DataFrame, model: LineModel, least_content: float = LEAST_CONTENT) -> DataFrame:
     """Base counts, content share and verdict for every whole text.
 
@@ -229,16 +242,8 @@ def label_documents(docs: DataFrame, model: LineModel, least_content: float = LE
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in scan.text_slices(batch["text"]):
-                s = statistics(data, offsets)
-                content = model.content(s.features, s.line_row)
-                size = np.bincount(s.line_row, s.line_bytes, high - low)
-                share = np.bincount(s.line_row, s.line_bytes * content, high - low) / np.maximum(1, size)
-                failed = (s.n_words < 50) | (100 * s.n_repeat_words > 50 * s.n_words)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"][low:high], "n_words": s.n_words, "word_chars": s.word_chars,
-                    "n_symbols": s.n_symbols, "n_dup_lines": s.n_dup_lines, "n_repeat_words": s.n_repeat_words,
-                    "base_failed": failed, "kept": ~failed & (share >= least_content), "content_share": share})
+            for low, high, found in _verdicts(batch["text"], model, least_content):
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][low:high]} | found)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(label, f"""doc_id {kind}, n_words long, word_chars long,
@@ -246,6 +251,16 @@ def label_documents(docs: DataFrame, model: LineModel, least_content: float = LE
         content_share double""")
 
 
+def content_documents(docs: DataFrame, model: LineModel, least_content: float = LEAST_CONTENT) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `label_documents` keeps."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, found in _verdicts(batch["text"], model, least_content):
+                yield batch.slice(low, high - low).filter(pa.array(found["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def labelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics and the content verdict for every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
