@@ -1,15 +1,15 @@
 """Remove passages that already occurred: exact substring deduplication.
 
 A byte goes when a 100-byte string that covers it also starts earlier in the
-corpus, in (doc_id, position) order. Documents are not compared as wholes:
+corpus, in (doc_id, position) order:
 
-1. Of equal texts only the first takes part; the others go entirely.
-2. Every 100-byte window is keyed by the least hash among its 32-byte strings.
+1. Every 100-byte window is keyed by the least hash among its 32-byte strings.
    Equal windows have equal keys, and neighbouring windows mostly share one, so
    a text becomes a few segments, each holding all windows of one key. Segments
-   that are equal to an earlier one are repeats; a key that only one segment has
-   is unique and dropped.
-3. Segments that share a key but differ may still share windows. They are
+   that are equal to an earlier one are repeats, which a task
+   marks among its own before anything is shuffled; a key that only one segment
+   has is unique and dropped.
+2. Segments that share a key but differ may still share windows. They are
    gathered by key, joined into one text, and its suffixes are sorted in two
    stages: only suffixes smaller than their successors are sorted directly, the
    rest follow by scanning the buckets of first bytes. Neighbours in that order
@@ -288,16 +288,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = docs.columns
-    rest = F.struct(*[c for c in columns if c not in ("doc_id", "text")] if keep_text else [F.lit(0).alias("none")])
-    full = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
-    docs = full.select("doc_id", "text")
-    named = docs.where(F.octet_length("text") >= WINDOW).where("doc_id is not null")
-    copies = materialize(named.select("doc_id", F.sha2("text", 256).alias("name")))
-    first = copies.groupBy("name").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = materialize(copies.join(first, "name").where("doc_id != first").select("doc_id").distinct())
-    distinct = named.join(later, "doc_id", "left_anti")
-
-    found = materialize(_compare(_cut(distinct, kind), kind))
+    rest = [F.struct(*[c for c in columns if c not in ("doc_id", "text")]).alias("rest")] if keep_text else []
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *rest)
+    found = materialize(_compare(_cut(docs.select("doc_id", "text").where("doc_id is not null"), kind), kind))
     pieces = (found.where("not repeated").groupBy("doc_id")
               .agg(F.collect_list(F.struct("key", "start", "end")).alias("pieces")))
 
@@ -305,8 +298,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
         for batch in batches:
             out: dict[str, list] = {"key": [], "doc_id": [], "start": [], "bytes": []}
             for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "pieces"))):
-                text = text.encode()
-                for p in parts:
+                text = text.encode() if parts else b""
+                for p in parts or []:
                     out["key"].append(p["key"])
                     out["doc_id"].append(doc)
                     out["start"].append(p["start"])
@@ -314,11 +307,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.binary() if k == "bytes" else pa.int64())
                                               for k, v in out.items()})
 
-    texts = docs.join(pieces, "doc_id").mapInArrow(read, "key long, doc_id long, start long, bytes binary")
+    # both joins of the texts are left joins on doc_id over all columns, so that they share one shuffle
+    texts = docs.join(pieces, "doc_id", "left").mapInArrow(read, "key long, doc_id long, start long, bytes binary")
     repeats = found.where("repeated").select("doc_id", "start", "end").unionByName(_sorted_repeats(texts, "long"))
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = spans.unionByName(later.withColumn("spans", F.array(F.struct(
-        F.lit(0).cast("long").alias("start"), F.lit(1 << 40).alias("end")))))
+    marked = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -330,20 +322,21 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
                         left.append(text[at:low])
                         n += 1
                     at = max(at, high)
-                kept = b"".join([*left, text[at:]])
-                rows.append((kept.decode(errors="ignore"),) if keep_text else (
-                    len(text), len(text) - len(kept), n, hashlib.sha256(kept).hexdigest()))
+                left = b"".join([*left, text[at:]])
+                rows.append((left.decode(errors="ignore"),) if keep_text else (
+                    len(text), len(text) - len(left), n, hashlib.sha256(left).hexdigest()))
             columns = list(zip(*rows)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array(c, pa.int64() if k.startswith("n_") else pa.string())
-                                    for k, c in zip(names, columns)), *[batch["rest"]] * keep_text],
-                ["doc_id", *names, *["rest"] * keep_text])
+                                    for k, c in zip(names, columns)), *(batch[k] for k in kept)],
+                ["doc_id", *names, *kept])
 
     names = ["text"] if keep_text else ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    kept = ["rest"] if keep_text else []
     schema = ", ".join([f"doc_id {kind}", *(f"{n} {'long' if n.startswith('n_') else 'string'}" for n in names)])
     if keep_text:
-        schema += f", rest {full.schema['rest'].dataType.simpleString()}"
-    result = full.join(marked, "doc_id", "left").mapInArrow(remove, schema)
+        schema += f", rest {docs.schema['rest'].dataType.simpleString()}"
+    result = docs.join(marked, "doc_id", "left").mapInArrow(remove, schema)
     return result.select("doc_id", "text", "rest.*").select(columns) if keep_text else result
 
 
