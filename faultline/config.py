@@ -50,9 +50,6 @@ class Config:
     impact_depth      hop limit of the impact table
     incident_depth    hop limit of the interactive incident views
     window_hours      an incident is open if it last failed this recently
-    broadcast_edge_rows  traversal joins broadcast the merged edges only when
-                      their counted number of rows is at most this (about
-                      100 bytes per edge); larger graphs shuffle instead
     """
 
     workspace_id: str
@@ -64,7 +61,6 @@ class Config:
     impact_depth: int = 5
     incident_depth: int = 3
     window_hours: int = 24
-    broadcast_edge_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not self.workspace_id or not str(self.workspace_id).strip():

@@ -123,27 +123,25 @@ def upstream_neighbors(arc: DataFrame, members: DataFrame) -> DataFrame:
             .groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("member")))
 
 
-def neighbourhood(roots: DataFrame, arc: DataFrame, depth: int, direction: str,
-                  small_arcs: bool = False) -> DataFrame:
+def neighbourhood(roots: DataFrame, arc: DataFrame, depth: int, direction: str) -> DataFrame:
     """(root, node, hop, side) for roots (hop 0) and nodes within depth per direction."""
     if direction not in ("both", "downstream", "upstream"):
         raise ValueError("direction must be 'both', 'downstream' or 'upstream'")
     r = roots.select("root").distinct()
     parts = [r.select("root", F.col("root").alias("node"), F.lit(0).alias("hop"), F.lit("ROOT").alias("side"))]
     if direction in ("both", "downstream"):
-        parts.append(hops(r, arc, depth, small_arcs=small_arcs).withColumn("side", F.lit("DOWN")))
+        parts.append(hops(r, arc, depth).withColumn("side", F.lit("DOWN")))
     if direction in ("both", "upstream"):
-        parts.append(hops(r, arc, depth, reverse=True, small_arcs=small_arcs).withColumn("side", F.lit("UP")))
+        parts.append(hops(r, arc, depth, reverse=True).withColumn("side", F.lit("UP")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def ego_graph(roots: DataFrame, arc: DataFrame, depth: int, direction: str = "both",
-              small_arcs: bool = False) -> DataFrame:
+def ego_graph(roots: DataFrame, arc: DataFrame, depth: int, direction: str = "both") -> DataFrame:
     """NODE rows (least hop over roots and directions) plus induced EDGE rows."""
-    nb = neighbourhood(roots, arc, depth, direction, small_arcs)
+    nb = neighbourhood(roots, arc, depth, direction)
     node_rows = nb.groupBy(F.col("node").alias("id")).agg(F.min("hop").alias("hop"))
     ids = node_rows.select("id")
     edge_rows = (arc.select(F.col("src").alias("source_id"), F.col("dst").alias("target_id"))
@@ -158,10 +156,9 @@ def ego_graph(roots: DataFrame, arc: DataFrame, depth: int, direction: str = "bo
                                           "source_id", "target_id")))
 
 
-def explorer_roles(roots: DataFrame, arc: DataFrame, nodes: DataFrame, depth: int, direction: str = "both",
-                   small_arcs: bool = False) -> DataFrame:
+def explorer_roles(roots: DataFrame, arc: DataFrame, nodes: DataFrame, depth: int, direction: str = "both") -> DataFrame:
     """ROOT, FAILED (stored flag), CONTEXT (upstream, wins over downstream) or AFFECTED."""
-    nb = neighbourhood(roots, arc, depth, direction, small_arcs)
+    nb = neighbourhood(roots, arc, depth, direction)
     per = nb.groupBy("root", F.col("node").alias("id")).agg(
         F.max(F.col("side") == "ROOT").alias("is_root"),
         F.max(F.col("side") == "UP").alias("is_up"))

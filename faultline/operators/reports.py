@@ -99,7 +99,11 @@ def _to_utc_timestamp(c: str, dtype) -> F.Column:
         return F.col(c).cast("timestamp")
     if isinstance(dtype, T.DateType):
         return F.col(c).cast("timestamp")
-    return F.try_to_timestamp(F.col(c).cast("string"))
+    # text without a zone is UTC wall-clock time, whatever the session's zone; a zone in the text counts
+    text = F.trim(F.col(c).cast("string"))
+    zoned = text.rlike(r"(Z|UTC|[+-][0-9]{2}:?[0-9]{2})$") & text.contains(":")
+    return F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.when(
+        text.contains(":"), F.lit("Z")).otherwise(F.lit(" 00:00:00Z")))))
 
 
 def _to_count(c: str, dtype) -> F.Column:
@@ -118,7 +122,7 @@ def coerce_nodes(df: DataFrame) -> DataFrame:
         if name == "id":
             cols.append(F.col(name).cast("string").alias(name))
         elif name == "is_failed":
-            cols.append(F.coalesce(F.col(name).cast("boolean"), F.lit(False)).alias(name))
+            cols.append(F.coalesce(F.col(name).cast("string").try_cast("boolean"), F.lit(False)).alias(name))
         elif name in NODE_TIME_COLUMNS:
             cols.append(_to_utc_timestamp(name, types[name]).alias(name))
         elif name in NODE_COUNT_COLUMNS:

@@ -31,10 +31,6 @@ from faultline.session import materialize
 PAIR = ["root", "node"]
 
 
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
 def _union(levels: list[DataFrame], empty: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), levels) if levels else empty
 
@@ -60,8 +56,7 @@ def _loop(seed: DataFrame, depth: int, step) -> DataFrame:
     return _union(levels, step(seed.filter(F.lit(False)), 1, visited))
 
 
-def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False,
-         small_arcs: bool = False) -> DataFrame:
+def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False) -> DataFrame:
     """(root, node, hop): nodes reachable from each root by 1..depth arcs.
 
     `roots` has a column `root`; `arc` has (src, dst). With `reverse` the
@@ -75,7 +70,6 @@ def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False,
     """
     a = materialize(arc.select(F.col("dst" if reverse else "src").alias("node"),
                                F.col("src" if reverse else "dst").alias("next")).distinct())
-    a = _maybe_broadcast(a, small_arcs)
 
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
         return (frontier.select(*PAIR).join(a, "node")
@@ -88,8 +82,7 @@ def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False,
     return _loop(seed, depth, step)
 
 
-def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: Column | None = None,
-                   small_arcs: bool = False, root_text: DataFrame | None = None) -> DataFrame:
+def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: Column | None = None, root_text: DataFrame | None = None) -> DataFrame:
     """One shortest path per (root, node) with per-hop tables and kinds.
 
     Among equally short paths the one with the least node_path array is
@@ -100,7 +93,6 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
     """
     a = materialize(arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables",
                                "edge_kinds", (step_text if step_text is not None else F.lit("")).alias("step")))
-    a = _maybe_broadcast(a, small_arcs)
 
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
         cand = (frontier.join(a, "node")
@@ -129,7 +121,7 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
     return _loop(seed, depth, step)
 
 
-def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int, *, small_arcs: bool = False) -> DataFrame:
+def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int) -> DataFrame:
     """Shortest hop and the evidence of *all* shortest paths per (root, node).
 
     roots: (root, root_name). arc: (src, dst, edge_tables, edge_kinds, dst_name).
@@ -143,7 +135,6 @@ def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int, *, small_arcs:
     a = materialize(arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables",
                                "edge_kinds",
                                F.concat(F.lit(" -> "), arc_text, F.lit(" -> "), F.col("dst_name")).alias("step")))
-    a = _maybe_broadcast(a, small_arcs)
 
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
         cand = (frontier.join(a, "node")
@@ -199,6 +190,8 @@ def approx_reach(nodes: DataFrame, arc: DataFrame, depth: int, *, lg_k: int = 14
     selfs = ids.groupBy("id").agg(self_sketch.alias("me"))
     est = (selfs.join(cur.withColumnRenamed("src", "id"), "id", "left")
            .select("id", F.when(F.col("s").isNull(), F.lit(0.0))
-                   .otherwise(F.round(F.hll_sketch_estimate(F.hll_union("s", "me", True))) - F.lit(1.0))
+                   .otherwise(F.round(F.hll_sketch_estimate(
+                       # united with itself, a sketch gives one estimate for every order of its input
+                       F.hll_union(F.hll_union("s", "me", True), F.hll_union("s", "me", True), True))) - F.lit(1.0))
                    .alias("reach_estimate")))
     return est

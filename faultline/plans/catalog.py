@@ -35,30 +35,10 @@ def default_config(**overrides) -> Config:
     return Config(workspace_id=DEFAULT_WORKSPACE, as_of=DEFAULT_AS_OF, **overrides)
 
 
-_MODELS: dict = {}
-_MAX_MODELS = 4
-
-
 def model(spark: SparkSession, folder: str, cfg: Config | None = None) -> IncidentModel:
-    """The model for (session, folder, parameters), reused across reports.
-
-    Reports of one session over the same folder share the checkpointed
-    intermediates (edges, failure state, nodes) instead of rebuilding them.
-    """
-    cfg = cfg or default_config()
-    key = (spark.sparkContext.applicationId, folder, cfg)
-    m = _MODELS.pop(key, None)
-    if m is None:
-        m = IncidentModel(spark, load_inputs(spark, folder), cfg)
-    _MODELS[key] = m  # most recently used last
-    while len(_MODELS) > _MAX_MODELS:
-        _MODELS.pop(next(iter(_MODELS)))
-    return m
-
-
-def clear_models() -> None:
-    """Forget reused models (each report then builds its own from the tables)."""
-    _MODELS.clear()
+    """A new model of the tables in `folder`. Callers that need several reports
+    hold one model themselves and so share its intermediates."""
+    return IncidentModel(spark, load_inputs(spark, folder), cfg or default_config())
 
 
 # ----------------------------------------------------------------- lineage
@@ -323,19 +303,19 @@ def _failed_roots(m: IncidentModel) -> DataFrame:
 def downstream_hops(spark, folder):
     """Shortest hop from each failing entity to every node downstream within 3 hops."""
     m = model(spark, folder)
-    return TR.hops(_failed_roots(m), m.arcs, 3, small_arcs=m.small_arcs)
+    return TR.hops(_failed_roots(m), m.arcs, 3)
 
 
 def upstream_hops(spark, folder):
     """Shortest hop from each failing entity to every node upstream within 3 hops."""
     m = model(spark, folder)
-    return TR.hops(_failed_roots(m), m.arcs, 3, reverse=True, small_arcs=m.small_arcs)
+    return TR.hops(_failed_roots(m), m.arcs, 3, reverse=True)
 
 
 def causal_paths(spark, folder):
     """One shortest path per failing entity and downstream node, with per-hop evidence."""
     m = model(spark, folder)
-    p = TR.shortest_paths(_failed_roots(m), m.arcs, 3, small_arcs=m.small_arcs)
+    p = TR.shortest_paths(_failed_roots(m), m.arcs, 3)
     return p.select("root", "node", "hop", "node_path", "hop_tables", "hop_kinds")
 
 
@@ -352,13 +332,13 @@ def _top_hub_roots(m: IncidentModel, n: int = 10) -> DataFrame:
 def ego_graph(spark, folder):
     """Neighbourhood of the top hubs within 3 hops both ways, with induced edges."""
     m = model(spark, folder)
-    return G.ego_graph(_top_hub_roots(m), m.arcs, 3, "both", small_arcs=m.small_arcs)
+    return G.ego_graph(_top_hub_roots(m), m.arcs, 3, "both")
 
 
 def explorer_roles(spark, folder):
     """Display role of every node in the neighbourhoods of the top hubs."""
     m = model(spark, folder)
-    return G.explorer_roles(_top_hub_roots(m), m.arcs, m.nodes, 3, "both", small_arcs=m.small_arcs)
+    return G.explorer_roles(_top_hub_roots(m), m.arcs, m.nodes, 3, "both")
 
 
 # --------------------------------------------------------------- incidents
@@ -507,8 +487,7 @@ def _evidence_paths(m: IncidentModel) -> DataFrame:
         .otherwise(F.lit("orchestration trigger"))
     step = F.concat(F.lit(" → "), first_table, F.lit(" → "), F.coalesce("dst_name", "dst"))
     roots = m.incidents().select(F.col("id").alias("root"), F.coalesce("name", "id").alias("root_text"))
-    return TR.shortest_paths(roots, arc, reach_depth(m.cfg.incident_depth), step_text=step,
-                             small_arcs=m.small_arcs, root_text=roots)
+    return TR.shortest_paths(roots, arc, reach_depth(m.cfg.incident_depth), step_text=step, root_text=roots)
 
 
 def incident_evidence(spark, folder):

@@ -94,15 +94,6 @@ class IncidentModel:
     def arcs(self) -> DataFrame:
         return N.arcs(self.merged)
 
-    @cached_property
-    def arc_count(self) -> int:
-        return self.merged.count()
-
-    @property
-    def small_arcs(self) -> bool:
-        """Broadcast the arcs in traversal joins only below a counted bound."""
-        return self.arc_count <= self.cfg.broadcast_edge_rows
-
     # ------------------------------------------------------------ definitions
     @cached_property
     def jobs_latest(self) -> DataFrame:
@@ -213,8 +204,7 @@ class IncidentModel:
     def reach_pairs(self, depth: int = 5) -> DataFrame:
         """(root, node, hop) over node indexes for every node within the depth."""
         d = reach_depth(depth)
-        return TR.hops(self.node_index.select(F.col("ix").alias("root")), self.arcs_ix, d,
-                       small_arcs=self.small_arcs)
+        return TR.hops(self.node_index.select(F.col("ix").alias("root")), self.arcs_ix, d)
 
     def downstream_reach(self, depth: int = 5) -> DataFrame:
         counts = TR.reach_counts(self.reach_pairs(depth), self.node_index.select(F.col("ix").alias("id")))
@@ -252,7 +242,7 @@ class IncidentModel:
                     F.coalesce("dst_name", fallback_name(F.col("consumer_kind"), F.col("consumer_key"))).alias("dst_name")))
         roots = self.failed_entities.select(canonical_id("entity_kind", "entity_key").alias("root"),
                                             F.col("entity_name").alias("root_name"))
-        return TR.impact_evidence(roots, named, d, small_arcs=self.small_arcs)
+        return TR.impact_evidence(roots, named, d)
 
     # -------------------------------------------------------------- incidents
     def incidents(self, window_hours: int | None = None) -> DataFrame:
@@ -266,5 +256,5 @@ class IncidentModel:
         if key not in cache:
             d = reach_depth(self.cfg.incident_depth if depth is None else depth)
             roots = self.incidents(window_hours).select(F.col("id").alias("root"))
-            cache[key] = materialize(TR.hops(roots, self.arcs, d, small_arcs=self.small_arcs))
+            cache[key] = materialize(TR.hops(roots, self.arcs, d))
         return cache[key]

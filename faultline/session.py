@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 # Runtime SQL settings this library is designed around. They are applied only
 # where the session has not set them itself.
 RECOMMENDED_SQL_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

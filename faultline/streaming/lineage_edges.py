@@ -25,7 +25,7 @@ from faultline.functions.entities import entity_key, entity_kind
 from faultline.operators import edges as E
 from faultline.operators import lineage as L
 from faultline.operators import state as S
-from faultline.streaming.open_failures import stream_table
+from faultline.streaming.open_failures import is_folder, stream_table
 
 FACT_KEYS = ["table_full_name", "role", "entity_kind", "entity_key"]
 
@@ -53,7 +53,7 @@ def _store_writer(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.select(*FACT_KEYS).distinct()
-        if _exists(spark, store):
+        if is_folder(spark, store):
             known = (spark.read.parquet(store).filter(F.col("batch_id") < F.lit(batch_id))
                      .select(*FACT_KEYS))
             new = new.join(known, FACT_KEYS, "left_anti")
@@ -61,12 +61,6 @@ def _store_writer(store: str):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start(spark: SparkSession, folder: str, cfg: Config, store: str, checkpoint: str,
           available_now: bool = True):
     """Start the stream appending new distinct facts to `store`; returns the StreamingQuery."""

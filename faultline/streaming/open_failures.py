@@ -24,17 +24,25 @@ from faultline.sources.tables import SCHEMAS
 KEYS = ["entity_kind", "entity_key"]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder in the file system, local or remote, that it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """A system table read as a file stream with its declared schema.
 
-    `<folder>/<name>/` is a landing folder whose new Parquet files are picked
-    up as they arrive; otherwise the single file `<folder>/<name>.parquet`.
+    `<folder>/<name>/` is a landing folder whose new Parquet files are picked up
+    as they arrive. Without it, `<folder>/<name>.parquet` is read, be it one
+    file or a folder of part files. `options` go to the stream reader.
     """
-    import os
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     landing = f"{folder.rstrip('/')}/{name}"
-    if os.path.isdir(landing):
-        return reader.parquet(landing)
+    for path in (landing, f"{landing}.parquet"):
+        if is_folder(spark, path):
+            return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 

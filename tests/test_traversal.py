@@ -102,39 +102,16 @@ def test_global_rank_matches_single_window(spark):
     assert got == want
 
 
-# Demo graph of ten entities and ten edges; expected degrees, reach and ranks
-# were worked out by hand from the edges.
-DEMO_EDGES = [
-    ("JOB:90", "JOB:100", ["main.bronze.orders"]),
-    ("JOB:100", "PIPELINE:200", ["main.silver.orders"]),
-    ("JOB:100", "JOB:110", ["main.silver.payments"]),
-    ("JOB:100", "DASHBOARD:rev-exec", ["main.silver.orders"]),
-    ("PIPELINE:200", "DASHBOARD:rev-exec", ["main.gold.daily_revenue"]),
-    ("PIPELINE:200", "GENIE:sales-ops", ["main.gold.customer_360"]),
-    ("PIPELINE:200", "PIPELINE:210", ["main.silver.order_items"]),
-    ("JOB:110", "GENIE:sales-ops", ["main.gold.customer_360"]),
-    ("JOB:110", "QUERY:daily-close", ["main.silver.payments"]),
-    ("PIPELINE:210", "ALERT:margin-low", ["main.gold.customer_margin"]),
-]
-DEMO_NODES = ["JOB:90", "JOB:100", "PIPELINE:200", "JOB:110", "PIPELINE:210", "ALERT:margin-low",
-              "DASHBOARD:rev-exec", "GENIE:sales-ops", "JOB:300", "QUERY:daily-close"]
-
-
-def test_demo_graph_ranks(spark):
+def test_ranks_of_a_diamond_with_a_tail(spark):
+    """a feeds b and c, both feed d, d feeds e; f stands alone."""
     from faultline.operators.nodes import degrees
-    a = arcs(spark, DEMO_EDGES)
-    nodes = spark.createDataFrame([(n,) for n in DEMO_NODES], "id string")
+    a = arcs(spark, [("a", "b", ["t"]), ("a", "c", ["t"]), ("b", "d", ["u"]), ("c", "d", ["v"]), ("d", "e", ["w"])])
+    nodes = spark.createDataFrame([(n,) for n in "abcdef"], "id string")
     reach = TR.reach_counts(TR.hops(nodes.withColumnRenamed("id", "root"), a, 5), nodes)
-    m = G.ranked_nodes(nodes, degrees(nodes, a), reach)
     got = {r["id"]: (r["in_degree"], r["out_degree"], r["downstream_reach"], r["hub_rank"], r["authority_rank"])
-           for r in m.collect()}
-    assert got["JOB:90"] == (0, 1, 8, 1, 9)
-    assert got["JOB:100"] == (1, 3, 7, 2, 3)
-    assert got["PIPELINE:200"] == (1, 3, 4, 3, 4)
-    assert got["JOB:110"] == (1, 2, 2, 4, 5)
-    assert got["DASHBOARD:rev-exec"] == (2, 0, 0, 7, 1)
-    assert got["JOB:300"] == (0, 0, 0, 9, 10)
-    assert sorted(v[3] for v in got.values()) == list(range(1, 11))
+           for r in G.ranked_nodes(nodes, degrees(nodes, a), reach).collect()}
+    assert got == {"a": (0, 2, 4, 1, 5), "b": (1, 1, 2, 2, 2), "c": (1, 1, 2, 3, 3), "d": (2, 1, 1, 4, 1),
+                   "e": (1, 0, 0, 5, 4), "f": (0, 0, 0, 6, 6)}
 
 
 def _incidents(spark, times):
@@ -143,7 +120,7 @@ def _incidents(spark, times):
 
 
 def test_cascade_when_upstream_failed_first(spark):
-    t0 = dt.datetime(2026, 8, 7, 1, 0, tzinfo=dt.timezone.utc)
+    t0 = dt.datetime(2031, 3, 4, 5, 0, tzinfo=dt.timezone.utc)
     inc = _incidents(spark, {"JOB:1": t0, "JOB:3": t0 + dt.timedelta(minutes=20)})
     pairs = spark.createDataFrame([("JOB:1", "JOB:3", 2)], "upstream_id string, downstream_id string, hop int")
     got = {r["id"]: r["classification"] for r in X.incident_classification(inc, pairs, 3).collect()}
@@ -151,7 +128,7 @@ def test_cascade_when_upstream_failed_first(spark):
 
 
 def test_later_upstream_failure_is_not_a_cause(spark):
-    t0 = dt.datetime(2026, 8, 7, 1, 20, tzinfo=dt.timezone.utc)
+    t0 = dt.datetime(2031, 3, 4, 6, 0, tzinfo=dt.timezone.utc)
     inc = _incidents(spark, {"JOB:1": t0 + dt.timedelta(minutes=40), "JOB:3": t0})
     pairs = spark.createDataFrame([("JOB:1", "JOB:3", 2)], "upstream_id string, downstream_id string, hop int")
     got = {r["id"]: r["classification"] for r in X.incident_classification(inc, pairs, 3).collect()}
@@ -159,7 +136,7 @@ def test_later_upstream_failure_is_not_a_cause(spark):
 
 
 def test_cycle_promotes_earliest_member(spark):
-    t0 = dt.datetime(2026, 8, 7, 1, 0, tzinfo=dt.timezone.utc)
+    t0 = dt.datetime(2031, 3, 4, 5, 0, tzinfo=dt.timezone.utc)
     inc = _incidents(spark, {"A": t0, "B": t0})
     pairs = spark.createDataFrame([("A", "B", 1), ("B", "A", 1)], "upstream_id string, downstream_id string, hop int")
     got = {r["id"]: r["classification"] for r in X.incident_classification(inc, pairs, 3).collect()}
