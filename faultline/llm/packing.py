@@ -38,11 +38,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     Needs `doc_id` and `text`; a null text is empty and gives one piece with the
     end id. Repeated rows give repeated pieces. Returns doc_id, piece, start,
-    length, ids_crc32 and, with `keep_ids`, the ids themselves.
+    length, ids_crc32 and, with `keep_ids`, the ids in bytes, two for each where
+    the vocabulary allows it.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
         end = np.uint32(end_id).tobytes()
+        stored = np.uint16 if words.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": [], "ids": []}
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -55,13 +57,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                     out["length"].append(len(part) // 4)
                     out["ids_crc32"].append(zlib.crc32(part))
                     if keep_ids:
-                        out["ids"].append(np.frombuffer(part, np.int32))
-            types = {"piece": pa.int32(), "ids": pa.list_(pa.int32()), "doc_id": batch["doc_id"].type}
+                        out["ids"].append(np.frombuffer(part, np.uint32).astype(stored).tobytes())
+            types = {"piece": pa.int32(), "ids": pa.binary(), "doc_id": batch["doc_id"].type}
             yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k, pa.int64())) for k, v in out.items()
                                               if keep_ids or k != "ids"})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
@@ -113,7 +115,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add `sequence_id` and `offset` to `pieces` (doc_id, piece, length, ...).
 
     Pieces of one sequence lie gapless from offset 0. Ties in length are dealt
-    in (doc_id, piece) order. An empty table gives an empty result.
+    in (doc_id, piece) order. An empty table gives an empty result. Stored `ids`
+    are returned as an array.
     """
     spark = pieces.sparkSession
     ranked = global_rank(pieces, [F.col("length"), F.col("doc_id"), F.col("piece")], "_rank", rank_type="long")
@@ -137,10 +140,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             rank = batch["_rank"].to_numpy() - 1
             at = np.searchsorted(first, rank, "right") - 1
             columns = {c: batch[c] for c in batch.schema.names if c != "_rank"}
+            if "ids" in columns:
+                columns["ids"] = pa.array(
+                    [np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // n}").astype(np.int32)
+                     for ids, n in zip(batch["ids"], batch["length"].to_pylist())], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns | {"sequence_id": pa.array(sequence[at] + rank - first[at]),
                                                         "offset": pa.array(offset[at])})
 
-    schema = pieces.schema.simpleString()[len("struct<"):-1]
+    schema = pieces.schema.simpleString()[len("struct<"):-1].replace("ids:binary", "ids:array<int>")
     return ranked.mapInArrow(place, f"{schema},sequence_id:bigint,offset:bigint")
 
 
