@@ -21,6 +21,9 @@ WHITE_SPACE = [*map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000,
                           0x202F, 0x205F, 0x3000))]
 _RARE = [*WHITE_SPACE, "<|"]  # what special-token strings begin with
 _CHUNK = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+")
+# What a cut before every space and newline does not allow: other white space, and
+# runs of three, of which the library keeps the first two together.
+_RUNS = ["\t", "\r", "\x0b", "\x0c", "\0", *(a + b + c for a in " \n" for b in " \n" for c in " \n")]
 MARKS = frozenset(".,;:!?#$%&*|")
 
 
@@ -47,6 +50,8 @@ class WordIds(dict):
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
+        if not word:
+            return b""
         letters, mark = (word[:-1], word[-1]) if word[-1] in MARKS else (word, "")
         bare = letters[1:] if self.spaces and letters[:1] == " " else letters
         if mark and bare.isalpha() and max(bare) < "\u0100":
@@ -76,7 +81,13 @@ class WordIds(dict):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) > self.max_words:
             self.clear()
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text) if self.spaces else text.split()))
+        if not self.spaces:
+            words = text.split()
+        elif text[-2:].isspace() or any(r in text for r in _RUNS):
+            words = _CHUNK.findall(text)
+        else:
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return b"".join(map(self.__getitem__, words))
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
