@@ -550,7 +550,8 @@ def shared_tables_ranked(spark, folder):
 def snapshot_freshness(spark, folder):
     """Age of the graph snapshot and whether it is stale."""
     m = model(spark, folder)
-    snap = G.graph_snapshot(G.graph_nodes(m.node_metrics, m.cfg.as_of), G.graph_edges(m.merged),
+    # degrees, reach and ranks do not matter for the time
+    snap = G.graph_snapshot(G.graph_nodes(m.nodes, m.cfg.as_of), G.graph_edges(m.merged),
                             G.graph_shared_tables(m.shared), m.cfg.as_of)
     return RP.snapshot_freshness_of(snap, m.cfg.as_of)
 
@@ -574,10 +575,10 @@ def coerce_edges(spark, folder):
         "id", "type", "source_id", "target_id", "connecting_tables", "edge_table_count", "edge_kinds"))
 
 
-def snapshot_refresh(spark, folder):
-    """The scheduled refresh's three snapshot builds, summarised as rows per shape."""
-    from faultline.plans.jobs import refresh_summary
-    return refresh_summary(model(spark, folder))
+def snapshot_refresh(spark, folder, schema="faultline"):
+    """Run the scheduled refresh into tables of `schema`; return the stored rows per shape."""
+    from faultline.plans import jobs
+    return jobs.snapshot_refresh(model(spark, folder), *(f"{schema}.{t}" for t in ("edges", "graph", "impact")))
 
 
 # --------------------------------------------------------------- streaming

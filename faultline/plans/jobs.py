@@ -1,23 +1,24 @@
 """Scheduled snapshot jobs.
 
 Refresh order: the edge snapshot first, then the graph and impact snapshots,
-which only depend on it and on the raw metadata. Failure state is computed
+which read the stored edges and the raw metadata. Failure state is computed
 once inside the model and shared by the graph and impact builds. Each sink
 is replaced as a whole, so a rerun after a stop rebuilds the same tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.config import reach_depth
 from faultline.operators import graph as G
 from faultline.operators import impact as I
 from faultline.operators import incidents as X
-from faultline.plans.model import IncidentModel
+from faultline.plans.model import IncidentModel, StoredEdgesModel
 from faultline.sources.sinks import replace_table
 
+
 def impact_order() -> list:
     """Stored order of the impact table: latest failure first, then failed id, hop, affected id."""
     return [F.col("last_failed_time").desc(), F.col("failed_id"), F.col("hop_distance"), F.col("affected_id")]
@@ -72,19 +73,21 @@ def write_incident_report(m: IncidentModel, table: str) -> None:
     replace_table(build_incident_report(m), table)
 
 
-def refresh_summary(m: IncidentModel) -> DataFrame:
-    """Row counts per snapshot shape, computed from the three snapshot builds."""
-    e = build_edge_snapshot(m).groupBy(F.lit("edges").alias("snapshot"), F.col("result_type")).count()
-    g = build_graph_snapshot(m).groupBy(F.lit("graph").alias("snapshot"), F.col("result_type")).count()
-    i = build_impact_table(m).agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit("impact").alias("snapshot"), F.lit("IMPACT").alias("result_type"), "count")
-    return (e.unionByName(g).unionByName(i)
-            .select("snapshot", "result_type", F.col("count").cast("bigint").alias("rows"),
-                    F.lit(m.cfg.as_of).alias("snapshot_time")))
+def refresh_summary(spark: SparkSession, edge_table: str, graph_table: str, impact_table: str) -> DataFrame:
+    """Stored rows per snapshot and shape."""
+    stored = {"edges": (edge_table, F.col("result_type")), "graph": (graph_table, F.col("result_type")),
+              "impact": (impact_table, F.lit("IMPACT"))}
+    counts = [spark.table(table).groupBy(F.lit(name).alias("snapshot"), shape.alias("result_type"))
+              .agg(F.count(F.lit(1)).alias("rows")) for name, (table, shape) in stored.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
-def snapshot_refresh(m: IncidentModel, edge_table: str, graph_table: str, impact_table: str) -> None:
-    """The 30-minute refresh: edge snapshot, then graph and impact snapshots."""
+def snapshot_refresh(m: IncidentModel, edge_table: str, graph_table: str, impact_table: str) -> DataFrame:
+    """The 30-minute refresh: the edge snapshot, then the graph and impact
+    snapshots built from the stored edges. Returns the stored rows by shape."""
     write_edge_snapshot(m, edge_table)
-    write_graph_snapshot(m, graph_table)
-    write_impact_snapshot(m, impact_table)
+    stored = StoredEdgesModel(m.spark, m.inputs, m.cfg, m.spark.table(edge_table))
+    write_graph_snapshot(stored, graph_table)
+    write_impact_snapshot(stored, impact_table)
+    return (refresh_summary(m.spark, edge_table, graph_table, impact_table)
+            .withColumn("snapshot_time", F.lit(m.cfg.as_of)))

@@ -22,6 +22,7 @@ from faultline.operators import nodes as N
 from faultline.operators import rollups as R
 from faultline.operators import state as S
 from faultline.operators import traverse as TR
+from faultline.operators.graph import load_graph, ranked_nodes, read_shape
 from faultline.session import apply_recommended_conf, materialize
 from faultline.sources.tables import Inputs, load_inputs
 
@@ -218,7 +219,6 @@ class IncidentModel:
     @cached_property
     def node_metrics(self) -> DataFrame:
         """Nodes with degrees, reach (depth 5) and the three ranks."""
-        from faultline.operators.graph import ranked_nodes
         return materialize(ranked_nodes(self.nodes, self.degrees, self.reach5))
 
     # ----------------------------------------------------------------- impact
@@ -258,3 +258,45 @@ class IncidentModel:
             roots = self.incidents(window_hours).select(F.col("id").alias("root"))
             cache[key] = materialize(TR.hops(roots, self.arcs, d))
         return cache[key]
+
+
+class StoredEdgesModel(IncidentModel):
+    """The same model, with edges, owners and shared tables read from a stored
+    edge snapshot, so that no build after it scans the lineage again."""
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, cfg: Config, edges: DataFrame):
+        super().__init__(spark, inputs, cfg)
+        self._edges = edges
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        return read_shape(self._edges, "EDGE").select(*E.PAIR, "edge_kinds", "edge_tables", "edge_table_count")
+
+    @cached_property
+    def shared(self) -> DataFrame:
+        return read_shape(self._edges, "SHARED_TABLE").select("table_full_name", "writer_count")
+
+    @cached_property
+    def edge_snapshot(self) -> DataFrame:
+        return self._edges
+
+    @cached_property
+    def edge_owner(self) -> DataFrame:
+        return E.endpoint_owners(read_shape(self._edges, "EDGE"))
+
+
+class StoredGraphModel(StoredEdgesModel):
+    """Triage from stored snapshots alone: nodes with their failure state and
+    ranks come from the graph snapshot, arcs from the edge snapshot."""
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, cfg: Config, edges: DataFrame, graph: DataFrame):
+        super().__init__(spark, inputs, cfg, edges)
+        self._graph = graph
+
+    @cached_property
+    def node_metrics(self) -> DataFrame:
+        return load_graph(self._graph)[0]
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return self.node_metrics.select(*N.NODE_COLUMNS)

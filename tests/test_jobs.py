@@ -1,5 +1,6 @@
 """Scheduled snapshot jobs write whole tables; reruns give the same rows."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -8,6 +9,8 @@ from conftest import data_dir
 from faultline.config import Config
 from faultline.operators import graph as G
 from faultline.plans import catalog, jobs
+from faultline.plans.model import StoredEdgesModel, StoredGraphModel
+from faultline.sources.sinks import replace_table
 from compare import spark_rows
 
 
@@ -24,6 +27,29 @@ def test_refresh_writes_three_snapshots_and_rerun_is_identical(spark):
     assert edges.count() == m.merged.count()
 
 
+def test_builds_from_stored_snapshots_equal_raw_builds(spark):
+    m = catalog.model(spark, data_dir("sf0.01"))
+    jobs.write_edge_snapshot(m, "ops_s.edges")
+    without_lineage = dataclasses.replace(m.inputs, table_lineage=None)
+    edges = StoredEdgesModel(spark, without_lineage, m.cfg, spark.table("ops_s.edges"))
+    assert spark_rows(jobs.build_impact_table(edges)) == spark_rows(jobs.build_impact_table(m))
+    assert spark_rows(edges.nodes) == spark_rows(m.nodes)
+    jobs.write_graph_snapshot(edges, "ops_s.graph")
+    graph = StoredGraphModel(spark, None, m.cfg, spark.table("ops_s.edges"), spark.table("ops_s.graph"))
+    report = spark_rows(jobs.build_incident_report(graph))
+    assert report[1] and report == spark_rows(jobs.build_incident_report(m))
+
+
+def test_replaced_table_serves_old_rows_until_the_new_ones_are_complete(spark):
+    replace_table(spark.range(3), "ops_r.t")
+    reader = spark.table("ops_r.t")
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(spark.range(5).selectExpr("if(id = 4, raise_error('broken row'), id) id"), "ops_r.t")
+    assert spark.table("ops_r.t").count() == 3
+    replace_table(spark.range(5), "ops_r.t")
+    assert (reader.count(), spark.table("ops_r.t").count()) == (3, 5)
+
+
 def test_incident_report_agrees_with_its_parts(spark):
     m = catalog.model(spark, data_dir("sf0.01"))
     rep = {r["id"]: r for r in jobs.build_incident_report(m).collect()}
