@@ -594,9 +594,9 @@ def open_failures_stream(spark, folder):
     from faultline.streaming import open_failures as OF
     cfg = default_config()
     root = _stream_folder(spark, "open_failures")
-    q = OF.start(spark, folder, cfg, f"{root}/runs", f"{root}/checkpoint", available_now=True)
+    q = OF.start(spark, folder, cfg, f"{root}/failures", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
-    return OF.open_failures(spark, f"{root}/runs")
+    return OF.open_failures(spark, f"{root}/failures")
 
 
 def lineage_edges_stream(spark, folder):
@@ -604,7 +604,7 @@ def lineage_edges_stream(spark, folder):
     from faultline.streaming import lineage_edges as LE
     cfg = default_config()
     root = _stream_folder(spark, "lineage_edges")
-    q = LE.start(spark, folder, cfg, f"{root}/facts", f"{root}/checkpoint", available_now=True)
+    q = LE.start(spark, folder, cfg, f"{root}/lineage", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     inputs = load_inputs(spark, folder)
-    return LE.merged_edges(spark, f"{root}/facts", inputs.jobs, inputs.pipeline_update_timeline, cfg)
+    return LE.merged_edges(spark, f"{root}/lineage", inputs.jobs, inputs.pipeline_update_timeline, cfg)

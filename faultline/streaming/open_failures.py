@@ -4,17 +4,20 @@ Both timelines are read as file streams with declared schemas and scoped to
 the workspace and failure window. Every micro-batch collapses its slices to
 one partial summary per run (latest time; time and value of the last set
 result state, failure code and update type) with a map-side-combined
-aggregation, and writes them to its own folder of the summary store. The
-current summary of a run is the maximum over all batches, an associative and
-idempotent merge, so slices may arrive in any order and in several batches,
-repeats change nothing, and a replayed batch simply rewrites its folder.
-Open failures are then derived from the run summaries with the same
-operators as the batch build.
+aggregation, and writes them to its own folder of the summary store,
+`<store>/runs`. The current summary of a run is the maximum over all batches,
+an associative and idempotent merge, so slices may arrive in any order and in
+several batches, repeats change nothing, and a replayed batch simply rewrites
+its folder.
+
+`<store>/current` holds the open failures. Both are partitioned by a hash of the
+entity; a batch rereads the summaries of the partitions that it touches, derives
+their open failures with the operators of the batch build, and replaces them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.config import REFRESH_UPDATE_TYPES, Config
@@ -22,6 +25,21 @@ from faultline.operators import state as S
 from faultline.sources.tables import SCHEMAS
 
 KEYS = ["entity_kind", "entity_key"]
+BUCKETS = 64
+_VALUE = "struct<t: bigint, v: string>"
+RUN_SCHEMA = (f"entity_kind string, entity_key string, run_id string, t_max bigint, state {_VALUE}, code {_VALUE}, "
+              f"utype {_VALUE}, batch_id bigint, bucket int")
+CURRENT_SCHEMA = ("entity_kind string, entity_key string, last_failed_time timestamp, first_failed_time timestamp, "
+                  "failure_count bigint, failure_detail string, bucket int")
+
+
+def bucket_of(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored rows; none where nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if is_folder(spark, path) else spark.createDataFrame([], schema)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -72,37 +90,41 @@ def _last(col: str):
 
 
 def _store_writer(store: str):
-    store = store.rstrip("/")
-
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         partial = (batch.groupBy(*KEYS, "run_id")
                    .agg(F.max("t").alias("t_max"), _last("result_state").alias("state"),
-                        _last("code").alias("code"), _last("update_type").alias("utype")))
-        partial.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+                        _last("code").alias("code"), _last("update_type").alias("utype"))
+                   .withColumn("bucket", bucket_of(*KEYS)).hint("rebalance", "bucket"))
+        partial.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/runs/batch_id={batch_id}")
+        runs = read_store(spark, f"{store}/runs", RUN_SCHEMA)
+        # at most BUCKETS rows
+        touched = runs.where(F.col("batch_id") == batch_id).select("bucket").distinct()
+        buckets = [r["bucket"] for r in touched.collect()]
+        if buckets:
+            now = _derived(runs.where(F.col("bucket").isin(buckets))).withColumn("bucket", bucket_of(*KEYS))
+            # a row without a key replaces a partition in which every failure is over
+            marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+            (now.unionByName(marks, allowMissingColumns=True).hint("rebalance", "bucket")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+             .parquet(f"{store}/current"))
     return write
 
 
 def start(spark: SparkSession, folder: str, cfg: Config, store: str, checkpoint: str,
           available_now: bool = True):
-    """Start the stream appending per-run partial summaries to `store`; returns the StreamingQuery."""
+    """Start the stream that maintains the open failures under `store`; returns the StreamingQuery."""
     s = slices(stream_table(spark, folder, "job_run_timeline"),
                stream_table(spark, folder, "pipeline_update_timeline"), cfg)
-    w = s.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_store_writer(store))
+    w = s.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_store_writer(store.rstrip("/")))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def run_summaries(spark: SparkSession, store: str) -> DataFrame:
-    """One row per (entity, run): partial summaries of every batch merged by max."""
-    return (spark.read.parquet(store)
-            .groupBy(*KEYS, "run_id")
-            .agg(F.max("t_max").alias("t_max"), F.max("state").alias("state"),
-                 F.max("code").alias("code"), F.max("utype").alias("utype")))
-
-
-def open_failures(spark: SparkSession, store: str) -> DataFrame:
-    """Current open failures, derived from the run summaries with the batch operators."""
-    runs = run_summaries(spark, store)
+def _derived(partial: DataFrame) -> DataFrame:
+    """Open failures of the entities in `partial`, the run summaries of all batches."""
+    runs = partial.groupBy(*KEYS, "run_id").agg(F.max("t_max").alias("t_max"), F.max("state").alias("state"),
+                                                F.max("code").alias("code"), F.max("utype").alias("utype"))
     ts = F.timestamp_micros
     jobs = (runs.filter(F.col("entity_kind") == "JOB")
             .select(F.col("entity_key").alias("job_id"), "run_id", ts("t_max").alias("run_time"),
@@ -114,3 +136,8 @@ def open_failures(spark: SparkSession, store: str) -> DataFrame:
     history = S.failure_history(jobs, pipes)
     return S.open_failures(S.open_job_failures(S.latest_job_outcome(jobs), history),
                            S.open_dlt_failures(S.latest_dlt_outcome(pipes), history))
+
+
+def open_failures(spark: SparkSession, store: str) -> DataFrame:
+    """The open failures that the stream has stored so far."""
+    return read_store(spark, f"{store.rstrip('/')}/current", CURRENT_SCHEMA).where("entity_kind is not null").drop("bucket")

@@ -1,5 +1,6 @@
 """Streamed maintenance equals the batch result, across restarts and repeats."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from faultline.plans import catalog
 from compare import spark_rows
-from faultline.sources.tables import read_table
+from faultline.sources.tables import SCHEMAS, read_table
 from faultline.streaming import open_failures as OF
 
 
@@ -62,12 +63,38 @@ def test_lineage_edges_stream_restart_with_repeats_equals_batch(spark):
     # three deliveries with a stop in between; the last one repeats rows of the first
     _deliver(lineage.filter(part == 0), os.path.join(src, "table_lineage"), "a")
     store, ck = os.path.join(work, "facts"), os.path.join(work, "ck")
-    LE.start(spark, src, cfg, store, ck).awaitTermination()
+    for name in ("jobs", "pipeline_update_timeline"):
+        read_table(spark, folder, name).write.parquet(os.path.join(src, f"{name}.parquet"))
+    LE.start(spark, src, cfg, store, ck, edge_table="stream_t.edges").awaitTermination()
+    before = spark.table("stream_t.edges").count()
     _deliver(lineage.filter(part == 1), os.path.join(src, "table_lineage"), "b")
     _deliver(lineage.filter(part != 1), os.path.join(src, "table_lineage"), "c")
-    LE.start(spark, src, cfg, store, ck).awaitTermination()
-    facts = spark.read.parquet(store).drop("batch_id")
+    LE.start(spark, src, cfg, store, ck, edge_table="stream_t.edges").awaitTermination()
+    facts = spark.read.parquet(f"{store}/facts").drop("batch_id")
     assert facts.count() == facts.distinct().count()
     got = LE.merged_edges(spark, store, read_table(spark, folder, "jobs"),
                           read_table(spark, folder, "pipeline_update_timeline"), cfg)
     assert spark_rows(got)[1] == spark_rows(catalog.merged_edges(spark, folder))[1]
+    assert spark_rows(spark.table("stream_t.edges"))[1] == spark_rows(got)[1]
+    assert 0 < before != got.count()
+
+
+def _run(job, hour, state):
+    end = dt.datetime(2025, 12, 31, hour, tzinfo=dt.timezone.utc)
+    return {f.name: None for f in SCHEMAS["job_run_timeline"].fields} | {
+        "workspace_id": catalog.DEFAULT_WORKSPACE, "job_id": job, "run_id": f"{job}-{hour}", "run_type": "JOB_RUN",
+        "period_start_time": end, "period_end_time": end, "result_state": state}
+
+
+def test_a_later_success_removes_the_stored_failure(spark, tmp_path):
+    src, store, ck = (str(tmp_path / n) for n in ("in", "store", "ck"))
+    cfg = catalog.default_config()
+    assert OF.open_failures(spark, store).count() == 0
+    empty = spark.createDataFrame([], SCHEMAS["pipeline_update_timeline"])
+    _deliver(empty, os.path.join(src, "pipeline_update_timeline"), "a")
+    left = []
+    for tag, rows in (("a", [_run("1", 9, "FAILED"), _run("2", 9, "FAILED")]), ("b", [_run("1", 10, "SUCCEEDED")])):
+        _deliver(spark.createDataFrame(rows, SCHEMAS["job_run_timeline"]), os.path.join(src, "job_run_timeline"), tag)
+        OF.start(spark, src, cfg, store, ck).awaitTermination()
+        left.append(sorted(r["entity_key"] for r in OF.open_failures(spark, store).collect()))
+    assert left == [["1", "2"], ["2"]]
