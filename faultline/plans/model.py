@@ -202,13 +202,13 @@ class IncidentModel:
             .join(ix.select(F.col("id").alias("dst"), F.col("ix").alias("d")), "dst")
             .select(F.col("s").alias("src"), F.col("d").alias("dst")))
 
-    def reach_pairs(self, depth: int = 5) -> DataFrame:
-        """(root, node, hop) over node indexes for every node within the depth."""
-        d = reach_depth(depth)
-        return TR.hops(self.node_index.select(F.col("ix").alias("root")), self.arcs_ix, d)
-
     def downstream_reach(self, depth: int = 5) -> DataFrame:
-        counts = TR.reach_counts(self.reach_pairs(depth), self.node_index.select(F.col("ix").alias("id")))
+        """Number of nodes that each node reaches within `depth` arcs.
+
+        Walks start only at nodes with consumers, and equal end nodes are one."""
+        arcs, weights = TR.fold_leaves(self.arcs_ix)
+        pairs = TR.hops(arcs.select(F.col("src").alias("root")), arcs, reach_depth(depth))
+        counts = TR.reach_counts(pairs, self.node_index.select(F.col("ix").alias("id")), weights)
         return (self.node_index.join(counts.withColumnRenamed("id", "ix"), "ix")
                 .select("id", "downstream_reach"))
 

@@ -166,3 +166,20 @@ def test_closed_edges_drop_missing_endpoints(spark):
     edges = spark.createDataFrame([("a->b", "a", "b"), ("b->c", "b", "c")], "id string, source_id string, target_id string")
     ids = spark.createDataFrame([("a",), ("b",)], "id string")
     assert [r["id"] for r in G.closed_edges(edges, ids).collect()] == ["a->b"]
+
+
+def test_equal_end_nodes_fold_into_one_weighted_node(spark):
+    # x, y read a and b; z reads a only; w reads a and b, but b through another table
+    a = arcs(spark, [("a", "b", ["t0"]), *[(s, d, [t]) for s, d, t in (
+        ("a", "x", "t1"), ("b", "x", "t2"), ("a", "y", "t1"), ("b", "y", "t2"), ("a", "z", "t1"),
+        ("a", "w", "t1"), ("b", "w", "t3"))]])
+    folded, weights = TR.fold_leaves(a)
+    assert {(r["node"], r["weight"]) for r in weights.collect()} == {("w", 3), ("z", 1)}
+    assert {(r["src"], r["dst"]) for r in folded.collect()} == {("a", "b"), ("a", "w"), ("b", "w"), ("a", "z")}
+    by_table = TR.fold_leaves(a, evidence=["edge_tables"])[1]
+    assert {(r["node"], r["weight"]) for r in by_table.collect()} == {("w", 1), ("x", 2), ("z", 1)}
+    roots_of = folded.select("src").withColumnRenamed("src", "root")
+    nodes = a.selectExpr("src id").union(a.selectExpr("dst id")).distinct()
+    reach = {r["id"]: r["downstream_reach"] for r in
+             TR.reach_counts(TR.hops(roots_of, folded, 5), nodes, weights).collect()}
+    assert reach == {"a": 5, "b": 3, "x": 0, "y": 0, "z": 0, "w": 0}
