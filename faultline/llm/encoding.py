@@ -38,7 +38,7 @@ def byte_alphabet() -> dict[int, str]:
 class WordIds(dict):
     """Little-endian 32-bit ids by word; missing words are encoded on first use."""
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
