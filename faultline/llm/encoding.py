@@ -24,7 +24,7 @@ _CHUNK = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+")
 # What a cut before every space and newline does not allow: other white space, and
 # runs of three, of which the library keeps the first two together.
 _RUNS = ["\t", "\r", "\x0b", "\x0c", "\0", *(a + b + c for a in " \n" for b in " \n" for c in " \n")]
-MARKS = frozenset(".,;:!?#$%&*|")
+MARKS = ".,;:!?#$%&*|"
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -52,10 +52,12 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if not word:
             return b""
-        letters, mark = (word[:-1], word[-1]) if word[-1] in MARKS else (word, "")
+        letters = word.rstrip(MARKS)
         bare = letters[1:] if self.spaces and letters[:1] == " " else letters
-        if mark and bare.isalpha() and max(bare) < "\u0100":
-            ids = self[letters] + self[mark]  # letters and marks are always separate pieces
+        if len(letters) < len(word) and bare.isalpha() and max(bare) < "\u0100":
+            ids = self[letters] + self[word[len(letters):]]  # letters and marks are always separate pieces
+        elif self.spaces and word[0] == "\n" and not word[1:2].isspace() and len(word) > 1:
+            ids = self["\n"] + self[word[1:]]  # so are one newline and what follows it
         else:
             ids = self._encode(word)
         self[word] = ids
