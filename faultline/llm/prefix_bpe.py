@@ -132,11 +132,11 @@ class PrefixEncoder:
     def _word(self, word: str) -> tuple[bytes, str]:
         known = self.words.get(word)
         if known is None:
-            letters, mark = word[:-1], word[-1]
-            if mark in MARKS and letters.isalpha() and max(letters) < "\u0100":
+            letters = word.rstrip(MARKS)
+            if letters != word and letters.isalpha() and max(letters) < "\u0100":
                 ids, text = self._word(letters)  # letters and marks are always separate pieces
-                more, mark = self._word(mark)
-                return ids + more, f"{text} {mark}"
+                more, marks = self._word(word[len(letters):])
+                return ids + more, f"{text} {marks}"
             if len(self.words) >= self.max_words:
                 self.words.clear()
             known = self.words[word] = self._encode(word)
