@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,16 +59,6 @@ def shared_tables_ranked(shared: DataFrame) -> DataFrame:
     return global_rank(shared.select("table_full_name", "writer_count"), order, "position")
 
 
-def snapshot_freshness(spark, snapshot_time: dt.datetime | None, check_time: dt.datetime) -> DataFrame:
-    schema = T.StructType([T.StructField("snapshot_time", T.TimestampType()),
-                           T.StructField("check_time", T.TimestampType())])
-    df = spark.createDataFrame([(snapshot_time, check_time)], schema)
-    age = F.floor((F.unix_micros("check_time") - F.unix_micros("snapshot_time")) / F.lit(60_000_000))
-    age = F.when(F.col("snapshot_time").isNotNull(), F.greatest(age, F.lit(0))).cast("bigint")
-    return df.select("snapshot_time", age.alias("age_minutes"),
-                     F.coalesce(age > F.lit(STALE_AFTER_MINUTES), F.lit(True)).alias("is_stale"))
-
-
 def snapshot_freshness_of(snapshot: DataFrame, check_time) -> DataFrame:
     """Freshness computed from a stored snapshot table (its greatest snapshot_time)."""
     latest = snapshot.agg(F.max("snapshot_time").alias("snapshot_time"))
@@ -95,11 +83,9 @@ NODE_COUNT_COLUMNS = ("failure_count", "in_degree", "out_degree", "downstream_re
 
 
 def _to_utc_timestamp(c: str, dtype) -> F.Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.col(c).cast("timestamp")
-    if isinstance(dtype, T.DateType):
-        return F.col(c).cast("timestamp")
-    # text without a zone is UTC wall-clock time, whatever the session's zone; a zone in the text counts
+    if isinstance(dtype, T.TimestampType):
+        return F.col(c)
+    # dates and times without a zone are UTC wall-clock time, whatever the session's zone; a zone in a text counts
     text = F.trim(F.col(c).cast("string"))
     zoned = text.rlike(r"(Z|UTC|[+-][0-9]{2}:?[0-9]{2})$") & text.contains(":")
     return F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.when(

@@ -42,14 +42,30 @@ def test_edge_captions(spark):
 
 def test_snapshot_freshness(spark):
     t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
-    r = RP.snapshot_freshness(spark, t0, t0 + dt.timedelta(minutes=45, seconds=59)).collect()[0]
-    assert (r["age_minutes"], r["is_stale"]) == (45, False)
-    r = RP.snapshot_freshness(spark, t0, t0 + dt.timedelta(minutes=46)).collect()[0]
-    assert (r["age_minutes"], r["is_stale"]) == (46, True)
-    r = RP.snapshot_freshness(spark, t0, t0 - dt.timedelta(minutes=5)).collect()[0]
-    assert r["age_minutes"] == 0
-    r = RP.snapshot_freshness(spark, None, t0).collect()[0]
-    assert r["age_minutes"] is None and r["is_stale"] is True
+    stored = spark.createDataFrame([(t0 - dt.timedelta(days=1),), (t0,), (None,)], "snapshot_time timestamp")
+    for later, minutes, stale in [(dt.timedelta(minutes=45, seconds=59), 45, False),
+                                  (dt.timedelta(minutes=46), 46, True), (-dt.timedelta(minutes=5), 0, False)]:
+        r = RP.snapshot_freshness_of(stored, t0 + later).collect()[0]
+        assert (r["age_minutes"], r["is_stale"]) == (minutes, stale)
+    r = RP.snapshot_freshness_of(stored.where("false"), t0).collect()[0]
+    assert tuple(r) == (None, None, True)
+
+
+def test_stored_times_are_utc_in_every_session_zone(spark):
+    there = spark.newSession()
+    there.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    texts = there.createDataFrame([("2026-01-01 10:00:00",), ("2026-01-01T11:00:00+01:00",), ("2026-01-01",)],
+                                  "created_time string")
+    plain = there.sql("select timestamp_ntz'2026-01-01 10:00:00' created_time")
+    day = there.sql("select date'2026-01-01' created_time")
+    hours = [[r[0] / 3600 - 490896 for r in RP.coerce_nodes(df).selectExpr("unix_seconds(created_time)").collect()]
+             for df in (texts, plain, day)]
+    assert hours == [[10, 10, 0], [10], [0]]  # hours since 2026-01-01 00:00 UTC
+
+
+def test_unreadable_flags_count_as_not_failed(spark):
+    flags = spark.createDataFrame([("true",), ("broken?",), ("",), (None,)], "is_failed string")
+    assert [r[0] for r in RP.coerce_nodes(flags).collect()] == [True, False, False, False]
 
 
 def test_impact_mix_share_has_a_floor_of_five(spark):

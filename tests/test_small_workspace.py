@@ -78,6 +78,29 @@ def test_triage(spark, folder):
     assert ("JOB:1", "m.s.raw", 2) in tables
 
 
+def test_queue(spark, folder):
+    queue = [(r["queue_position"], r["id"], r["reach"], r["label"])
+             for r in catalog.incident_queue(spark, folder).orderBy("queue_position").collect()]
+    assert queue == [(1, "JOB:1", 2, "job 1  ·  likely root  ·  2 downstream"),
+                     (2, "JOB:2", 1, "job 2  ·  likely cascade  ·  1 downstream")]
+    assert tuple(catalog.incident_kpis(spark, folder).first()) == (2, 1, 2, 0)
+
+
+def test_subgraph(spark, folder):
+    rows = catalog.incident_subgraph(spark, folder).collect()
+    everything = {"JOB:1", "JOB:2", "DASHBOARD:d"}
+    arcs = {("JOB:1", "JOB:2"), ("JOB:2", "DASHBOARD:d")}
+    for root in ("JOB:1", "JOB:2"):  # the second one's subgraph holds its producer, the first
+        assert {r["id"] for r in rows if r["root"] == root and r["record_type"] == "NODE"} == everything
+        assert {(r["source_id"], r["target_id"]) for r in rows
+                if r["root"] == root and r["record_type"] == "EDGE"} == arcs
+    assert len(rows) == 10
+
+
+def test_pipeline_definitions_keep_their_column_order(spark, folder):
+    assert catalog.latest_dlt_definitions(spark, folder).columns[:3] == ["pipeline_id", "name", "pipeline_type"]
+
+
 def test_brief(spark, folder):
     briefs = {r["id"]: r["brief"].split("\n") for r in catalog.incident_briefs(spark, folder).collect()}
     assert briefs["JOB:1"] == [

@@ -183,3 +183,16 @@ def test_equal_end_nodes_fold_into_one_weighted_node(spark):
     reach = {r["id"]: r["downstream_reach"] for r in
              TR.reach_counts(TR.hops(roots_of, folded, 5), nodes, weights).collect()}
     assert reach == {"a": 5, "b": 3, "x": 0, "y": 0, "z": 0, "w": 0}
+
+
+def test_approx_reach_does_not_depend_on_partitioning(spark):
+    estimates = set()
+    for parts in (1, 3, 7):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", parts)
+        session.conf.set("spark.sql.adaptive.enabled", False)
+        nodes = session.createDataFrame([("JOB:0",)], "id string")
+        a = session.range(1, 30_001, 1, parts).selectExpr("'JOB:0' src", "concat('JOB:', id) dst")
+        estimates.add(TR.approx_reach(nodes, a, 2).first()["reach_estimate"])
+    assert len(estimates) == 1
+    assert abs(estimates.pop() - 30_000) < 1_500
