@@ -22,7 +22,7 @@ from faultline.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 NEAR_WORDS = 3
-LEAST_CONTEXTS = 3
+LEAST_DOCUMENTS = 3
 DISCLOSURE = 0.8
 BROADCAST_TERMS = 50_000
 
@@ -91,9 +91,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """(value, term) pairs in which the term discloses the value.
 
-    A term must occur near the value in LEAST_CONTEXTS different surroundings, so
-    that copies of one text prove nothing. Document frequencies of these terms
-    are counted over the whole corpus.
+    Values, terms and pairs are all counted in different documents: equal texts
+    are one document, so copies prove nothing, while one contact line in many
+    documents does. A term must occur near the value in LEAST_DOCUMENTS of them.
     """
     word = F.lit(r"\p{L}{3,}")
 
@@ -103,25 +103,26 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 
     span = F.col("span")
     around = (found.where(F.size("base_spans") > 0).select("text", F.explode("base_spans").alias("span"))
-              .select(span["value"].alias("value"),
+              .select(F.xxhash64("text").alias("text_id"), span["value"].alias("value"),
                       near(F.substring(F.col("text"), F.greatest(span["start"] - 79, F.lit(1)),
                                        F.least(span["start"], F.lit(80))), True).alias("left"),
                       near(F.substring(F.col("text"), span["end"] + 1, F.lit(80)), False).alias("right"))
               .distinct())
     around = materialize(around)
-    times = around.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_CONTEXTS)
+    times = around.select("text_id", "value").distinct().groupBy("value").agg(
+        F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_DOCUMENTS)
     pairs = materialize(
-        around.select("value", F.explode(F.array_distinct(F.concat("left", "right"))).alias("term"))
-        .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
+        around.select("text_id", "value", F.explode(F.concat("left", "right")).alias("term")).distinct()
+        .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= LEAST_DOCUMENTS)
         .join(times, "value"))
     terms = pairs.select("term").distinct()
     if pairs.count() <= BROADCAST_TERMS:  # else an ordinary join
         terms = F.broadcast(terms)
-    spread = (found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), word, F.lit(0))))
-                           .alias("term"))
+    spread = (found.select("text").distinct()
+              .select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), word, F.lit(0)))).alias("term"))
               .join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = F.lit(found.count()).cast("double")
-    both = F.log(total * F.col("n_both") / F.greatest("n_term", "n_both") / F.col("n_value"))
+    total = F.lit(found.select(F.xxhash64("text")).distinct().count()).cast("double")
+    both = F.log(total * F.col("n_both") / F.col("n_term") / F.col("n_value"))
     return (pairs.join(spread, "term").where(both >= DISCLOSURE * F.log(total / F.col("n_value")))
             .where(F.col("n_value") < total).select("value", "term"))
 

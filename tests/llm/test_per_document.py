@@ -144,3 +144,14 @@ def test_a_name_that_always_stands_by_an_address_is_protected(spark):
     terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == 4] for r in found.collect()}
     assert all(terms[i] == ["Quill"] for i in range(6))
     assert not any(terms[100 + i] for i in range(200))
+
+
+def test_one_contact_line_in_different_documents_is_evidence(spark):
+    line = "please write to Quill q@x.org about this plain matter"
+    rows = [(i, f"{line}\nnumber {i}") for i in range(6)]
+    rows += [(50 + i, "Quill r@x.org\ncopied") for i in range(30)]
+    rows += [(100 + i, f"please write about this plain matter to copied number {i}") for i in range(200)]
+    found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
+    terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == 4] for r in found.collect()}
+    assert all(terms[i] == ["Quill"] for i in range(6))  # thirty copies of another text count once
+    assert not any(terms[i] for i in terms if i >= 6)
