@@ -75,6 +75,34 @@ def _located(text: Column, values: Column, kind: str) -> Column:
     return F.when(F.size(values) > 0, F.aggregate(values, none, step)["spans"]).otherwise(F.array().cast(_SPAN))
 
 
+def _words(text: Column) -> Column:
+    """Words of three letters or more, as written and each once."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0)))
+
+
+def _term_spans(text: Column, terms: Column) -> Column:
+    """Spans of all whole words of `text` that are one of `terms` in lower case.
+
+    The texts between the matches give their places, so a term is never placed
+    inside another word.
+    """
+    held = F.filter(_words(text), lambda w: F.array_contains(terms, F.lower(w)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(held, "|"), F.lit(r")(?!\p{L})"))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+
+    def step(found: Column, part: Column) -> Column:
+        start = found["next"] + F.length(part["gap"])
+        end = start + F.length(part["value"])
+        return F.struct(end.alias("next"), F.concat(found["spans"], F.array(F.struct(
+            F.lit(KINDS.index("term")).alias("kind"), start.alias("start"), end.alias("end"),
+            part["value"].alias("value")))).alias("spans"))
+
+    none = F.struct(F.lit(0).alias("next"), F.array().cast(_SPAN).alias("spans"))
+    matches = F.filter(parts, lambda part: part["value"].isNotNull())  # the text after the last match has none
+    return F.when(F.size(held) > 0, F.aggregate(matches, none, step)["spans"]).otherwise(F.array().cast(_SPAN))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `base_spans`: kind, start, end (code points, end exclusive) and value,
     by kind and then by start."""
@@ -137,14 +165,12 @@ def sanitise(docs: DataFrame) -> DataFrame:
     reveals = materialize(revealing_terms(found.select("text", "base_spans")))
     held = (found.where(F.size("base_spans") > 0).select("doc_id", F.explode("base_spans.value").alias("value"))
             .join(reveals, "value").groupBy("doc_id").agg(F.collect_set("term").alias("_terms")))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    terms = F.when(F.col("_terms").isNotNull(), F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(
-        F.array().cast("array<string>"))
     apart = F.filter("_found", lambda t: ~F.exists(
         "base_spans", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
-    return (found.join(materialize(held), "doc_id", "left").withColumn("_values", terms)
-            .withColumn("_found", _located(F.col("text"), F.col("_values"), "term"))
-            .withColumn("spans", F.concat("base_spans", apart)).drop("_terms", "_values", "_found"))
+    return (found.join(materialize(held), "doc_id", "left")
+            .withColumn("_found", F.when(F.col("_terms").isNotNull(), _term_spans(F.col("text"), F.col("_terms")))
+                        .otherwise(F.array().cast(_SPAN)))
+            .withColumn("spans", F.concat("base_spans", apart)).drop("_terms", "_found"))
 
 
 def _listed(spans: str) -> Column:

@@ -155,3 +155,11 @@ def test_one_contact_line_in_different_documents_is_evidence(spark):
     terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == 4] for r in found.collect()}
     assert all(terms[i] == ["Quill"] for i in range(6))  # thirty copies of another text count once
     assert not any(terms[i] for i in terms if i >= 6)
+
+
+def test_terms_are_placed_at_whole_words_only(spark):
+    rows = [(i, f"é Annual report {i} by Ann, a@x.org ANN") for i in range(6)]
+    rows += [(100 + i, f"Annual report by number {i}") for i in range(200)]
+    found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
+    clean = found.where("doc_id = 3").select(sanitise.replaced_text(found["text"], found["spans"])).first()[0]
+    assert clean == "é Annual report 3 by [term], [email] [term]"
