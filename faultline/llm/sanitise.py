@@ -1,10 +1,11 @@
 """Find personal data, and terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern. Other words can identify the same person: a name that appears next to
-one address again and again says as much as the address. Every word near a
-value is therefore judged by what the corpus tells: its pointwise mutual
-information with the value, as a share of the value's own information content.
+pattern. Other words can identify the same person: a name that appears together
+with one address again and again says as much as the address. Every word of the
+texts that hold a value is therefore judged by what the corpus tells: its
+pointwise mutual information with the value, as a share of the value's own
+information content.
 Where a word supplies DISCLOSURE of it or more, the word is protected too, in
 every document that holds the value.
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from faultline.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-NEAR_WORDS = 3
 LEAST_DOCUMENTS = 3
 DISCLOSURE = 0.8
 BROADCAST_TERMS = 50_000
@@ -119,36 +119,30 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """(value, term) pairs in which the term discloses the value.
 
-    Values, terms and pairs are all counted in different documents: equal texts
-    are one document, so copies prove nothing, while one contact line in many
-    documents does. A term must occur near the value in LEAST_DOCUMENTS of them.
+    Any word of a text that holds the value can be such a term. Values, terms and
+    pairs are all counted in different documents: equal texts are one document, so
+    copies prove nothing, while one contact line in many documents does. A term
+    must occur together with the value in LEAST_DOCUMENTS of them.
     """
-    word = F.lit(r"\p{L}{3,}")
-
-    def near(text: Column, last: bool) -> Column:
-        words = F.regexp_extract_all(F.lower(text), word, F.lit(0))
-        return F.slice(F.reverse(words) if last else words, 1, NEAR_WORDS)
-
-    span = F.col("span")
-    around = (found.where(F.size("base_spans") > 0).select("text", F.explode("base_spans").alias("span"))
-              .select(F.xxhash64("text").alias("text_id"), span["value"].alias("value"),
-                      near(F.substring(F.col("text"), F.greatest(span["start"] - 79, F.lit(1)),
-                                       F.least(span["start"], F.lit(80))), True).alias("left"),
-                      near(F.substring(F.col("text"), span["end"] + 1, F.lit(80)), False).alias("right"))
-              .distinct())
-    around = materialize(around)
-    times = around.select("text_id", "value").distinct().groupBy("value").agg(
-        F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_DOCUMENTS)
+    terms = F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.lower(w)))
+    holders = materialize(
+        found.where(F.size("base_spans") > 0).select("text", F.array_distinct("base_spans.value").alias("values"))
+        .distinct().select(F.xxhash64("text").alias("text_id"), "values", terms.alias("terms")))
+    held = holders.select("text_id", F.explode("values").alias("value"))
+    times = held.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_DOCUMENTS)
+    # only values that occur often enough meet the words of their texts
+    often = (held.join(times, "value").groupBy("text_id")
+             .agg(F.collect_list(F.struct("value", "n_value")).alias("often")))
     pairs = materialize(
-        around.select("text_id", "value", F.explode(F.concat("left", "right")).alias("term")).distinct()
-        .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= LEAST_DOCUMENTS)
-        .join(times, "value"))
-    terms = pairs.select("term").distinct()
-    if pairs.count() <= BROADCAST_TERMS:  # else an ordinary join
-        terms = F.broadcast(terms)
-    spread = (found.select("text").distinct()
-              .select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), word, F.lit(0)))).alias("term"))
-              .join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+        holders.join(often, "text_id").select(F.explode("often").alias("v"), "terms")
+        .select("v.*", F.explode("terms").alias("term"))
+        .groupBy("value", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both"))
+        .where(F.col("n_both") >= LEAST_DOCUMENTS))
+    tested = pairs.select("term").distinct()
+    spread = found.select("text").distinct().select(F.explode(terms).alias("term"))
+    if tested.count() <= BROADCAST_TERMS:  # else all words are counted
+        spread = spread.join(F.broadcast(tested), "term", "left_semi")
+    spread = spread.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     total = F.lit(found.select(F.xxhash64("text")).distinct().count()).cast("double")
     both = F.log(total * F.col("n_both") / F.col("n_term") / F.col("n_value"))
     return (pairs.join(spread, "term").where(both >= DISCLOSURE * F.log(total / F.col("n_value")))

@@ -163,3 +163,13 @@ def test_terms_are_placed_at_whole_words_only(spark):
     found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
     clean = found.where("doc_id = 3").select(sanitise.replaced_text(found["text"], found["spans"])).first()[0]
     assert clean == "é Annual report 3 by [term], [email] [term]"
+
+
+def test_a_name_far_from_the_address_is_protected(spark):
+    rest = "head of research, basel office, second floor on the left, open all day"
+    rows = [(i, f"Maria Keller, {rest}, m@x.org\nnumber {i}") for i in range(4)]
+    rows += [(10 + i, f"Number {i}: m@x.org, {rest}.\n\n{'all day ' * 40}\n\nThanks, MARIA KELLER") for i in range(4)]
+    rows += [(100 + i, f"thanks, {rest}, number {i}") for i in range(200)]
+    found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
+    terms = {r["doc_id"]: [s["value"].lower() for s in r["spans"] if s["kind"] == 4] for r in found.collect()}
+    assert all(terms[i] == (["maria", "keller"] if i < 100 else []) for i in terms)
