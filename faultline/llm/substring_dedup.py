@@ -15,15 +15,20 @@ corpus, in (doc_id, position) order:
    rest follow by scanning the buckets of first bytes. Neighbours in that order
    with a common prefix of 100 bytes are equal windows; all but the first are
    repeats.
+3. A key whose segments are too large to be sorted together is dealt out by
+   window instead: equal windows meet by two hashes of their bytes, in order of
+   place, so only the row before has to be known.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -224,56 +229,79 @@ def _cut(docs: DataFrame, kind: str) -> DataFrame:
 def _compare(cut: DataFrame, kind: str) -> DataFrame:
     """Repeated segments, and the segments whose windows must be compared."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            # rows come sorted by key, content and place; only the last key of a batch can go on
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
-            key = table["key"].to_numpy()
-            whole = int(np.searchsorted(key, key[-1]))
-            rest = table.slice(whole)
-            yield from judge(table.slice(0, whole))
-        if rest is not None:
-            yield from judge(rest)
-
-    def judge(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not len(table):
-            return
-        key, content = table["key"].to_numpy(), table["content"].to_numpy()
-        given = table["repeated"].to_numpy()
-        new_key = np.r_[True, key[1:] != key[:-1]]
-        again = np.r_[False, (key[1:] == key[:-1]) & (content[1:] == content[:-1]) & ~given[1:] & ~given[:-1]]
-        kinds = np.add.reduceat(~again & ~given, np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
-        open_ = ~again & ~given & ((kinds > 1) | table["inner"].to_numpy())
-        keep = again | given | open_
-        table = table.set_column(table.schema.get_field_index("repeated"), "repeated", pa.array(again | given))
-        yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
+        # rows come sorted by key, content and place. Of the last key, which can go on in the next batch, the first
+        # segment and the latest different one are held; `done` of them are given out already
+        held, done = None, 0
+        for batch in chain(batches, [None]):
+            table = [t for t in (held, batch and pa.Table.from_batches([batch])) if t]
+            if not table:
+                continue
+            table = pa.concat_tables(table).combine_chunks()
+            key, content = table["key"].to_numpy(), table["content"].to_numpy()
+            given = table["repeated"].to_numpy()
+            new_key = np.r_[True, key[1:] != key[:-1]]
+            again = np.r_[False, (key[1:] == key[:-1]) & (content[1:] == content[:-1]) & ~given[1:] & ~given[:-1]]
+            first = ~again & ~given
+            kinds = np.add.reduceat(first, np.flatnonzero(new_key), dtype=np.int64)[np.cumsum(new_key) - 1]
+            keep = again | given | first & ((kinds > 1) | table["inner"].to_numpy())
+            keep[:done] = False
+            held, done = None, 0
+            last = np.flatnonzero(first & (key == key[-1]))
+            if batch is not None and len(last) == 1:  # not known yet whether another one follows
+                keep[last] = False
+                held = table.take(last)
+            elif batch is not None and len(last):
+                held, done = table.take(last[[0, -1]]), 2
+            table = table.set_column(table.schema.get_field_index("repeated"), "repeated", pa.array(again | given))
+            yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
 
     return (cut.repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
             .mapInArrow(compare, _found(kind)))
 
 
 def _sorted_repeats(texts: DataFrame, kind: str) -> DataFrame:
-    """Ranges of repeated windows among the segments (key, doc_id, start, bytes)."""
+    """Ranges of repeated windows among segments (key, doc_id, start, bytes) and
+    single windows (key and half are their hashes; bytes is null)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats: list[pa.RecordBatch] = []
+
+        def without_windows() -> Iterator[pa.RecordBatch]:
+            last = np.zeros((2, 0), np.int64)
+            for batch in batches:
+                single = pc.is_null(batch["bytes"])
+                windows = batch.filter(single)
+                if len(windows):
+                    names = np.c_[last, [windows["key"].to_numpy(), windows["half"].to_numpy()]]
+                    same = (names[:, 1:] == names[:, :-1]).all(0)
+                    same = same if last.size else np.r_[False, same]
+                    last = names[:, -1:]
+                    doc, start = windows["doc_id"].to_numpy()[same], windows["start"].to_numpy()[same]
+                    repeats.append(ranges(doc, start))
+                yield batch.filter(pc.invert(single))
+
         waiting, size = [], 0
-        for group in whole_groups(batches, ["key"], 1):
+        for group in whole_groups(without_windows(), ["key"], 1):
+            yield from repeats
+            repeats.clear()
             waiting.append(group)
             size += group["bytes"].nbytes
             if size > SORTED_BYTES:
                 yield judge(pa.concat_tables(waiting))
                 waiting, size = [], 0
+        yield from repeats
         if waiting:
             yield judge(pa.concat_tables(waiting))
 
+    def ranges(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+        doc, low, high = _spans(doc, start, start + WINDOW)
+        return pa.RecordBatch.from_pydict({"doc_id": doc, "start": low, "end": high})
+
     def judge(table: pa.Table) -> pa.RecordBatch:
         doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
         part, place = repeated_windows(table["bytes"].to_pylist(), doc, start)
-        at = start[part] + place
-        doc, low, high = _spans(doc[part], at, at + WINDOW)
-        return pa.RecordBatch.from_pydict({"doc_id": doc, "start": low, "end": high})
+        return ranges(doc[part], start[part] + place)
 
-    return (texts.repartition("key").sortWithinPartitions("key")
+    return (texts.repartition("key", "half").sortWithinPartitions("key", "half", "doc_id", "start")
             .mapInArrow(compare, f"doc_id {kind}, start long, end long"))
 
 
@@ -291,15 +319,30 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     rest = [F.struct(*[c for c in columns if c not in ("doc_id", "text")]).alias("rest")] if keep_text else []
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *rest)
     found = materialize(_compare(_cut(docs.select("doc_id", "text").where("doc_id is not null"), kind), kind))
-    pieces = (found.where("not repeated").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("key", "start", "end")).alias("pieces")))
+    compared = found.where("not repeated")
+    large = (compared.groupBy("key").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
+             .where(F.col("size") > SORTED_BYTES).select("key", F.lit(True).alias("large")))
+    pieces = (compared.join(large, "key", "left").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("key", "start", "end", "large")).alias("pieces")))
+
+    def windows(doc: int, start: int, text: bytes) -> pa.RecordBatch:
+        data = np.frombuffer(text, np.uint8)
+        at = np.arange(len(data) - WINDOW + 1)
+        return pa.RecordBatch.from_pydict({
+            "key": scan.range_hashes(data, at, at + WINDOW).view(np.int64),
+            "half": scan.range_hashes(data, at, at + WINDOW // 2).view(np.int64),
+            "doc_id": np.full(len(at), doc, np.int64), "start": start + at, "bytes": pa.nulls(len(at), pa.binary())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"key": [], "doc_id": [], "start": [], "bytes": []}
+            out: dict[str, list] = {"key": [], "half": [], "doc_id": [], "start": [], "bytes": []}
             for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "pieces"))):
                 text = text.encode() if parts else b""
                 for p in parts or []:
+                    if p["large"]:
+                        yield windows(doc, p["start"], text[p["start"]:p["end"]])
+                        continue
+                    out["half"].append(None)
                     out["key"].append(p["key"])
                     out["doc_id"].append(doc)
                     out["start"].append(p["start"])
@@ -308,7 +351,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
                                               for k, v in out.items()})
 
     # both joins of the texts are left joins on doc_id over all columns, so that they share one shuffle
-    texts = docs.join(pieces, "doc_id", "left").mapInArrow(read, "key long, doc_id long, start long, bytes binary")
+    texts = docs.join(pieces, "doc_id", "left").mapInArrow(
+        read, "key long, half long, doc_id long, start long, bytes binary")
     repeats = found.where("repeated").select("doc_id", "start", "end").unionByName(_sorted_repeats(texts, "long"))
     marked = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
