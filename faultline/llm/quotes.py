@@ -7,8 +7,9 @@ a reply kept only the newest part of the message, that part alone is looked up.
 Following the links upwards gives each message its conversation and its place
 there; quotes are dropped from the texts.
 
-Messages with the same normalised text, quotes included, are one message, so a
-text that a third of all mails share is a single node.
+Of several originals with the same normalised text a reply answers the latest
+one before it. They are looked up in stretches of the order of sending, so a text
+that a third of all mails share is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.session import materialize
 
+STRETCHES = 1000
+
 _MARK = re.compile(r"[ \t]*>[ ]?")
 
 
@@ -52,10 +55,25 @@ def parse_message(text: str | None) -> tuple[str, str | None, str | None, str |
     return "\n".join(own).strip(), _name(lines), _name(own), _name(quoted), _name(newest)
 
 
+def _latest_before(messages: DataFrame, asked: str, named: str, found: str) -> DataFrame:
+    """(message_id, `found`): the latest earlier message whose `named` is this one's `asked`."""
+    asking = messages.where(F.col(asked).isNotNull()).select(
+        F.col(asked).alias("key"), "stretch", "message_id", F.lit(None).cast("long").alias("original"))
+    originals = messages.where(F.col(named).isNotNull()).select(
+        F.col(named).alias("key"), "stretch", "message_id", F.col("message_id").alias("original"))
+    rows = asking.unionAll(originals)
+    inside = Window.partitionBy("key", "stretch").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("key", "stretch").agg(F.max("original").alias("latest"))
+               .select("key", "stretch", F.max("latest").over(before).alias("earlier")))
+    return (rows.withColumn("near", F.max("original").over(inside)).where("original is null")
+            .join(earlier, ["key", "stretch"]).select("message_id", F.coalesce("near", "earlier").alias(found)))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Conversations of `messages` (message_id in order of sending, text).
 
-    One row per different message: message_id (the first of equal ones), copies,
+    One row per message_id: copies (messages with this text, itself included),
     parent_id (null where nothing is quoted or the original is missing),
     conversation_id (the first message of the chain), depth (replies before it)
     and text without quotes. A message can only answer an earlier one. Messages
@@ -69,18 +87,19 @@ def link_quotes(messages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["message_id"], *(pa.array(c, pa.string()) for c in columns)],
                                              ["message_id", *names])
 
-    nodes = materialize(
+    parsed = materialize(
         messages.where("message_id is not null").select(F.col("message_id").cast("long").alias("message_id"), "text")
         .mapInArrow(parse, "message_id long, text string, name string, own string, quoted string, newest string")
-        .where("name is not null").groupBy("name", "own", "quoted", "newest")
-        .agg(F.min(F.struct("message_id", "text")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select("*", "first.*").drop("first"))
-    whole = nodes.select(F.col("name").alias("quoted"), F.col("message_id").alias("_whole"))
-    part = nodes.where("own is not null").groupBy(F.col("own").alias("newest")).agg(
-        F.min("message_id").alias("_part"))
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("_whole", "_part")]
-    linked = (nodes.join(whole, "quoted", "left").join(part, "newest", "left")
-              .select("message_id", "copies", "text", F.coalesce(*earlier).alias("parent_id")))
+        .where("name is not null").groupBy("message_id")
+        .agg(F.min(F.struct("name", "text", "own", "quoted", "newest")).alias("first")).select("message_id", "first.*"))
+    low, high = parsed.agg(F.min("message_id"), F.max("message_id")).first()
+    width = ((high or 0) - (low or 0)) // STRETCHES + 1
+    parsed = parsed.withColumn("stretch", F.floor((F.col("message_id") - F.lit(low or 0)) / width))
+    copies = parsed.groupBy("name").agg(F.count(F.lit(1)).alias("copies"))
+    linked = (parsed.join(copies, "name")
+              .join(_latest_before(parsed, "quoted", "name", "_whole"), "message_id", "left")
+              .join(_latest_before(parsed, "newest", "own", "_part"), "message_id", "left")
+              .select("message_id", "copies", "text", F.coalesce("_whole", "_part").alias("parent_id")))
     linked = materialize(linked)
 
     # every round doubles the distance each message has looked up
