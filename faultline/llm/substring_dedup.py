@@ -261,7 +261,8 @@ def _compare(cut: DataFrame, kind: str) -> DataFrame:
 
 def _sorted_repeats(texts: DataFrame, kind: str) -> DataFrame:
     """Ranges of repeated windows among segments (key, doc_id, start, bytes) and
-    single windows (key and half are their hashes; bytes is null)."""
+    single windows (key and half are their hashes; bytes is null). Rows with an end
+    are known repeats."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats: list[pa.RecordBatch] = []
 
@@ -269,7 +270,8 @@ def _sorted_repeats(texts: DataFrame, kind: str) -> DataFrame:
             last = np.zeros((2, 0), np.int64)
             for batch in batches:
                 single = pc.is_null(batch["bytes"])
-                windows = batch.filter(single)
+                repeats.append(batch.filter(pc.is_valid(batch["end"])).select(["doc_id", "start", "end"]))
+                windows = batch.filter(pc.and_(single, pc.is_null(batch["end"])))
                 if len(windows):
                     names = np.c_[last, [windows["key"].to_numpy(), windows["half"].to_numpy()]]
                     same = (names[:, 1:] == names[:, :-1]).all(0)
@@ -325,34 +327,53 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     pieces = (compared.join(large, "key", "left").groupBy("doc_id")
               .agg(F.collect_list(F.struct("key", "start", "end", "large")).alias("pieces")))
 
-    def windows(doc: int, start: int, text: bytes) -> pa.RecordBatch:
-        data = np.frombuffer(text, np.uint8)
-        at = np.arange(len(data) - WINDOW + 1)
-        return pa.RecordBatch.from_pydict({
-            "key": scan.range_hashes(data, at, at + WINDOW).view(np.int64),
-            "half": scan.range_hashes(data, at, at + WINDOW // 2).view(np.int64),
-            "doc_id": np.full(len(at), doc, np.int64), "start": start + at, "bytes": pa.nulls(len(at), pa.binary())})
+    def windows(pieces: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+        """Different windows of the pieces at their first places, and the ranges of all others."""
+        found = []
+        for doc, start, text in pieces:
+            data = np.frombuffer(text, np.uint8)
+            at = np.arange(len(data) - WINDOW + 1)
+            found.append([scan.range_hashes(data, at, at + WINDOW).view(np.int64),
+                          scan.range_hashes(data, at, at + WINDOW // 2).view(np.int64),
+                          np.full(len(at), doc, np.int64), start + at])
+        key, half, doc, start = np.concatenate(found, axis=1)
+        by = np.lexsort((start, doc, half, key))
+        key, half, doc, start = key[by], half[by], doc[by], start[by]
+        again = np.r_[False, (key[1:] == key[:-1]) & (half[1:] == half[:-1])]
+        first = ~again
+        yield rows(key[first], half[first], doc[first], start[first], pa.nulls(first.sum(), pa.int64()))
+        doc, low, high = _spans(doc[again], start[again], start[again] + WINDOW)
+        key = scan.mix((doc * 31 + low).view(np.uint64)).view(np.int64)
+        yield rows(key, np.zeros(len(doc), np.int64), doc, low, high)
+
+    def rows(key: np.ndarray, half: np.ndarray, doc: np.ndarray, start: np.ndarray, end: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"key": key, "half": half, "doc_id": doc, "start": start, "end": end,
+                                           "bytes": pa.nulls(len(key), pa.binary())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"key": [], "half": [], "doc_id": [], "start": [], "bytes": []}
+            out: dict[str, list] = {"key": [], "half": [], "doc_id": [], "start": [], "end": [], "bytes": []}
+            large = []
             for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "pieces"))):
                 text = text.encode() if parts else b""
                 for p in parts or []:
                     if p["large"]:
-                        yield windows(doc, p["start"], text[p["start"]:p["end"]])
+                        large.append((doc, p["start"], text[p["start"]:p["end"]]))
                         continue
                     out["half"].append(None)
+                    out["end"].append(None)
                     out["key"].append(p["key"])
                     out["doc_id"].append(doc)
                     out["start"].append(p["start"])
                     out["bytes"].append(text[p["start"]:p["end"]])
             yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.binary() if k == "bytes" else pa.int64())
                                               for k, v in out.items()})
+            if large:
+                yield from windows(large)
 
     # both joins of the texts are left joins on doc_id over all columns, so that they share one shuffle
     texts = docs.join(pieces, "doc_id", "left").mapInArrow(
-        read, "key long, half long, doc_id long, start long, bytes binary")
+        read, "key long, half long, doc_id long, start long, end long, bytes binary")
     repeats = found.where("repeated").select("doc_id", "start", "end").unionByName(_sorted_repeats(texts, "long"))
     marked = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
