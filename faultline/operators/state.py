@@ -62,12 +62,14 @@ def _last_non_null(value: str) -> Column:
     return F.max(F.when(F.col(value).isNotNull(), F.struct(_slice_time().alias("t"), F.col(value).alias("v"))))["v"]
 
 
-def job_runs(timeline: DataFrame, cfg: Config) -> DataFrame:
-    """One row per job run in the failure window: time, outcome, failure code."""
+def job_runs(timeline: DataFrame, cfg: Config, whole: bool = False) -> DataFrame:
+    """One row per job run in the failure window: time, outcome, failure code.
+
+    With `whole`, runs of any age."""
     return (
         timeline.filter((F.col("workspace_id") == F.lit(cfg.workspace_id))
                         & (F.col("run_type") == F.lit("JOB_RUN"))
-                        & _since(cfg.failure_since_ts))
+                        & (F.lit(whole) | _since(cfg.failure_since_ts)))
         .groupBy("job_id", "run_id")
         .agg(F.max(_slice_time()).alias("run_time"),
              _last_non_null("result_state").alias("result_state"),
@@ -75,12 +77,12 @@ def job_runs(timeline: DataFrame, cfg: Config) -> DataFrame:
     )
 
 
-def dlt_updates(timeline: DataFrame, cfg: Config) -> DataFrame:
-    """One row per refresh update in the failure window."""
+def dlt_updates(timeline: DataFrame, cfg: Config, whole: bool = False) -> DataFrame:
+    """One row per refresh update in the failure window, or of any age with `whole`."""
     return (
         timeline.filter((F.col("workspace_id") == F.lit(cfg.workspace_id))
                         & F.col("update_type").isin(*REFRESH_UPDATE_TYPES)
-                        & _since(cfg.failure_since_ts))
+                        & (F.lit(whole) | _since(cfg.failure_since_ts)))
         .groupBy("pipeline_id", "update_id")
         .agg(F.max(_slice_time()).alias("update_time"),
              _last_non_null("result_state").alias("result_state"),

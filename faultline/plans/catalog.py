@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from faultline.config import UTC, Config, reach_depth
 from faultline.functions.entities import canonical_id
 from faultline.operators import edges as E
+from faultline.operators import exposure as EX
 from faultline.operators import graph as G
 from faultline.operators import impact as I
 from faultline.operators import incidents as X
 from faultline.operators import lineage as L
+from faultline.operators import outages as O
+from faultline.operators import recovery as RC
 from faultline.operators import reports as RP
 from faultline.operators import traverse as TR
+from faultline.operators import usage as U
 from faultline.plans.model import IncidentModel
 from faultline.sources.tables import load_inputs
 
@@ -510,6 +514,44 @@ def incident_report(spark, folder):
     return build_incident_report(model(spark, folder))
 
 
+def table_exposure(spark, folder):
+    """Per table written by open incidents, the assets and owners exposed through it."""
+    m = model(spark, folder)
+    return EX.table_exposure(m.incidents(), m.writes, m.shared, m.arcs, m.nodes, reach_depth(m.cfg.incident_depth))
+
+
+# ------------------------------------------------------- history and recovery
+def incident_history(spark, folder):
+    """Every outage of every job and pipeline with start, end, length and failed runs."""
+    return model(spark, folder).outages
+
+
+def recovery_plan(spark, folder):
+    """Jobs and pipelines to run again after the causes are fixed, in waves."""
+    m = model(spark, folder)
+    failed = m.nodes.where("is_failed").select("id")
+    return RC.recovery_plan(RC.affected_producers(failed, m.nodes, m.arcs, m.cfg.impact_depth), m.arcs)
+
+
+def failure_risk(spark, folder):
+    """Failure rate of jobs and pipelines, weighted by the use of the surfaces they feed."""
+    m = model(spark, folder)
+    return EX.failure_risk(m.candidates, m.arcs, O.finished_runs(m.job_runs, m.dlt_updates),
+                           U.active_days(m.inputs.table_lineage, m.cfg), reach_depth(m.cfg.impact_depth))
+
+
+def dependency_history(spark, folder):
+    """When and how often each producer-consumer link was used over the whole lineage log."""
+    m = model(spark, folder)
+    return U.dependency_history(m.inputs.table_lineage, m.shared, E.dependency_edges(m.writes_capped, m.reads), m.cfg)
+
+
+def incident_changes(spark, folder, schema="faultline", hours=24):
+    """Shift handover: store the graph of now and of `hours` ago, and compare the two tables."""
+    from faultline.plans import jobs
+    return jobs.shift_handover(model(spark, folder), f"{schema}.graph_before", f"{schema}.graph_now", hours)
+
+
 # ----------------------------------------------------------------- reports
 def snapshot_stats(spark, folder):
     """Workspace totals of the graph snapshot for the header."""

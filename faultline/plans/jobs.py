@@ -8,6 +8,8 @@ is replaced as a whole, so a rerun after a stop rebuilds the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from faultline.config import reach_depth
 from faultline.operators import graph as G
 from faultline.operators import impact as I
 from faultline.operators import incidents as X
+from faultline.operators.changes import incident_changes
 from faultline.plans.model import IncidentModel, StoredEdgesModel
 from faultline.sources.sinks import replace_table
+from faultline.sources.tables import rows_before
 
 
 def impact_order() -> list:
@@ -73,6 +77,15 @@ def write_incident_report(m: IncidentModel, table: str) -> None:
     replace_table(build_incident_report(m), table)
 
 
+def shift_handover(m: IncidentModel, before_table: str, now_table: str, hours: int = 24) -> DataFrame:
+    """Store the graph snapshot of `hours` ago, built from what was known then, and
+    today's, and return what changed between the two tables."""
+    then = m.cfg.with_(as_of=m.cfg.as_of - dt.timedelta(hours=hours))
+    write_graph_snapshot(IncidentModel(m.spark, rows_before(m.inputs, then.as_of), then), before_table)
+    write_graph_snapshot(m, now_table)
+    return incident_changes(m.spark.table(before_table), m.spark.table(now_table), reach_depth(m.cfg.incident_depth))
+
+
 def refresh_summary(spark: SparkSession, edge_table: str, graph_table: str, impact_table: str) -> DataFrame:
     """Stored rows per snapshot and shape."""
     stored = {"edges": (edge_table, F.col("result_type")), "graph": (graph_table, F.col("result_type")),

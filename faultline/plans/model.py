@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from faultline.config import Config, reach_depth
 from faultline.functions.entities import canonical_id, fallback_name
+from faultline.operators import bitsets
 from faultline.operators import edges as E
 from faultline.operators import lineage as L
 from faultline.operators import nodes as N
+from faultline.operators import outages as O
 from faultline.operators import rollups as R
 from faultline.operators import state as S
 from faultline.operators import traverse as TR
@@ -129,6 +131,13 @@ class IncidentModel:
     def dlt_outcome(self) -> DataFrame:
         return S.latest_dlt_outcome(self.dlt_updates)
 
+    @cached_property
+    def outages(self) -> DataFrame:
+        """Every outage in the whole timelines."""
+        finished = O.finished_runs(S.job_runs(self.inputs.job_run_timeline, self.cfg, whole=True),
+                                   S.dlt_updates(self.inputs.pipeline_update_timeline, self.cfg, whole=True))
+        return O.incident_history(materialize(finished), self.cfg.as_of)
+
     @cached_property
     def activity(self) -> DataFrame:
         jobs = self.job_runs.groupBy("job_id").agg(F.max("run_time").alias("last_activity_time")).select(
@@ -184,33 +193,20 @@ class IncidentModel:
         return N.degrees(self.nodes.select("id"), self.arcs)
 
     @cached_property
-    def node_index(self) -> DataFrame:
-        """A unique long per node id (exact, no hashing collisions).
-
-        Checkpointed at once, so the ids stay fixed however often the
-        traversal reads them.
-        """
-        return materialize(self.nodes.select("id", F.monotonically_increasing_id().alias("ix")))
-
-    @cached_property
-    def arcs_ix(self) -> DataFrame:
-        """Arcs as (src, dst) node indexes: 16-byte pairs for all-node traversal."""
-        ix = self.node_index
-        return materialize(
-            self.arcs.select("src", "dst")
-            .join(ix.select(F.col("id").alias("src"), F.col("ix").alias("s")), "src")
-            .join(ix.select(F.col("id").alias("dst"), F.col("ix").alias("d")), "dst")
-            .select(F.col("s").alias("src"), F.col("d").alias("dst")))
+    def node_slots(self) -> DataFrame:
+        """(id, slot): a number from 0 on for every node, near for nodes with the same producer."""
+        return bitsets.numbered(self.nodes, self.arcs)
 
     def downstream_reach(self, depth: int = 5) -> DataFrame:
-        """Number of nodes that each node reaches within `depth` arcs.
-
-        Walks start only at nodes with consumers, and equal end nodes are one."""
-        arcs, weights = TR.fold_leaves(self.arcs_ix)
-        pairs = TR.hops(arcs.select(F.col("src").alias("root")), arcs, reach_depth(depth))
-        counts = TR.reach_counts(pairs, self.node_index.select(F.col("ix").alias("id")), weights)
-        return (self.node_index.join(counts.withColumnRenamed("id", "ix"), "ix")
-                .select("id", "downstream_reach"))
+        """Number of nodes that each node reaches within `depth` arcs."""
+        slot = self.node_slots
+        arcs = materialize(self.arcs.select("src", "dst").join(slot.toDF("src", "s"), "src")
+                           .join(slot.toDF("dst", "d"), "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
+        numbers = slot.select(F.col("slot").alias("id"), "slot")
+        others = bitsets.without(bitsets.reach(arcs, numbers, reach_depth(depth)), bitsets.own_bits(numbers), ["node"])
+        counts = bitsets.sizes(others, ["node"], "downstream_reach").withColumnRenamed("node", "slot")
+        return slot.join(counts, "slot", "left").select(
+            "id", F.coalesce("downstream_reach", F.lit(0)).cast("long").alias("downstream_reach"))
 
     @cached_property
     def reach5(self) -> DataFrame:

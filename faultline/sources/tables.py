@@ -6,9 +6,11 @@ drifted file fails loudly at the boundary instead of deep inside a join.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, TS, B = T.StringType(), T.TimestampType(), T.BooleanType()
@@ -129,3 +131,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     """Read `<folder>/<table>.parquet` for the five system tables."""
     return Inputs(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+
+
+def rows_before(inputs: Inputs, time: dt.datetime) -> Inputs:
+    """The tables as they were at `time`: without rows about anything at or after it."""
+    at = F.lit(time)
+    slices = F.coalesce("period_end_time", "period_start_time") < at
+    return Inputs(table_lineage=inputs.table_lineage.where(F.col("event_time") < at),
+                  jobs=inputs.jobs.where(F.col("change_time") < at), pipelines=inputs.pipelines.where(F.col("change_time") < at),
+                  job_run_timeline=inputs.job_run_timeline.where(slices),
+                  pipeline_update_timeline=inputs.pipeline_update_timeline.where(slices))
