@@ -104,3 +104,15 @@ def members(sets: DataFrame, targets: DataFrame, key: list[str]) -> DataFrame:
     return (sets.select(*key, (F.col("block") * BLOCK).alias("_base"), F.explode(at).alias("_at"))
             .select(*key, (F.col("_base") + F.col("_at")).alias("slot")).join(targets.select("id", "slot"), "slot")
             .select(*key, "id"))
+
+
+def reach_counts(arc: DataFrame, numbers: DataFrame, depth: int) -> DataFrame:
+    """(id, downstream_reach): other nodes that each node of `numbers` (id, slot) reaches
+    within `depth` arcs. Nodes go by their slots, so rows stay short."""
+    slots = materialize(arc.select("src", "dst").distinct().join(numbers.toDF("src", "s"), "src")
+                        .join(numbers.toDF("dst", "d"), "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
+    targets = numbers.select(F.col("slot").alias("id"), "slot")
+    others = without(reach(slots, targets, depth), own_bits(targets), ["node"])
+    counts = sizes(others, ["node"], "downstream_reach").withColumnRenamed("node", "slot")
+    return numbers.join(counts, "slot", "left").select(
+        "id", F.coalesce("downstream_reach", F.lit(0)).cast("long").alias("downstream_reach"))

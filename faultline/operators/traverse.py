@@ -13,15 +13,12 @@ shortest path, so the evidence on all shortest paths to a node at hop h is
 the union, over its predecessors at hop h-1, of their evidence extended by
 the connecting arc.
 
-`_loop` checkpoints every level, so neither a deep hop limit nor an
-unbounded closure (which iterates until no new pair appears) builds a deep
-plan.
+`_loop` checkpoints every level, so a deep hop limit builds no deep plan.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +32,9 @@ def _union(levels: list[DataFrame], empty: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), levels) if levels else empty
 
 
-def _loop(seed: DataFrame, depth: int | None, step) -> DataFrame:
-    """Run `step(frontier, hop)` for hop = 1..depth, or until nothing new
-    appears where depth is None; return all new levels.
+def _loop(seed: DataFrame, depth: int, step) -> DataFrame:
+    """Run `step(frontier, hop)` for hop = 1..depth or until nothing new appears;
+    return all new levels.
 
     `seed` holds the hop-0 rows (root == node). `step` returns candidate
     rows already aggregated per (root, node) among the pairs it is given;
@@ -47,7 +44,7 @@ def _loop(seed: DataFrame, depth: int | None, step) -> DataFrame:
     visited = seed.select(*PAIR)
     frontier = seed
     levels: list[DataFrame] = []
-    for hop in count(1) if depth is None else range(1, depth + 1):
+    for hop in range(1, depth + 1):
         new = materialize(step(frontier, hop, visited))
         if new.isEmpty():
             break
@@ -158,43 +155,6 @@ def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int) -> DataFrame:
     return _loop(seed, depth, step)
 
 
-def fold_leaves(arc: DataFrame, within: list[str] | None = None,
-                evidence: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge end nodes that the same arcs enter, so that closures hold one row for them.
-
-    Most consumers read and feed nothing further, and many read the same
-    producers. Returns the arcs without all but the least node of every such
-    group, and (node, weight) with the size of each group. `arc` has (src, dst)
-    without repeats; graphs are kept apart by the columns `within`, and with
-    `evidence` the arcs of a group also agree in these columns. Groups are told
-    apart by the number of arcs and two 64-bit sums of their hashes.
-    """
-    within, evidence = within or [], evidence or []
-    inner = arc.select(*within, F.col("src").alias("dst")).distinct()
-    label = [F.xxhash64(F.lit(k), "src", *evidence) for k in (1, 2)]
-    leaves = materialize(
-        arc.join(inner, [*within, "dst"], "left_anti").groupBy(*within, "dst")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(label[0].cast("decimal(20,0)")).alias("a"),
-             F.bit_xor(label[1]).alias("b")))
-    groups = materialize(leaves.groupBy(*within, "n", "a", "b").agg(F.min("dst").alias("dst"),
-                                                                    F.count(F.lit(1)).alias("weight"))
-                         .select(*within, "dst", "weight"))
-    merged = leaves.join(groups, [*within, "dst"], "left_anti").select(*within, "dst")
-    return (arc.join(merged, [*within, "dst"], "left_anti").select(arc.columns),
-            groups.withColumnRenamed("dst", "node"))
-
-
-def reach_counts(pairs: DataFrame, nodes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """(id, downstream_reach) for every node id, 0 when it reaches nothing.
-
-    A reached node counts as often as `weights` (node, weight) says, else once."""
-    weighted = pairs.withColumn("weight", F.lit(1)) if weights is None else pairs.join(weights, "node", "left")
-    counts = (weighted.groupBy(F.col("root").alias("id"))
-              .agg(F.sum(F.coalesce("weight", F.lit(1))).alias("downstream_reach")))
-    return (nodes.select("id").join(counts, "id", "left")
-            .select("id", F.coalesce("downstream_reach", F.lit(0)).cast("bigint").alias("downstream_reach")))
-
-
 def approx_reach(nodes: DataFrame, arc: DataFrame, depth: int, *, lg_k: int = 14) -> DataFrame:
     """Estimated bounded reach per node from propagated HLL sketches.
 

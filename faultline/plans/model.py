@@ -192,21 +192,9 @@ class IncidentModel:
     def degrees(self) -> DataFrame:
         return N.degrees(self.nodes.select("id"), self.arcs)
 
-    @cached_property
-    def node_slots(self) -> DataFrame:
-        """(id, slot): a number from 0 on for every node, near for nodes with the same producer."""
-        return bitsets.numbered(self.nodes, self.arcs)
-
     def downstream_reach(self, depth: int = 5) -> DataFrame:
         """Number of nodes that each node reaches within `depth` arcs."""
-        slot = self.node_slots
-        arcs = materialize(self.arcs.select("src", "dst").join(slot.toDF("src", "s"), "src")
-                           .join(slot.toDF("dst", "d"), "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
-        numbers = slot.select(F.col("slot").alias("id"), "slot")
-        others = bitsets.without(bitsets.reach(arcs, numbers, reach_depth(depth)), bitsets.own_bits(numbers), ["node"])
-        counts = bitsets.sizes(others, ["node"], "downstream_reach").withColumnRenamed("node", "slot")
-        return slot.join(counts, "slot", "left").select(
-            "id", F.coalesce("downstream_reach", F.lit(0)).cast("long").alias("downstream_reach"))
+        return bitsets.reach_counts(self.arcs, bitsets.numbered(self.nodes, self.arcs), reach_depth(depth))
 
     @cached_property
     def reach5(self) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import arcs, roots
+from faultline.operators import bitsets
 from faultline.operators import graph as G
 from faultline.operators import incidents as X
 from faultline.operators import traverse as TR
@@ -81,7 +82,7 @@ def test_reach_with_depth_one_equals_out_degree(spark):
     a = arcs(spark, [("A", "B"), ("A", "C"), ("B", "C"), ("C", "D")])
     nodes = spark.createDataFrame([(n,) for n in "ABCD"], "id string")
     reach = {r["id"]: r["downstream_reach"] for r in
-             TR.reach_counts(TR.hops(nodes.withColumnRenamed("id", "root"), a, 1), nodes).collect()}
+             bitsets.reach_counts(a, bitsets.numbered(nodes), 1).collect()}
     assert reach == {"A": 2, "B": 1, "C": 1, "D": 0}
 
 
@@ -107,7 +108,7 @@ def test_ranks_of_a_diamond_with_a_tail(spark):
     from faultline.operators.nodes import degrees
     a = arcs(spark, [("a", "b", ["t"]), ("a", "c", ["t"]), ("b", "d", ["u"]), ("c", "d", ["v"]), ("d", "e", ["w"])])
     nodes = spark.createDataFrame([(n,) for n in "abcdef"], "id string")
-    reach = TR.reach_counts(TR.hops(nodes.withColumnRenamed("id", "root"), a, 5), nodes)
+    reach = bitsets.reach_counts(a, bitsets.numbered(nodes, a), 5)
     got = {r["id"]: (r["in_degree"], r["out_degree"], r["downstream_reach"], r["hub_rank"], r["authority_rank"])
            for r in G.ranked_nodes(nodes, degrees(nodes, a), reach).collect()}
     assert got == {"a": (0, 2, 4, 1, 5), "b": (1, 1, 2, 2, 2), "c": (1, 1, 2, 3, 3), "d": (2, 1, 1, 4, 1),
@@ -168,23 +169,6 @@ def test_closed_edges_drop_missing_endpoints(spark):
     assert [r["id"] for r in G.closed_edges(edges, ids).collect()] == ["a->b"]
 
 
-def test_equal_end_nodes_fold_into_one_weighted_node(spark):
-    # x, y read a and b; z reads a only; w reads a and b, but b through another table
-    a = arcs(spark, [("a", "b", ["t0"]), *[(s, d, [t]) for s, d, t in (
-        ("a", "x", "t1"), ("b", "x", "t2"), ("a", "y", "t1"), ("b", "y", "t2"), ("a", "z", "t1"),
-        ("a", "w", "t1"), ("b", "w", "t3"))]])
-    folded, weights = TR.fold_leaves(a)
-    assert {(r["node"], r["weight"]) for r in weights.collect()} == {("w", 3), ("z", 1)}
-    assert {(r["src"], r["dst"]) for r in folded.collect()} == {("a", "b"), ("a", "w"), ("b", "w"), ("a", "z")}
-    by_table = TR.fold_leaves(a, evidence=["edge_tables"])[1]
-    assert {(r["node"], r["weight"]) for r in by_table.collect()} == {("w", 1), ("x", 2), ("z", 1)}
-    roots_of = folded.select("src").withColumnRenamed("src", "root")
-    nodes = a.selectExpr("src id").union(a.selectExpr("dst id")).distinct()
-    reach = {r["id"]: r["downstream_reach"] for r in
-             TR.reach_counts(TR.hops(roots_of, folded, 5), nodes, weights).collect()}
-    assert reach == {"a": 5, "b": 3, "x": 0, "y": 0, "z": 0, "w": 0}
-
-
 def test_approx_reach_does_not_depend_on_partitioning(spark):
     estimates = set()
     for parts in (1, 3, 7):
