@@ -1,4 +1,7 @@
-"""Outages: unbroken series of failed runs, from the first failure to the next success.
+"""Outages and failure totals.
+
+An outage is an unbroken series of failed runs, from the first failure to the next
+run that ends otherwise.
 
 One job may hold a third of all runs, so a series is cut into stretches of time that
 are worked on by themselves. Each stretch then takes over how the stretch before it
@@ -12,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.config import JOB_FAILED_STATES, PIPELINE_FAILED_STATES
+from faultline.config import JOB_FAILED_STATES, PIPELINE_FAILED_STATES, PRODUCER_KINDS
+from faultline.functions.entities import canonical_id, notify_owner
+from faultline.operators.edges import PAIR
 
 STRETCH_DAYS = 1
 ENTITY = ["entity_kind", "entity_key"]
@@ -59,3 +64,56 @@ def incident_history(finished: DataFrame, as_of: dt.datetime) -> DataFrame:
     return outages.select(*ENTITY, "outage_no", "started_at", "last_failed_time", "failed_runs",
                           F.col("end.time").alias("ended_at"), F.col("end.result_state").alias("ended_by"),
                           F.greatest(F.lit(0), F.floor(micros / 60_000_000)).cast("long").alias("minutes"))
+
+
+def shared_downtime(edges: DataFrame, outages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """How often and how long both ends of every edge were down together.
+
+    Outages are cut at midnight (UTC), so the ends of an edge meet only day by day and
+    never as all pairs of their outages. A pair that meets on several days counts on the
+    first one."""
+    day = 86_400_000_000
+    down = outages.select(*ENTITY, F.unix_micros("started_at").alias("began"),
+                          F.unix_micros(F.coalesce("ended_at", F.lit(as_of))).alias("over")).where("over > began")
+    days = F.sequence(F.floor(F.col("began") / day), F.floor((F.col("over") - 1) / day))
+    down = down.withColumn("day", F.explode(days))
+    sides = {side: down.toDF(f"{side}_kind", f"{side}_key", f"{side}_began", f"{side}_over", "day")
+             for side in ("producer", "consumer")}
+    pair = edges.where(F.col("consumer_kind").isin(*PRODUCER_KINDS)).select(*PAIR)
+    start = F.greatest("producer_began", "consumer_began")
+    end = F.least("producer_over", "consumer_over")
+    first = F.floor(start / day) == F.col("day")
+    today = F.least(end, (F.col("day") + 1) * day) - F.greatest(start, F.col("day") * day)
+    together = (pair.join(sides["producer"], PAIR[:2]).join(sides["consumer"], [*PAIR[2:], "day"]).where(end > start)
+                .groupBy(*PAIR).agg(
+                    F.count_if(first).alias("shared_outages"),
+                    F.count_if(first & (F.col("consumer_began") >= F.col("producer_began"))).alias("followed"),
+                    F.floor(F.sum(F.greatest(today, F.lit(0))) / 60_000_000).alias("shared_minutes")))
+    return pair.join(together, PAIR, "left").select(*PAIR, *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("shared_outages", "followed", "shared_minutes")])
+
+
+def failure_breakdown(finished: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Finished and failed runs by day, type and owner, with all subtotals.
+
+    An entity has one type and one owner. So once its runs are added up, for each day
+    and for all days, entities can be counted plainly at every level above."""
+    owners = nodes.select("id", notify_owner(F.col("run_as_email"), F.col("creator_email")).alias("owner"))
+    entity = ["id", "type", "owner"]
+    runs = (finished.select(canonical_id("entity_kind", "entity_key").alias("id"), F.lower("entity_kind").alias("type"),
+                            F.date_from_unix_date(F.floor(F.unix_micros("time") / 86_400_000_000).cast("int")).alias("day"),
+                            "failed")
+            .groupBy("id", "type", "day").agg(F.count(F.lit(1)).alias("finished"), F.count_if("failed").alias("failed"))
+            .join(owners, "id", "left").withColumn("owner", F.coalesce("owner", F.lit("Unresolved"))))
+    key = [F.col(c) for c in (*entity, "day")]
+    per_entity = runs.groupingSets([key, key[:3]], *key).agg(
+        F.grouping("day").alias("all_days"), F.sum("finished").alias("finished"), F.sum("failed").alias("failed"))
+    span, kind, owner = [F.col("all_days"), F.col("day")], F.col("type"), F.col("owner")
+    totals = per_entity.groupingSets([[*span, kind, owner], [*span, kind], [*span, owner], span], *span, kind, owner).agg(
+        F.grouping("type").alias("all_types"), F.grouping("owner").alias("all_owners"),
+        F.sum("finished").alias("finished"), F.sum("failed").alias("failed"), F.count(F.lit(1)).alias("entities"),
+        F.count_if(F.col("failed") > 0).alias("failed_entities"))
+    names = [F.when(F.col(flag) == 0, name) for flag, name in (("all_days", "day"), ("all_types", "type"),
+                                                               ("all_owners", "owner"))]
+    return totals.select(F.concat_ws("+", *names).alias("grouped_by"), "day", "type", "owner", "finished", "failed",
+                         "entities", "failed_entities")

@@ -526,6 +526,18 @@ def incident_history(spark, folder):
     return model(spark, folder).outages
 
 
+def shared_downtime(spark, folder):
+    """How often and how long both ends of each dependency were down together."""
+    m = model(spark, folder)
+    return O.shared_downtime(m.merged, m.outages, m.cfg.as_of)
+
+
+def failure_breakdown(spark, folder):
+    """Weekly reliability report: runs by day, type and owner with all subtotals."""
+    m = model(spark, folder)
+    return O.failure_breakdown(O.finished_runs(m.job_runs, m.dlt_updates), m.nodes)
+
+
 def recovery_plan(spark, folder):
     """Jobs and pipelines to run again after the causes are fixed, in waves."""
     m = model(spark, folder)

@@ -69,6 +69,52 @@ def test_outages_of_random_series(spark):
     assert got == sorted((*w[:3], plain(w[3]), plain(w[4]), w[5], plain(w[6]), *w[7:]) for w in want)
 
 
+def _plain_outages(spark, rows):
+    """(kind, key, start hour, end hour or None)"""
+    full = [(k, key, START + dt.timedelta(hours=a), None if b is None else START + dt.timedelta(hours=b)) for k, key, a, b in rows]
+    return spark.createDataFrame(full, "entity_kind string, entity_key string, started_at timestamp, ended_at timestamp")
+
+
+def test_shared_downtime(spark):
+    rng = random.Random(2)
+    rows = [("JOB", "p", 1, 5), ("JOB", "c", 2, 3), ("JOB", "c", 4.5, 6), ("JOB", "open", 3, None), ("JOB", "dot", 2, 2)]
+    for key in "xyz":  # up to many days long, never touching
+        marks = sorted(rng.sample(range(700), 12))
+        rows += [("PIPELINE", key, a, b) for a, b in zip(marks[::2], marks[1::2])]
+    ends = [("JOB", "p"), ("JOB", "c"), ("JOB", "open"), ("JOB", "dot"), ("PIPELINE", "x"), ("PIPELINE", "y"),
+            ("PIPELINE", "z"), ("JOB", "fine")]
+    pairs = [(*a, *b) for a in ends for b in ends if a != b]
+    edges = spark.createDataFrame([*pairs, ("JOB", "p", "DASHBOARD", "d")], "producer_kind string, producer_key string, "
+                                                                            "consumer_kind string, consumer_key string")
+    as_of = START + dt.timedelta(hours=800, seconds=59)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in outages.shared_downtime(edges, _plain_outages(spark, rows), as_of).collect()}
+    last = 800 + 59 / 3600
+    want = {}
+    for pair in pairs:
+        own, other = ([(a, last if b is None else b) for k, key, a, b in rows if (k, key) == e] for e in (pair[:2], pair[2:]))
+        both = [(a, c, min(b, d) - max(a, c)) for a, b in own for c, d in other if min(b, d) > max(a, c)]
+        want[pair] = (len(both), sum(c >= a for a, c, _ in both), int(sum(x for *_, x in both) * 60 + 1e-6))
+    assert got == want
+    assert got["JOB", "p", "JOB", "c"] == (2, 2, 90)
+
+
+def test_failure_breakdown_subtotals(spark):
+    rng = random.Random(4)
+    owner = {"JOB:a": "ann", "JOB:b": "bob", "PIPELINE:a": "ann", "PIPELINE:c": None}
+    rows = [(*rng.choice(list(owner)).split(":"), START + dt.timedelta(hours=rng.randrange(80)), rng.random() < 0.3)
+            for _ in range(60)]
+    finished = spark.createDataFrame(rows, "entity_kind string, entity_key string, time timestamp, failed boolean")
+    nodes = spark.createDataFrame([(i, o, None) for i, o in owner.items()], "id string, run_as_email string, creator_email string")
+    want = defaultdict(list)
+    for kind, key, time, failed in rows:
+        full = {"day": time.date(), "type": kind.lower(), "owner": owner[f"{kind}:{key}"] or "Unresolved"}
+        for n in range(8):
+            kept = [c for k, c in enumerate(full) if n >> k & 1]
+            want["+".join(kept), *(full[c] if c in kept else None for c in full)].append((kind + key, failed))
+    want = {k: (len(v), sum(f for _, f in v), len({e for e, _ in v}), len({e for e, f in v if f})) for k, v in want.items()}
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in outages.failure_breakdown(finished, nodes).collect()} == want
+
+
 # ------------------------------------------------------------------ recovery
 def _waves(pairs, ids):
     reach = {i: _reached(pairs, i, len(ids)) for i in ids}
