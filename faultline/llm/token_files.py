@@ -1,7 +1,7 @@
 """Token ids of a corpus in grammar-compressed files.
 
 A file row is a block of successive documents. Re-Pair compression replaces
-frequent neighbouring ids by new symbols, round after round; a block stores its
+frequent neighbouring ids by new symbols until no pair is frequent; a block stores its
 symbols, the two parts of every new symbol, and how many ids each stands for.
 With these lengths any range of a document can be decoded without the rest. No
 symbol crosses a document's end.
@@ -26,7 +26,6 @@ from faultline.session import ensure_checkpoint_dir
 
 FIRST_SYMBOL = 1 << 17  # above every id of the vocabulary
 BLOCK_IDS = 1 << 20
-ROUNDS = 5
 LEAST_TIMES = 16  # a pair that is rarer is not worth a rule
 SLOTS = 18
 
@@ -41,32 +40,49 @@ def repair(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     closing = np.zeros(len(ids), bool)
     closing[ends - 1] = True
     rules = np.zeros((0, 2), np.int64)
-    for k in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pair = symbols[:-1] << 20 | symbols[1:]
-        # count pairs in hashed slots; of pairs that share a slot one is considered
-        slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * k) >> np.uint64(64 - SLOTS)).view(np.int64)
-        shown = np.zeros(1 << SLOTS, np.int64)
-        shown[slot] = pair
-        match = (shown[slot] == pair) & ~closing[:-1]
-        chosen = np.flatnonzero(np.bincount(slot[match], minlength=1 << SLOTS) >= LEAST_TIMES)
-        if not len(chosen):
-            break
-        symbol = np.zeros(1 << SLOTS, np.int64)
-        symbol[chosen] = FIRST_SYMBOL + len(rules) + np.arange(len(chosen))
-        rules = np.concatenate([rules, np.stack([shown[chosen] >> 20, shown[chosen] & (1 << 20) - 1], 1)])
-        at = np.flatnonzero(match & (symbol[slot] > 0))
+    newest = 0
+    while True:
+        # A round leaves none of its frequent pairs, so only pairs with one of its symbols can be frequent now.
+        new = symbols >= newest
+        at, rule, pairs = _frequent_pairs(symbols, np.flatnonzero((new[:-1] | new[1:]) & ~closing[:-1]))
+        if not len(pairs):
+            return symbols, np.flatnonzero(closing) + 1, rules
+        newest = FIRST_SYMBOL + len(rules)
+        rules = np.concatenate([rules, pairs])
         # in a run of overlapping pairs take every other one, from the left
         first = np.r_[True, np.diff(at) > 1]
         begin = np.flatnonzero(first)[np.cumsum(first) - 1]
-        at = at[(np.arange(len(at)) - begin) % 2 == 0]
-        symbols[at] = symbol[slot[at]]
+        taken = (np.arange(len(at)) - begin) % 2 == 0
+        at = at[taken]
+        symbols[at] = newest + rule[taken]
         closing[at] = closing[at + 1]
         left = np.ones(len(symbols), bool)
         left[at + 1] = False
         symbols, closing = symbols[left], closing[left]
-    return symbols, np.flatnonzero(closing) + 1, rules
+
+
+def _frequent_pairs(symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places among `at` where a pair begins that is there LEAST_TIMES or more,
+    the number of the pair at each place, and the two symbols of every such pair."""
+    pair = symbols[at] << 32 | symbols[at + 1]
+    slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOTS)).view(np.int64)
+    # a slot has at least as many places as any of its pairs, so most rare pairs end here
+    likely = np.flatnonzero(np.bincount(slot, minlength=1 << SLOTS)[slot] >= LEAST_TIMES)
+    at, pair, slot = at[likely], pair[likely], slot[likely]
+    # one pair of every slot is counted there, the few others are sorted
+    shown = np.empty(1 << SLOTS, np.int64)
+    shown[slot] = pair
+    alone = shown[slot] == pair
+    times = np.bincount(slot[alone], minlength=1 << SLOTS)
+    others, which, other_times = np.unique(pair[~alone], return_inverse=True, return_counts=True)
+    counted = np.r_[times, other_times]
+    place = slot.copy()
+    place[~alone] = (1 << SLOTS) + which
+    often = counted >= LEAST_TIMES
+    chosen = often[place]
+    found = np.r_[shown, others][often]
+    number = np.cumsum(often) - 1
+    return at[chosen], number[place[chosen]], np.stack([found >> 32, found & (1 << 32) - 1], 1)
 
 
 def expansion_lengths(rules: np.ndarray) -> np.ndarray:
