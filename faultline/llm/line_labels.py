@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from faultline.llm import textscan as scan
 
 TRAINING_DOCUMENTS = 600
-TRAINING_CHARACTERS = 20_000
+TRAINING_LINES = 64  # longer chains are cut for training
 LEAST_CONTENT = 0.7
 FEATURES = ["one", "symbols", "capitals", "exclamations", "digits", "marks", "short", "repeated", "long_words"]
 
@@ -157,15 +157,20 @@ def train(features: np.ndarray, row: np.ndarray, good: np.ndarray, steps: int =
     """Fit the field to document labels: `good[r]` for the text whose lines have row r.
 
     Gradient ascent on log P(all lines content) for good texts and on
-    log(1 - P(all lines content)) for the others, with forward-backward sums.
+    log(1 - P(all lines content)) for the others, with forward-backward sums. All
+    lines count, but a text's chain is cut after every TRAINING_LINES, so long texts
+    add little time; the labels on both sides of a cut are taken as independent.
     """
-    model = LineModel(np.zeros(features.shape[1]), np.zeros(2))
-    first, count, rows, _ = model._sequences(np.zeros(len(row)), row)
-    most = int(count[0])
+    started = np.r_[True, row[1:] != row[:-1]]
+    position = np.arange(len(row)) - np.flatnonzero(started)[np.cumsum(started) - 1]
+    first = np.flatnonzero(position % TRAINING_LINES == 0)  # of every chain
+    count = np.diff(np.r_[first, len(row)])
+    text = (np.cumsum(started) - 1)[first]
+    most = int(count.max())
     there = np.arange(most)[None, :] < count[:, None]
     at = np.where(there, first[:, None] + np.arange(most), 0)
     x = features[at] * there[..., None]
-    good = good[rows]
+    good = good[row[started]]
     share = np.where(good, 1 / max(1, good.sum()), 1 / max(1, (~good).sum()))  # both classes weigh the same
     theta, m, v = np.zeros((3, features.shape[1] + 2))
     for step in range(1, steps + 1):
@@ -189,33 +194,45 @@ def train(features: np.ndarray, row: np.ndarray, good: np.ndarray, steps: int =
                                   1) * there[:, k, None]
                 back = np.where(there[:, k, None], np.logaddexp(move[:, 0] + step_to[:, :1],
                                                                 move[:, 1] + step_to[:, 1:]), back)
-        clean = np.exp(np.minimum(-total, -1e-9))  # probability that every line is content
-        pull = share * np.where(good, -1, np.minimum(clean / (1 - clean), 1e6))
+        # probability that every line of a text is content
+        clean = np.exp(np.minimum(-np.bincount(text, total), -1e-9))
+        pull = (share * np.where(good, -1, np.minimum(clean / (1 - clean), 1e6)))[text]
         slope = np.r_[np.einsum("r,rk,rkf->f", pull, other, x), pull @ moves] - 1e-3 * theta
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         theta += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
     return LineModel(theta[:-2], theta[-2:])
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int) -> DataFrame:
+    """(doc_id, text, quality) of at most `documents` labelled rows, half of each class
+    where there are enough, chosen by a hash of their id."""
+    labels = labels.where("quality is not null").select("doc_id", "quality")
+    sample = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(documents // 2) for q in (0, 1)]
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample[0].unionAll(sample[1])), "doc_id")
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Train on at most `documents` labelled texts of up to TRAINING_CHARACTERS,
-    chosen by a hash of their id.
+    """Train on the whole texts of at most `documents` labelled rows (`labelled_sample`).
 
-    Half are bad where there are enough. Without both kinds of labels every line
-    counts as content, and only the base rules reject anything.
+    Without both kinds of labels every line counts as content, and only the base
+    rules reject anything.
     """
-    labels = labels.where("quality is not null").select("doc_id", "quality")
-    sample = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(documents // 2) for q in (0, 1)]
-    texts = (docs.where(F.length("text") <= TRAINING_CHARACTERS).select("doc_id", "text")
-             .join(F.broadcast(sample[0].unionAll(sample[1])), "doc_id")  # at most `documents` rows
-             .orderBy("doc_id").select("text", "quality").toArrow())
-    features, row = [], []
-    for low, high, data, offsets in scan.text_slices(texts["text"]):
-        found = statistics(data, offsets)
-        features.append(found.features)
-        row.append(found.line_row + low)
-    good = np.array(texts["quality"].to_pylist(), int) == 1
-    if not row or not len(row := np.concatenate(row)) or good[row].all() or not good[row].any():
+    def line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in scan.text_slices(batch["text"]):
+                found = statistics(data, offsets)
+                ends = np.searchsorted(found.line_row, np.arange(1, high - low))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"][low:high], "quality": batch["quality"][low:high].cast(pa.int32()),
+                    "lines": pa.array([x.tobytes() for x in np.split(found.features, ends)], pa.binary())})
+
+    sample = labelled_sample(docs, labels, documents)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = sample.mapInArrow(line_features, f"doc_id {kind}, quality int, lines binary").orderBy("doc_id").toArrow()
+    features = [np.frombuffer(x).reshape(-1, len(FEATURES)) for x in found["lines"].to_pylist()]
+    row = np.repeat(np.arange(len(features)), [len(x) for x in features])
+    good = np.array(found["quality"].to_pylist(), int) == 1
+    if not len(row) or good[row].all() or not good[row].any():
         return LineModel(np.r_[-1.0, np.zeros(len(FEATURES) - 1)], np.zeros(2))
     return train(np.concatenate(features), row, good)
 

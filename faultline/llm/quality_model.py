@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import textscan as scan
-from faultline.llm.line_labels import SYMBOLS, statistics
+from faultline.llm.line_labels import SYMBOLS, labelled_sample, statistics
 
 BUCKETS = 4096
 FACTORS = 4
 TRAINING_DOCUMENTS = 2000
-TRAINING_CHARACTERS = 20_000
 LEAST_SCORE = 0.7
 STATISTICS = 11
 
@@ -36,10 +35,12 @@ def _share(data: np.ndarray, offsets: np.ndarray, group: bytes, size: np.ndarray
 
 @dataclass
 class Inputs:
-    """Inputs of some texts: hashed words with their shares, text by text, and statistics."""
+    """Inputs of some texts: hashed words with their shares and squared shares, text by
+    text, and statistics."""
 
     bucket: np.ndarray
     share: np.ndarray
+    square: np.ndarray
     first: np.ndarray
     statistics: np.ndarray
 
@@ -58,8 +59,17 @@ def inputs(data: np.ndarray, offsets: np.ndarray) -> Inputs:
         _share(data, offsets, b"0123456789", size), _share(data, offsets, b".,;:", size),
         found.n_repeat_words / n, found.n_dup_lines / lines, 1 / n, np.minimum(1, found.word_chars / n / 20)]
     # square roots keep small shares apart
-    return Inputs(bucket.astype(np.int32), (1 / n)[words.row], words.first,
-                  np.sqrt(np.stack(numbers, 1)))
+    share = (1 / n)[words.row]
+    return Inputs(bucket.astype(np.int32), share, share ** 2, words.first, np.sqrt(np.stack(numbers, 1)))
+
+
+def merged(x: Inputs) -> Inputs:
+    """The same inputs with one entry per text and bucket; they score alike."""
+    texts = len(x.statistics)
+    key, which = np.unique(np.repeat(np.arange(texts), np.diff(x.first)) * BUCKETS + x.bucket, return_inverse=True)
+    return Inputs((key % BUCKETS).astype(np.int32), np.bincount(which, x.share, len(key)),
+                  np.bincount(which, x.square, len(key)), np.searchsorted(key, np.arange(texts + 1) * BUCKETS),
+                  x.statistics)
 
 
 @dataclass
@@ -70,9 +80,9 @@ class FactorMachine:
 
     def sums(self, x: Inputs) -> tuple[np.ndarray, np.ndarray]:
         """Logit of each text and its summed vectors."""
-        rows = self.table[x.bucket] * x.share[:, None]
+        rows = self.table[x.bucket]
         summed = np.zeros((len(x.statistics), FACTORS + 2))
-        total = np.concatenate([rows, (rows[:, 1:] ** 2).sum(1, keepdims=True)], 1)
+        total = np.concatenate([rows * x.share[:, None], (rows[:, 1:] ** 2).sum(1, keepdims=True) * x.square[:, None]], 1)
         full = np.diff(x.first) > 0
         if full.any():
             summed[full] = np.add.reduceat(total, x.first[:-1][full], axis=0)
@@ -101,7 +111,7 @@ def train(x: Inputs, good: np.ndarray, steps: int = 120, rate: float = 0.05, dec
         at = pull[row] * x.share
         slope = decay * table
         slope[:BUCKETS, 0] += np.bincount(x.bucket, at, BUCKETS)
-        squares = np.bincount(x.bucket, at * x.share, BUCKETS)
+        squares = np.bincount(x.bucket, pull[row] * x.square, BUCKETS)
         for k in range(FACTORS):
             slope[:BUCKETS, 1 + k] += (np.bincount(x.bucket, at * vectors[row, k], BUCKETS)
                                        - squares * table[:BUCKETS, 1 + k])
@@ -114,23 +124,33 @@ def train(x: Inputs, good: np.ndarray, steps: int = 120, rate: float = 0.05, dec
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> FactorMachine:
-    """Train on at most `documents` labelled texts of up to TRAINING_CHARACTERS,
-    half of each class where there are enough, chosen by a hash of their id.
+    """Train on the whole texts of at most `documents` labelled rows (`labelled_sample`).
 
-    `labels` holds doc_id and quality. Without both classes every text scores 0.5.
+    `labels` holds doc_id and quality. Without both classes every text scores 0.5. A
+    text of any length reaches the driver as at most BUCKETS inputs.
     """
-    labels = labels.where("quality is not null").select("doc_id", "quality")
-    sample = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(documents // 2) for q in (0, 1)]
-    texts = (docs.where(F.length("text") <= TRAINING_CHARACTERS).select("doc_id", "text")
-             .join(F.broadcast(sample[0].unionAll(sample[1])), "doc_id")  # at most `documents` rows
-             .orderBy("doc_id").select("text", "quality").toArrow())
-    good = np.array(texts["quality"].to_pylist(), int) == 1
+    names = ["bucket", "share", "square", "statistics"]
+
+    def text_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in scan.text_slices(batch["text"]):
+                x = merged(inputs(data, offsets))
+                parts = [np.split(getattr(x, name), x.first[1:-1]) for name in names[:3]] + [x.statistics]
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": batch["doc_id"][low:high], "quality": batch["quality"][low:high].cast(pa.int32())}
+                    | {name: pa.array([p.tobytes() for p in part], pa.binary()) for name, part in zip(names, parts)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = (labelled_sample(docs, labels, documents)
+             .mapInArrow(text_inputs, f"doc_id {kind}, quality int, " + ", ".join(f"{n} binary" for n in names))
+             .orderBy("doc_id").toArrow())
+    good = np.array(found["quality"].to_pylist(), int) == 1
     if good.all() or not good.any():
         return FactorMachine(np.zeros((BUCKETS + STATISTICS, FACTORS + 1)))
-    parts = [inputs(data, offsets) for _, _, data, offsets in scan.text_slices(texts["text"])]
-    ends = np.concatenate([np.diff(p.first) for p in parts])
-    return train(Inputs(np.concatenate([p.bucket for p in parts]), np.concatenate([p.share for p in parts]),
-                        np.r_[0, np.cumsum(ends)], np.concatenate([p.statistics for p in parts])), good)
+    bucket, share, square, numbers = (
+        [np.frombuffer(x, np.int32 if name == "bucket" else float) for x in found[name].to_pylist()] for name in names)
+    return train(Inputs(np.concatenate(bucket), np.concatenate(share), np.concatenate(square),
+                        np.r_[0, np.cumsum([len(b) for b in bucket])], np.stack(numbers)), good)
 
 
 def score_documents(docs: DataFrame, model: FactorMachine, least_score: float = LEAST_SCORE) -> DataFrame:
