@@ -25,6 +25,7 @@ KINDS = ["email", "ip", "card", "phone", "term"]
 LEAST_DOCUMENTS = 3
 DISCLOSURE = 0.8
 BROADCAST_TERMS = 50_000
+PIECE = 256
 
 # A match starts where a run of its characters starts, or right after the match
 # before it; possessive repeats keep long runs linear.
@@ -61,18 +62,39 @@ def _valid(kind: str) -> Callable[[Column], Column]:
     return check
 
 
-def _located(text: Column, values: Column, kind: str) -> Column:
-    """Spans of successive matches: each is the first occurrence of its string
-    after the match before it."""
-    def step(found: Column, value: Column) -> Column:
-        start = F.call_function("locate", value, text, found["next"]) - 1
-        end = start + F.length(value)
-        return F.struct((end + 1).alias("next"), F.concat(found["spans"], F.array(F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))),
-        ).alias("spans"))
+def _matches(text: Column, pattern: Column) -> Column:
+    """All matches with the text before each one."""
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+    return F.filter(parts, lambda part: part["value"].isNotNull())  # the text after the last match has none
 
-    none = F.struct(F.lit(1).alias("next"), F.array().cast(_SPAN).alias("spans"))
-    return F.when(F.size(values) > 0, F.aggregate(values, none, step)["spans"]).otherwise(F.array().cast(_SPAN))
+
+def _placed(matches: Column, kind: str) -> Column:
+    """Spans of `matches`, by the lengths of the matches and of the texts between them.
+
+    They are placed in pieces of PIECE that are joined afterwards, because adding to an
+    array copies it."""
+    def step(found: Column, part: Column) -> Column:
+        start = found["next"] + F.length(part["gap"])
+        end = start + F.length(part["value"])
+        return F.struct(end.alias("next"), F.concat(found["spans"], F.array(F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), end.alias("end"),
+            part["value"].alias("value")))).alias("spans"))
+
+    def joined(found: Column, piece: Column) -> Column:
+        moved = F.transform(piece["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + found["next"]).alias("start"), (s["end"] + found["next"]).alias("end"),
+            s["value"].alias("value")))
+        return F.struct((found["next"] + piece["next"]).alias("next"), F.concat(found["spans"], moved).alias("spans"))
+
+    none = F.struct(F.lit(0).alias("next"), F.array().cast(_SPAN).alias("spans"))
+
+    def placed(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(PIECE))
+        pieces = F.transform(starts, lambda at: F.aggregate(F.slice(matches, at, PIECE), none, step))
+        return F.aggregate(pieces, none, joined)["spans"]
+
+    # the argument of a function is computed once, a column may be computed again for every piece
+    return F.when(matches.isNotNull(), F.flatten(F.transform(F.array(matches), placed))).otherwise(F.array().cast(_SPAN))
 
 
 def _words(text: Column) -> Column:
@@ -80,40 +102,27 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0)))
 
 
-def _term_spans(text: Column, terms: Column) -> Column:
-    """Spans of all whole words of `text` that are one of `terms` in lower case.
+def _term_matches(text: Column, terms: Column) -> Column:
+    """Matches of all whole words of `text` that are one of `terms` in lower case.
 
     The texts between the matches give their places, so a term is never placed
     inside another word.
     """
     held = F.filter(_words(text), lambda w: F.array_contains(terms, F.lower(w)))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(held, "|"), F.lit(r")(?!\p{L})"))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-
-    def step(found: Column, part: Column) -> Column:
-        start = found["next"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        return F.struct(end.alias("next"), F.concat(found["spans"], F.array(F.struct(
-            F.lit(KINDS.index("term")).alias("kind"), start.alias("start"), end.alias("end"),
-            part["value"].alias("value")))).alias("spans"))
-
-    none = F.struct(F.lit(0).alias("next"), F.array().cast(_SPAN).alias("spans"))
-    matches = F.filter(parts, lambda part: part["value"].isNotNull())  # the text after the last match has none
-    return F.when(F.size(held) > 0, F.aggregate(matches, none, step)["spans"]).otherwise(F.array().cast(_SPAN))
+    return F.when(F.size(held) > 0, _matches(text, pattern))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `base_spans`: kind, start, end (code points, end exclusive) and value,
     by kind and then by start."""
-    has_digit = F.col("text").rlike("[0-9]")
-    worth = {"email": F.contains("text", F.lit("@")), "ip": has_digit, "card": has_digit,
-             "phone": F.contains("text", F.lit("+"))}
-    for kind, pattern in PATTERNS.items():
-        docs = docs.withColumn(f"_{kind}", F.when(worth[kind], F.regexp_extract_all(
-            "text", F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>")))
-    spans = [F.filter(_located(F.col("text"), F.col(f"_{kind}"), kind), _valid(kind)) for kind in PATTERNS]
-    return docs.withColumn("base_spans", F.concat(*spans)).drop(*(f"_{kind}" for kind in PATTERNS))
+    text = F.col("text")
+    has_digit = text.rlike("[0-9]")
+    worth = {"email": F.contains(text, F.lit("@")), "ip": has_digit, "card": has_digit, "phone": F.contains(text, F.lit("+"))}
+    found = docs.withColumns({f"_{kind}": F.when(worth[kind] & text.rlike(pattern), _matches(text, F.lit(pattern)))
+                              for kind, pattern in PATTERNS.items()})
+    spans = [F.filter(_placed(F.col(f"_{kind}"), kind), _valid(kind)) for kind in PATTERNS]
+    return found.withColumn("base_spans", F.concat(*spans)).drop(*(f"_{kind}" for kind in PATTERNS))
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
@@ -149,22 +158,35 @@ def revealing_terms(found: DataFrame) -> DataFrame:
             .where(F.col("n_value") < total).select("value", "term"))
 
 
-def sanitise(docs: DataFrame) -> DataFrame:
-    """Add `base_spans` and `spans` (base and term spans) to every row of `docs`.
-
-    Needs `doc_id` and `text`; other columns are kept. A null text is empty.
-    Term spans never overlap base spans.
-    """
-    found = find_personal_data(docs.withColumn("text", F.coalesce("text", F.lit(""))))
+def _all_spans(docs: DataFrame) -> DataFrame:
+    """(row, text, base_spans, spans): every given row as a struct beside what was found in it."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = find_personal_data(rows)
     reveals = materialize(revealing_terms(found.select("text", "base_spans")))
     held = (found.where(F.size("base_spans") > 0).select("doc_id", F.explode("base_spans.value").alias("value"))
-            .join(reveals, "value").groupBy("doc_id").agg(F.collect_set("term").alias("_terms")))
-    apart = F.filter("_found", lambda t: ~F.exists(
+            .join(reveals, "value").groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    apart = F.filter(_placed(F.col("matches"), "term"), lambda t: ~F.exists(
         "base_spans", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
     return (found.join(materialize(held), "doc_id", "left")
-            .withColumn("_found", F.when(F.col("_terms").isNotNull(), _term_spans(F.col("text"), F.col("_terms")))
-                        .otherwise(F.array().cast(_SPAN)))
-            .withColumn("spans", F.concat("base_spans", apart)).drop("_terms", "_found"))
+            .withColumn("matches", F.when(F.col("terms").isNotNull(), _term_matches(F.col("text"), F.col("terms"))))
+            .select("row", "text", "base_spans", F.concat("base_spans", apart).alias("spans")))
+
+
+def sanitise(docs: DataFrame) -> DataFrame:
+    """Add `base_spans` and `spans` (base and term spans) to every row of `docs`.
+
+    Needs `doc_id` and `text`. A null text is empty; repeated rows get equal spans; rows
+    that share a doc_id share their terms. Other columns are kept, but columns with the
+    names of the two new ones are replaced. Term spans never overlap base spans.
+    """
+    kept = [f"row.{c}" for c in docs.columns if c not in ("text", "base_spans", "spans")]
+    return _all_spans(docs).select(*kept, "text", "base_spans", "spans")
+
+
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """`docs` with every span replaced by its kind in the text; all other columns stay."""
+    clean = replaced_text(F.col("text"), F.col("spans"))
+    return _all_spans(docs).select(*[clean.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def _listed(spans: str) -> Column:

@@ -4,7 +4,10 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import itertools
+import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -63,6 +66,25 @@ def test_compressed_ids_allow_random_access():
         assert (block.read(k, low, high) == parts[k][low:high]).all()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_compression_ends_when_no_pair_is_frequent(seed):
+    rng = np.random.default_rng(seed)
+    ids = np.tile(rng.integers(0, 30 * (seed + 1), 400), 60)[rng.random(24_000) < 0.999].astype(np.uint32)
+    symbols, ends, _ = token_files.repair(ids, np.array([100, len(ids)]))
+    inside = np.setdiff1d(np.arange(len(symbols) - 1), ends - 1)
+    times = np.unique(symbols[inside] << 32 | symbols[inside + 1], return_counts=True)[1]
+    assert times.max() < token_files.LEAST_TIMES
+
+
+def test_more_rules_than_twenty_bits_hold():
+    ids = np.tile(np.random.default_rng(1).integers(0, 50_000, 1_200_000).astype(np.uint32), 17)
+    symbols, ends, rules = token_files.repair(ids, np.array([len(ids)]))
+    assert len(rules) > 1 << 20
+    stored = (symbols, ends, rules, token_files.expansion_lengths(rules))
+    block = token_files.BlockReader(*(x.astype(np.uint32).tobytes() for x in stored))
+    assert (next(block.documents()) == ids).all()
+
+
 def test_packing_is_gapless_and_tight(docs):
     pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json"), capacity=64)
     rows = packing.pack(pieces, 64).orderBy("sequence_id", "offset").collect()
@@ -120,13 +142,55 @@ def test_pair_sum_identity():
     rng = np.random.default_rng(1)
     model = quality_model.FactorMachine(rng.normal(size=(quality_model.BUCKETS + quality_model.STATISTICS, 5)))
     numbers = rng.random((1, quality_model.STATISTICS))
-    x = quality_model.Inputs(np.array([3, 9]), np.array([0.5, 0.5]), np.array([0, 2]), numbers)
+    x = quality_model.Inputs(np.array([3, 9]), np.array([0.5, 0.5]), np.array([0.25, 0.25]), np.array([0, 2]), numbers)
     rows = np.r_[model.table[[3, 9]], model.table[quality_model.BUCKETS:]]
     size = np.r_[0.5, 0.5, numbers[0]]
     pairs = sum(size[i] * size[j] * rows[i, 1:] @ rows[j, 1:] for i in range(len(size)) for j in range(i))
     assert np.isclose(model.sums(x)[0][0], size @ rows[:, 0] + pairs)
 
 
+def test_merged_inputs_score_alike():
+    rng = np.random.default_rng(2)
+    model = quality_model.FactorMachine(rng.normal(size=(quality_model.BUCKETS + quality_model.STATISTICS, 5)))
+    texts = ["", "one two one two one", "", "three three " * 50, ""]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    x = quality_model.inputs(data, np.r_[0, np.cumsum([len(t) for t in texts])])
+    small = quality_model.merged(x)
+    assert np.diff(small.first).tolist() == [0, 2, 0, 1, 0]
+    assert np.allclose(model.score(small), model.score(x))
+
+
+def test_a_text_of_many_lines_trains_quickly_and_counts():
+    rng = np.random.default_rng(4)
+    lines = np.r_[rng.integers(1, 9, 200), 50_000]
+    row = np.repeat(np.arange(201), lines)
+    good = np.arange(201) % 2 == 0
+    features = np.c_[np.ones(len(row)), ~good[row] * (rng.random(len(row)) < 0.7)]
+    began = time.process_time()
+    model = line_labels.train(features, row, good)
+    assert time.process_time() - began < 60
+    content = model.content(features, row)
+    assert (content == (features[:, 1] == 0)).mean() > 0.9 and content[row == 200].mean() > 0.99
+
+
+def _most_likely(score, change):
+    """Best label sequence of a few lines by trying all; True is content."""
+    def value(labels):
+        moves = sum(0 if a == b else change[0] if a else change[1] for a, b in zip(labels, labels[1:]))
+        return moves + sum(s for s, content in zip(score, labels) if not content)
+    return max(itertools.product([True, False], repeat=len(score)), key=value)
+
+
+def test_viterbi_equals_brute_force():
+    rng = np.random.default_rng(6)
+    row = np.repeat(np.arange(60), rng.integers(1, 9, 60))
+    model = line_labels.LineModel(np.array([1.0]), np.array([-0.7, -0.3]))
+    score = rng.normal(size=len(row))
+    got = model.content(score[:, None], row)
+    for k in range(60):
+        assert tuple(got[row == k]) == _most_likely(score[row == k], model.change)
+
+
 def test_personal_data_spans_and_replacement(spark):
     text = "é mail a.b@x.org or 10.0.0.300, 10.0.0.3; card 4111 1111 1111 1111 call +1 (555) 010-9999."
     found = sanitise.sanitise(spark.createDataFrame([(1, text), (2, None), (3, "1 " * 9000)], "doc_id long, text string"))
@@ -137,6 +201,41 @@ def test_personal_data_spans_and_replacement(spark):
     assert clean == "é mail [email] or 10.0.0.300, [ip]; card [card] call [phone]."
 
 
+def test_base_spans_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    parts = ["a@b.c", "x.y@z-1.org.", "@", "é ", "1.2.3.4", "10.20.30.40.50", "256.1.1.1", "4111 1111-1111 1111",
+             "4111111111111112", "+1 555 0100 22", "+49 (30) 1234567", "+1", " ", "\n", "word", "0" * 17, "-"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(150)]
+
+    def luhn(digits):
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(t - 9 * (t > 9) for t in twice) % 10 == 0
+
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(digits(t)) <= 19 and luhn(digits(t))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(digits(t)) <= 15)]
+    found = sanitise.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.collect():
+        want = [(kind, *m.span()) for kind, (pattern, valid) in enumerate(rules)
+                for m in re.finditer(pattern, texts[r["doc_id"]]) if valid(m.group())]
+        assert [tuple(s)[:3] for s in r["base_spans"]] == want
+
+
+def test_a_log_of_addresses_takes_seconds(spark):
+    lines = [f"10.{i // 250 % 250}.{i % 250}.7 GET /é" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), "mine")], "doc_id long, text string, matches string")
+    began = time.time()
+    row = sanitise.sanitise(docs).first()
+    assert time.time() - began < 60
+    assert len(row["spans"]) == 20_000 and row["matches"] == "mine"
+    kept = sanitise.without_personal_data(docs.selectExpr("*", "7 spans")).first()
+    assert (kept["spans"], kept["text"][:9]) == (7, "[ip] GET ")
+    last = row["spans"][-1]
+    assert "\n".join(lines)[last["start"]:last["end"]] == last["value"] == lines[-1].split()[0]
+
+
 def test_a_name_that_always_stands_by_an_address_is_protected(spark):
     rows = [(i, f"num{chr(97 + i)} word{chr(97 + i)} Quill q@x.org then{chr(97 + i)} more") for i in range(6)]
     rows += [(100 + i, f"plain words and more text {i}") for i in range(200)]
