@@ -35,8 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and terms that reveal it, by their kind."""
-    found = sanitise.sanitise(docs)
-    return _recounted(found.withColumn("text", sanitise.replaced_text(F.col("text"), F.col("spans"))), docs)
+    return _recounted(sanitise.without_personal_data(docs), docs)
 
 
 def _recounted(changed: DataFrame, docs: DataFrame) -> DataFrame:
