@@ -50,6 +50,24 @@ def test_replaced_table_serves_old_rows_until_the_new_ones_are_complete(spark):
     assert (reader.count(), spark.table("ops_r.t").count()) == (3, 5)
 
 
+def test_a_plain_table_can_be_replaced(spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS ops_p")
+    spark.range(4).write.saveAsTable("ops_p.t")
+    replace_table(spark.range(2), "ops_p.t")
+    replace_table(spark.table("ops_p.t").unionAll(spark.range(7)), "ops_p.t")
+    assert spark.table("ops_p.t").count() == 9
+    kept = [t.name for t in spark.catalog.listTables("ops_p") if t.name != "t"]
+    assert sorted(spark.table(f"ops_p.{name}").count() for name in kept) == [2, 4, 9]
+
+
+def test_shift_handover_reads_two_stored_snapshots(spark):
+    m = catalog.model(spark, data_dir("sf0.01"))
+    rows = {r["id"]: r for r in jobs.shift_handover(m, "ops_h.before", "ops_h.now").collect()}
+    assert {r["change"] for r in rows.values()} == {"OPENED", "CLEARED", "ONGOING"}
+    assert {i for i, r in rows.items() if r["change"] != "CLEARED"} == {r["id"] for r in m.nodes.where("is_failed").collect()}
+    assert all(r["reach_now"] - r["reach_before"] == r["newly_affected"] - r["no_longer_affected"] for r in rows.values())
+
+
 def test_incident_report_agrees_with_its_parts(spark):
     m = catalog.model(spark, data_dir("sf0.01"))
     rep = {r["id"]: r for r in jobs.build_incident_report(m).collect()}
