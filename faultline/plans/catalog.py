@@ -421,6 +421,14 @@ def incident_severity(spark, folder):
     return X.incident_severity(X.incident_terminals(inc, aff, m.nodes))
 
 
+def incident_headers(spark, folder, host="https://workspace.example.com"):
+    """Header of every open incident: exposure, failures in words and a link to the asset."""
+    m = model(spark, folder)
+    inc, aff = _incident_ctx(m)
+    return X.incident_headers(inc, X.incident_severity(X.incident_terminals(inc, aff, m.nodes)), m.cfg.as_of,
+                              m.cfg.failure_days, host)
+
+
 def incident_queue(spark, folder):
     """Open incidents in triage order with classification and label."""
     m = model(spark, folder)

@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from faultline.operators.incidents import time_ago
 from faultline.plans import catalog, jobs
 from faultline.sources.tables import SCHEMAS
 
@@ -163,6 +164,18 @@ def test_who_to_notify(report):
         (1, "JOB:2"), (2, "JOB:3"), (3, "DASHBOARD:d"), (4, "GENIE:g"), (5, "PIPELINE:p"), (6, "JOB:4")]
 
 
+def test_incident_headers(report):
+    assert report("incident_headers", "id", "exposure", "details", "link") == [
+        ("JOB:1", "HIGH EXPOSURE", "Last failed 14h ago · 2 failures in 7 days · BROKEN",
+         "https://workspace.example.com/jobs/1")]
+
+
+def test_times_in_words(spark):
+    seconds = {-5: "just now", 59: "just now", 60: "1m ago", 3599: "59m ago", 3600: "1h ago", 86399: "23h ago", 200_000: "2d ago"}
+    times = spark.createDataFrame([(s, END - dt.timedelta(seconds=s)) for s in seconds], "s long, time timestamp")
+    assert dict(tuple(r) for r in times.select("s", time_ago(times["time"], END)).collect()) == seconds
+
+
 def test_old_failures_close_with_their_window(report):
     assert [r for r in report("failed_window_status", "id", "is_failed", "status") if r[1]] == [("JOB:1", True, "FAILED")]
     assert report("upstream_neighbors", "id", "member") == []
