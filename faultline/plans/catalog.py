@@ -436,6 +436,14 @@ def incident_queue(spark, folder):
     return X.incident_queue(inc, X.incident_reach(aff), _classification(m))
 
 
+def incident_groups(spark, folder):
+    """One ticket per group of connected incidents, with the one to mend first."""
+    m = model(spark, folder)
+    inc, aff = _incident_ctx(m)
+    queue = X.incident_queue(inc, X.incident_reach(aff), _classification(m))
+    return X.incident_groups(queue, X.failed_pairs(aff, inc), aff, m.nodes)
+
+
 def impact_owners(spark, folder):
     """Distinct owners to notify for each incident's affected assets."""
     m = model(spark, folder)

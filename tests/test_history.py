@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from faultline.config import Config
-from faultline.operators import bitsets, changes, exposure, graph, outages, recovery, usage
+from faultline.operators import bitsets, changes, exposure, graph, incidents, outages, recovery, usage
 from faultline.plans.catalog import DEFAULT_AS_OF, DEFAULT_WORKSPACE
 from faultline.sources.tables import TABLE_LINEAGE
 from helpers import arcs
@@ -206,6 +206,21 @@ def test_failure_risk_counts_a_surface_once(spark):
         ("JOB:idle", 0, 0, 0, 0, None)}
 
 
+def test_incident_groups(spark):
+    # a - b - c are connected through b; d stands alone; x and y are other assets
+    queue = spark.createDataFrame([("a", 4, "LIKELY ROOT", 1), ("b", 1, "LIKELY CASCADE", 5), ("c", 3, "LIKELY ROOT", 2),
+                                   ("d", 2, "LIKELY CASCADE", 9)],
+                                  "id string, queue_position int, classification string, last_failed_time long")
+    pairs = spark.createDataFrame([("a", "b", 1), ("c", "b", 2)], "upstream_id string, downstream_id string, hop int")
+    affected = spark.createDataFrame([("a", "b"), ("a", "x"), ("c", "b"), ("c", "x"), ("b", "y")], "root string, node string")
+    nodes = spark.createDataFrame([("x", "ann", None), ("y", None, "bob"), ("b", "cy", None)],
+                                  "id string, run_as_email string, creator_email string").selectExpr("*", "'job' type", "id name")
+    got = {tuple(map(str, r)) for r in incidents.incident_groups(queue, pairs, affected, nodes).collect()}
+    assert got == {("a", "['a', 'b', 'c']", "c", "5", "2", "['ann', 'bob']"), ("d", "['d']", "d", "9", "0", "[]")}
+    alone = incidents.incident_groups(queue, pairs.where("false"), affected, nodes)
+    assert {r["group_id"] for r in alone.collect()} == set("abcd")
+
+
 # ------------------------------------------------------------- dependency use
 def _lineage(spark, rng, n):
     rows = []
