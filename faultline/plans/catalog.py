@@ -24,7 +24,10 @@ from faultline.operators import lineage as L
 from faultline.operators import outages as O
 from faultline.operators import recovery as RC
 from faultline.operators import reports as RP
+from faultline.operators import staleness as ST
+from faultline.operators import suspects as SU
 from faultline.operators import traverse as TR
+from faultline.operators import trend as TD
 from faultline.operators import usage as U
 from faultline.plans.model import IncidentModel
 from faultline.sources.tables import load_inputs
@@ -574,6 +577,33 @@ def dependency_history(spark, folder):
     return U.dependency_history(m.inputs.table_lineage, m.shared, E.dependency_edges(m.writes_capped, m.reads), m.cfg)
 
 
+def suspect_changes(spark, folder):
+    """What changed before a failure: last definition changes of failing producers and their upstream."""
+    m = model(spark, folder)
+    changes = SU.definition_changes(m.inputs.jobs, "JOB", "job_id", m.cfg).unionByName(
+        SU.definition_changes(m.inputs.pipelines, "PIPELINE", "pipeline_id", m.cfg))
+    return SU.suspect_changes(m.outages, m.arcs, changes, m.cfg)
+
+
+def stale_reads(spark, folder):
+    """Real damage of outages: who read a failing producer's tables while they were out of date."""
+    m = model(spark, folder)
+    return ST.stale_reads(ST.stale_tables(m.outages, m.table_events, m.shared, m.cfg.as_of), m.table_events)
+
+
+def overdue_tables(spark, folder):
+    """Silent failures: tables unwritten for longer than ever before, and how many read them."""
+    m = model(spark, folder)
+    return ST.overdue_tables(m.table_events, m.shared, m.failed_entities, m.cfg.as_of)
+
+
+def exposure_trend(spark, folder):
+    """Failing producers and exposed assets for every half hour of the failure window."""
+    m = model(spark, folder)
+    down = TD.down_ticks(m.finished, m.cfg.as_of, m.cfg.failure_days)
+    return TD.exposure_trend(down, m.arcs, m.cfg.as_of, m.cfg.failure_days, m.cfg.incident_depth)
+
+
 def incident_changes(spark, folder, schema="faultline", hours=24):
     """Shift handover: store the graph of now and of `hours` ago, and compare the two tables."""
     from faultline.plans import jobs

@@ -22,6 +22,7 @@ from faultline.operators import lineage as L
 from faultline.operators import nodes as N
 from faultline.operators import outages as O
 from faultline.operators import rollups as R
+from faultline.operators import staleness as ST
 from faultline.operators import state as S
 from faultline.operators import traverse as TR
 from faultline.operators.graph import load_graph, ranked_nodes, read_shape
@@ -131,12 +132,21 @@ class IncidentModel:
     def dlt_outcome(self) -> DataFrame:
         return S.latest_dlt_outcome(self.dlt_updates)
 
+    @cached_property
+    def finished(self) -> DataFrame:
+        """Every run and update with a result in the whole timelines."""
+        return materialize(O.finished_runs(S.job_runs(self.inputs.job_run_timeline, self.cfg, whole=True),
+                                           S.dlt_updates(self.inputs.pipeline_update_timeline, self.cfg, whole=True)))
+
     @cached_property
     def outages(self) -> DataFrame:
         """Every outage in the whole timelines."""
-        finished = O.finished_runs(S.job_runs(self.inputs.job_run_timeline, self.cfg, whole=True),
-                                   S.dlt_updates(self.inputs.pipeline_update_timeline, self.cfg, whole=True))
-        return O.incident_history(materialize(finished), self.cfg.as_of)
+        return O.incident_history(self.finished, self.cfg.as_of)
+
+    @cached_property
+    def table_events(self) -> DataFrame:
+        """Every time at which an entity read or wrote a table."""
+        return materialize(ST.table_events(self.inputs.table_lineage, self.cfg))
 
     @cached_property
     def activity(self) -> DataFrame:
