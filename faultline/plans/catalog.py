@@ -109,9 +109,10 @@ def merged_edges(spark, folder):
     return model(spark, folder).merged
 
 
-def lineage_edges_snapshot(spark, folder):
-    """The edge snapshot: merged edges with endpoint owners plus the shared tables."""
-    return model(spark, folder).edge_snapshot
+def lineage_edges_snapshot(spark, folder, schema="faultline"):
+    """Replace the stored edge snapshot (edges with owners, shared tables) and return its rows."""
+    from faultline.plans import jobs
+    return jobs.write_edge_snapshot(model(spark, folder), f"{schema}.edges")
 
 
 # ------------------------------------------------------------------- state
@@ -235,11 +236,10 @@ def graph_shared_tables(spark, folder):
     return G.graph_shared_tables(model(spark, folder).shared)
 
 
-def graph_snapshot(spark, folder):
-    """The 30-column graph snapshot: NODES, EDGES and SHARED_TABLES shapes together."""
-    m = model(spark, folder)
-    return G.graph_snapshot(G.graph_nodes(m.node_metrics, m.cfg.as_of), G.graph_edges(m.merged),
-                            G.graph_shared_tables(m.shared), m.cfg.as_of)
+def graph_snapshot(spark, folder, schema="faultline"):
+    """Replace the stored graph snapshot (nodes, edges and shared tables in 30 columns) and return its rows."""
+    from faultline.plans import jobs
+    return jobs.write_graph_snapshot(model(spark, folder), f"{schema}.graph")
 
 
 def closed_edges(spark, folder):
@@ -267,10 +267,10 @@ def _impact(m: IncidentModel) -> DataFrame:
     return I.impact_pairs(m.failed_entities, trav, meta)
 
 
-def impact_snapshot(spark, folder):
-    """The impact table as the scheduled job stores it."""
-    from faultline.plans.jobs import build_impact_table
-    return build_impact_table(model(spark, folder))
+def impact_snapshot(spark, folder, schema="faultline"):
+    """Replace the stored impact table, built from the stored edges, and return its rows."""
+    from faultline.plans import jobs
+    return jobs.refresh_impact(model(spark, folder), f"{schema}.edges", f"{schema}.impact")
 
 
 def impact_kpis(spark, folder):
@@ -527,10 +527,10 @@ def incident_briefs(spark, folder):
     return X.incident_briefs(inc, aff, m.nodes, owners, reach_depth(m.cfg.incident_depth))
 
 
-def incident_report(spark, folder):
-    """One triage row per open incident combining all incident signals."""
-    from faultline.plans.jobs import build_incident_report
-    return build_incident_report(model(spark, folder))
+def incident_report(spark, folder, schema="faultline"):
+    """Replace the stored triage report, one row per open incident, and return its rows."""
+    from faultline.plans import jobs
+    return jobs.write_incident_report(model(spark, folder), f"{schema}.incident_report")
 
 
 def table_exposure(spark, folder):
@@ -699,12 +699,11 @@ def open_failures_stream(spark, folder):
     return OF.open_failures(spark, f"{root}/failures")
 
 
-def lineage_edges_stream(spark, folder):
-    """Run the lineage edge stream to the end; return the current merged edges."""
+def lineage_edges_stream(spark, folder, schema="faultline"):
+    """Run the lineage edge stream to the end; return the edge table that it keeps current."""
     from faultline.streaming import lineage_edges as LE
-    cfg = default_config()
     root = _stream_folder(spark, "lineage_edges")
-    q = LE.start(spark, folder, cfg, f"{root}/lineage", f"{root}/checkpoint", available_now=True)
+    q = LE.start(spark, folder, default_config(), f"{root}/lineage", f"{root}/checkpoint", available_now=True,
+                 edge_table=f"{schema}.live_edges")
     q.awaitTermination()
-    inputs = load_inputs(spark, folder)
-    return LE.merged_edges(spark, f"{root}/lineage", inputs.jobs, inputs.pipeline_update_timeline, cfg)
+    return spark.table(f"{schema}.live_edges")

@@ -60,21 +60,35 @@ def build_incident_report(m: IncidentModel) -> DataFrame:
                     "affected_count", "terminal_count", "score", "severity", "owner_count", "owner_gap_count"))
 
 
-def write_edge_snapshot(m: IncidentModel, table: str) -> None:
-    replace_table(build_edge_snapshot(m), table, partition_by=["result_type"])
+def _stored(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    replace_table(df, table, partition_by=partition_by)
+    return df.sparkSession.table(table).select(df.columns)
 
 
-def write_graph_snapshot(m: IncidentModel, table: str) -> None:
-    replace_table(build_graph_snapshot(m), table, partition_by=["result_type"])
+def write_edge_snapshot(m: IncidentModel, table: str) -> DataFrame:
+    """Replace the stored edge snapshot; return the stored rows."""
+    return _stored(build_edge_snapshot(m), table, ["result_type"])
 
 
-def write_impact_snapshot(m: IncidentModel, table: str) -> None:
-    df = build_impact_table(m).orderBy(*impact_order())
-    replace_table(df, table)
+def write_graph_snapshot(m: IncidentModel, table: str) -> DataFrame:
+    """Replace the stored graph snapshot; return the stored rows."""
+    return _stored(build_graph_snapshot(m), table, ["result_type"])
 
 
-def write_incident_report(m: IncidentModel, table: str) -> None:
-    replace_table(build_incident_report(m), table)
+def write_impact_snapshot(m: IncidentModel, table: str) -> DataFrame:
+    """Replace the stored impact table, in the order of `impact_order`; return the stored rows."""
+    return _stored(build_impact_table(m).orderBy(*impact_order()), table)
+
+
+def write_incident_report(m: IncidentModel, table: str) -> DataFrame:
+    """Replace the stored triage report; return the stored rows."""
+    return _stored(build_incident_report(m), table)
+
+
+def refresh_impact(m: IncidentModel, edge_table: str, impact_table: str) -> DataFrame:
+    """Store the edge snapshot, then the impact table built from the stored edges; return the latter."""
+    edges = write_edge_snapshot(m, edge_table)
+    return write_impact_snapshot(StoredEdgesModel(m.spark, m.inputs, m.cfg, edges), impact_table)
 
 
 def shift_handover(m: IncidentModel, before_table: str, now_table: str, hours: int = 24) -> DataFrame:

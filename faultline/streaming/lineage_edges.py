@@ -68,7 +68,7 @@ def _store_writer(store: str, publish: Callable[[], None] | None):
                .select(*FACT_KEYS, "event_date", "bucket"))
         (new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{store}/facts/batch_id={batch_id}"))
-        if publish and buckets:
+        if publish:
             publish()
     return write
 

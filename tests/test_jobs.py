@@ -40,6 +40,24 @@ def test_builds_from_stored_snapshots_equal_raw_builds(spark):
     assert report[1] and report == spark_rows(jobs.build_incident_report(m))
 
 
+@pytest.mark.parametrize("report, table, build", [
+    (catalog.lineage_edges_snapshot, "edges", jobs.build_edge_snapshot),
+    (catalog.impact_snapshot, "impact", jobs.build_impact_table),
+    (catalog.graph_snapshot, "graph", jobs.build_graph_snapshot),
+    (catalog.incident_report, "incident_report", jobs.build_incident_report)])
+def test_scheduled_reports_replace_their_table(spark, report, table, build):
+    report(spark, data_dir("sf0.001"), schema="ops_q")
+    got = report(spark, data_dir("sf0.01"), schema="ops_q")
+    want = build(catalog.model(spark, data_dir("sf0.01")))
+    assert spark_rows(got) == spark_rows(want)
+    assert spark_rows(spark.table(f"ops_q.{table}").select(want.columns)) == spark_rows(want)
+
+
+def test_edge_stream_keeps_its_table_current(spark):
+    got = catalog.lineage_edges_stream(spark, data_dir("sf0.001"), schema="ops_q")
+    assert spark_rows(got) == spark_rows(catalog.merged_edges(spark, data_dir("sf0.001")))
+
+
 def test_replaced_table_serves_old_rows_until_the_new_ones_are_complete(spark):
     replace_table(spark.range(3), "ops_r.t")
     reader = spark.table("ops_r.t")
