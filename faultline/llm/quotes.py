@@ -181,17 +181,16 @@ def link_quotes(messages: DataFrame, stretches: int | None = None) -> DataFrame:
         .select("message_id", "copies", "parent_id", "text",
                 F.coalesce("quoted_ids", F.array().cast("array<long>")).alias("quoted_ids")))
 
-    # every round doubles the distance each message has looked up
-    above = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
-                          F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"))
-    while True:
-        above = materialize(above)
+    # every round doubles the distance each message has looked up; those at their first message rest
+    known = F.col("parent_id").isNotNull()
+    above = materialize(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
+                                      known.cast("int").alias("depth"), known.alias("open")))
+    while not above.where("open").isEmpty():
         step = above.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("_top"),
                                                F.col("depth").alias("_more"))
-        further = above.join(step, "top", "left")
-        if further.where("_more is not null").isEmpty():
-            break
-        above = further.select("message_id", F.coalesce("_top", "top").alias("top"),
-                               (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"))
+        further = above.where("open").join(step, "top", "left").select(
+            "message_id", F.coalesce("_top", "top").alias("top"),
+            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.col("_more").isNotNull().alias("open"))
+        above = materialize(above.where("not open").unionByName(further))
     return linked.join(above, "message_id").select(
         "message_id", "copies", "parent_id", F.col("top").alias("conversation_id"), "depth", "text", "quoted_ids")
