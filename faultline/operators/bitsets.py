@@ -13,7 +13,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.hubs import hubs
 from faultline.operators.rank import global_rank
+from faultline.operators.traverse import hops
 from faultline.session import materialize
 
 BLOCK = 64
@@ -108,11 +110,35 @@ def members(sets: DataFrame, targets: DataFrame, key: list[str]) -> DataFrame:
 
 def reach_counts(arc: DataFrame, numbers: DataFrame, depth: int) -> DataFrame:
     """(id, downstream_reach): other nodes that each node of `numbers` (id, slot) reaches
-    within `depth` arcs. Nodes go by their slots, so rows stay short."""
+    within `depth` arcs. Nodes go by their slots, so rows stay short.
+
+    A node's own set holds what it reaches without going through a hub. What lies behind
+    hubs is one set for all nodes with equal distances to the same hubs."""
     slots = materialize(arc.select("src", "dst").distinct().join(numbers.toDF("src", "s"), "src")
                         .join(numbers.toDF("dst", "d"), "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
     targets = numbers.select(F.col("slot").alias("id"), "slot")
-    others = without(reach(slots, targets, depth), own_bits(targets), ["node"])
-    counts = sizes(others, ["node"], "downstream_reach").withColumnRenamed("node", "slot")
-    return numbers.join(counts, "slot", "left").select(
-        "id", F.coalesce("downstream_reach", F.lit(0)).cast("long").alias("downstream_reach"))
+    hub = hubs(slots)
+    before = slots.join(hub.withColumnRenamed("hub", "src"), "src", "left_anti")
+    roots = hub.withColumnRenamed("hub", "root")
+    near = hops(roots, before, depth - 1, reverse=True).unionByName(
+        roots.select("root", F.col("root").alias("node"), F.lit(0).alias("hop")))
+    way = F.struct(F.col("root").alias("hub"), (depth - F.col("hop")).alias("left"))
+    ways = materialize(near.groupBy("node").agg(F.array_sort(F.collect_list(way)).alias("ways")))
+    shared = ways.groupBy("ways").agg(F.min("node").alias("as"))
+    of = materialize(ways.join(shared, "ways").select("node", "as"))
+    far = hops(roots, slots, depth).withColumnRenamed("root", "hub")
+    behind = materialize(shared.select("as", F.explode("ways").alias("w")).select("as", "w.*").join(far, "hub")
+                         .where(F.col("hop") <= F.col("left")).select("as", F.col("node").alias("id")).distinct())
+    shared_bits = materialize(union(behind.select("as", "id", F.col("id").alias("slot")).select(
+        "as", F.col("id").alias("node"), *_bit()), ["as"]))
+
+    own = without(reach(before, targets, depth), own_bits(targets), ["node"]).join(of, "node", "left")
+    own_size = sizes(without(own, shared_bits, ["as"]), ["node"], "own")
+    size = behind.groupBy("as").agg(F.count(F.lit(1)).alias("size"))
+    itself = behind.select("as", F.col("id").alias("node"), F.lit(1).alias("itself"))
+    shared_size = of.join(size, "as").join(itself, ["as", "node"], "left").select(
+        "node", (F.col("size") - F.coalesce("itself", F.lit(0))).alias("shared"))
+    total = F.coalesce("own", F.lit(0)) + F.coalesce("shared", F.lit(0))
+    return (numbers.join(own_size.withColumnRenamed("node", "slot"), "slot", "left")
+            .join(shared_size.withColumnRenamed("node", "slot"), "slot", "left")
+            .select("id", total.cast("long").alias("downstream_reach")))

@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.hubs import behind_hubs, hubs
 from faultline.session import materialize
 
 PAIR = ["root", "node"]
@@ -54,32 +55,44 @@ def _loop(seed: DataFrame, depth: int, step) -> DataFrame:
     return _union(levels, step(seed.filter(F.lit(False)), 1, visited))
 
 
-def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False) -> DataFrame:
-    """(root, node, hop): nodes reachable from each root by 1..depth arcs.
-
-    `roots` has a column `root`; `arc` has (src, dst). With `reverse` the
-    arcs are walked backwards (upstream). hop is the fewest arcs; the root
-    itself never appears.
-
-    Breadth-first frontier loop: each level expands only the pairs first
-    reached at the previous level, removes pairs already visited (an
-    anti-join on (root, node), which also spreads a hub root over many
-    tasks) and is checkpointed; the loop stops early on an empty frontier.
-    """
-    a = materialize(arc.select(F.col("dst" if reverse else "src").alias("node"),
-                               F.col("src" if reverse else "dst").alias("next")).distinct())
-
+def _levels(roots: DataFrame, a: DataFrame, depth: int) -> DataFrame:
+    """(root, node, hop) by a frontier loop over the arcs `a` (node, next)."""
     def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
         return (frontier.select(*PAIR).join(a, "node")
                 .select("root", F.col("next").alias("node"))
-                .join(visited, PAIR, "left_anti")
                 .distinct()
+                .join(visited, PAIR, "left_anti")
                 .withColumn("hop", F.lit(hop)))
 
     seed = roots.select("root").distinct().withColumn("node", F.col("root")).withColumn("hop", F.lit(0))
     return _loop(seed, depth, step)
 
 
+def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False) -> DataFrame:
+    """(root, node, hop): nodes reachable from each root by 1..depth arcs.
+
+    `roots` has a column `root`; `arc` has (src, dst). With `reverse` the
+    arcs are walked backwards (upstream). hop is the fewest arcs; the root
+    itself never appears.
+
+    Walks from the roots stop at hubs. What lies behind a hub is walked once,
+    and a pair's hop is the least over its own walk and those through hubs.
+    """
+    ends = arc.select(F.col("dst" if reverse else "src").alias("src"), F.col("src" if reverse else "dst").alias("dst"))
+    ends = materialize(ends.distinct())
+    hub = hubs(ends)
+    a = ends.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+    if depth < 2 or hub.isEmpty():
+        return _levels(roots, a, depth)
+    own = _levels(roots, a.join(hub.withColumnRenamed("hub", "node"), "node", "left_anti"), depth)
+    far = _levels(hub.withColumnRenamed("hub", "root"), a, depth).withColumnRenamed("root", "hub")
+    at_hub = (own.unionByName(roots.select("root", F.col("root").alias("node"), F.lit(0).alias("hop")).distinct())
+              .withColumnRenamed("node", "hub").withColumnRenamed("hop", "_before").join(hub, "hub", "left_semi"))
+    through = (behind_hubs(at_hub, far).withColumn("hop", F.col("hop") + F.col("_before"))
+               .where((F.col("hop") <= depth) & (F.col("root") != F.col("node"))))
+    return own.unionByName(through.select(*PAIR, "hop")).groupBy(*PAIR).agg(F.min("hop").alias("hop"))
+
+
 def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: Column | None = None, root_text: DataFrame | None = None) -> DataFrame:
     """One shortest path per (root, node) with per-hop tables and kinds.
 
