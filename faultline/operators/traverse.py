@@ -14,6 +14,9 @@ the union, over its predecessors at hop h-1, of their evidence extended by
 the connecting arc.
 
 `_loop` checkpoints every level, so a deep hop limit builds no deep plan.
+
+Walks from the roots stop at hubs (see `hubs`) and are joined with what lies
+behind them, so pairs whose walks lead through a hub are made once, at the end.
 """
 
 from __future__ import annotations
@@ -55,17 +58,28 @@ def _loop(seed: DataFrame, depth: int, step) -> DataFrame:
     return _union(levels, step(seed.filter(F.lit(False)), 1, visited))
 
 
-def _levels(roots: DataFrame, a: DataFrame, depth: int) -> DataFrame:
-    """(root, node, hop) by a frontier loop over the arcs `a` (node, next)."""
-    def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
-        return (frontier.select(*PAIR).join(a, "node")
-                .select("root", F.col("next").alias("node"))
-                .distinct()
-                .join(visited, PAIR, "left_anti")
-                .withColumn("hop", F.lit(hop)))
+def _through_hubs(seed: DataFrame, a: DataFrame, depth: int, walks, start, joined: dict[str, Column]) -> DataFrame:
+    """Rows (root, node, hop, ...) of all shortest walks, and of some longer ones.
 
-    seed = roots.select("root").distinct().withColumn("node", F.col("root")).withColumn("hop", F.lit(0))
-    return _loop(seed, depth, step)
+    `walks(seed, arcs)` walks from the hop-0 rows `seed` over arcs (node, next).
+    Walks from the roots stop at hubs; what lies behind a hub is walked once,
+    from `start(hubs)`. `joined` gives the columns of a walk that goes on from
+    a hub, where `_name` is the part before the hub and `name` the part behind.
+    A shortest walk through hubs is a shortest one to its first hub and a
+    shortest one from there.
+    """
+    hub = hubs(a.select(F.col("node").alias("src"), F.col("next").alias("dst")).distinct())
+    seed = materialize(seed)
+    if depth < 2 or not 0 < hub.count() < seed.count():
+        return walks(seed, a)  # with few roots, walking on from the hubs would be more work
+    own = walks(seed, a.join(hub.withColumnRenamed("hub", "node"), "node", "left_anti"))
+    far = walks(start(hub.withColumnRenamed("hub", "root")), a).withColumnRenamed("root", "hub")
+    at_hub = own.unionByName(seed).join(hub.withColumnRenamed("hub", "node"), "node", "left_semi").select(
+        "root", F.col("node").alias("hub"), *[F.col(c).alias(f"_{c}") for c in ["hop", *joined]])
+    through = (behind_hubs(at_hub, far)
+               .select(*PAIR, (F.col("_hop") + F.col("hop")).alias("hop"), *[e.alias(c) for c, e in joined.items()])
+               .where((F.col("hop") <= depth) & (F.col("root") != F.col("node"))))
+    return own.unionByName(through)
 
 
 def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False) -> DataFrame:
@@ -74,23 +88,24 @@ def hops(roots: DataFrame, arc: DataFrame, depth: int, *, reverse: bool = False)
     `roots` has a column `root`; `arc` has (src, dst). With `reverse` the
     arcs are walked backwards (upstream). hop is the fewest arcs; the root
     itself never appears.
-
-    Walks from the roots stop at hubs. What lies behind a hub is walked once,
-    and a pair's hop is the least over its own walk and those through hubs.
     """
-    ends = arc.select(F.col("dst" if reverse else "src").alias("src"), F.col("src" if reverse else "dst").alias("dst"))
-    ends = materialize(ends.distinct())
-    hub = hubs(ends)
-    a = ends.select(F.col("src").alias("node"), F.col("dst").alias("next"))
-    if depth < 2 or hub.isEmpty():
-        return _levels(roots, a, depth)
-    own = _levels(roots, a.join(hub.withColumnRenamed("hub", "node"), "node", "left_anti"), depth)
-    far = _levels(hub.withColumnRenamed("hub", "root"), a, depth).withColumnRenamed("root", "hub")
-    at_hub = (own.unionByName(roots.select("root", F.col("root").alias("node"), F.lit(0).alias("hop")).distinct())
-              .withColumnRenamed("node", "hub").withColumnRenamed("hop", "_before").join(hub, "hub", "left_semi"))
-    through = (behind_hubs(at_hub, far).withColumn("hop", F.col("hop") + F.col("_before"))
-               .where((F.col("hop") <= depth) & (F.col("root") != F.col("node"))))
-    return own.unionByName(through.select(*PAIR, "hop")).groupBy(*PAIR).agg(F.min("hop").alias("hop"))
+    a = materialize(arc.select(F.col("dst" if reverse else "src").alias("node"),
+                               F.col("src" if reverse else "dst").alias("next")).distinct())
+
+    def start(r: DataFrame) -> DataFrame:
+        return r.select("root").distinct().withColumn("node", F.col("root")).withColumn("hop", F.lit(0))
+
+    def walks(seed: DataFrame, a: DataFrame) -> DataFrame:
+        def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
+            return (frontier.select(*PAIR).join(a, "node")
+                    .select("root", F.col("next").alias("node"))
+                    .distinct()
+                    .join(visited, PAIR, "left_anti")
+                    .withColumn("hop", F.lit(hop)))
+        return _loop(seed, depth, step)
+
+    pairs = _through_hubs(start(roots), a, depth, walks, start, {})
+    return pairs.groupBy(*PAIR).agg(F.min("hop").alias("hop"))
 
 
 def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: Column | None = None, root_text: DataFrame | None = None) -> DataFrame:
@@ -104,32 +119,42 @@ def shortest_paths(roots: DataFrame, arc: DataFrame, depth: int, *, step_text: C
     """
     a = materialize(arc.select(F.col("src").alias("node"), F.col("dst").alias("next"), "edge_tables",
                                "edge_kinds", (step_text if step_text is not None else F.lit("")).alias("step")))
-
-    def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
-        cand = (frontier.join(a, "node")
-                .select("root", F.col("next").alias("node"),
-                        F.struct(
-                            F.concat("node_path", F.array("next")).alias("node_path"),
-                            F.concat("hop_tables", F.array("edge_tables")).alias("hop_tables"),
-                            F.concat("hop_kinds", F.array("edge_kinds")).alias("hop_kinds"),
-                            F.concat("path_text", "step").alias("path_text")).alias("p"))
-                .join(visited, PAIR, "left_anti"))
-        return (cand.groupBy(*PAIR).agg(F.min("p").alias("p"))
-                .select(*PAIR, F.lit(hop).alias("hop"), "p.node_path", "p.hop_tables", "p.hop_kinds",
-                        "p.path_text"))
+    path = ["node_path", "hop_tables", "hop_kinds", "path_text"]
+
+    def walks(seed: DataFrame, a: DataFrame) -> DataFrame:
+        def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
+            cand = (frontier.join(a, "node")
+                    .select("root", F.col("next").alias("node"),
+                            F.struct(
+                                F.concat("node_path", F.array("next")).alias("node_path"),
+                                F.concat("hop_tables", F.array("edge_tables")).alias("hop_tables"),
+                                F.concat("hop_kinds", F.array("edge_kinds")).alias("hop_kinds"),
+                                F.concat("path_text", "step").alias("path_text")).alias("p"))
+                    .join(visited, PAIR, "left_anti"))
+            return (cand.groupBy(*PAIR).agg(F.min("p").alias("p"))
+                    .select(*PAIR, F.lit(hop).alias("hop"), *[f"p.{c}" for c in path]))
+        return _loop(seed, depth, step)
+
+    def start(r: DataFrame, text: Column) -> DataFrame:
+        return r.select(
+            "root", F.col("root").alias("node"), F.lit(0).alias("hop"),
+            F.array("root").alias("node_path"),
+            F.array().cast("array<array<string>>").alias("hop_tables"),
+            F.array().cast("array<array<string>>").alias("hop_kinds"),
+            text.alias("path_text"))
 
     r = roots.select("root").distinct()
     if root_text is not None:
         r = r.join(root_text.select("root", F.col("root_text")), "root", "left")
     else:
         r = r.withColumn("root_text", F.col("root"))
-    seed = r.select(
-        "root", F.col("root").alias("node"), F.lit(0).alias("hop"),
-        F.array("root").alias("node_path"),
-        F.array().cast("array<array<string>>").alias("hop_tables"),
-        F.array().cast("array<array<string>>").alias("hop_kinds"),
-        F.coalesce("root_text", "root").alias("path_text"))
-    return _loop(seed, depth, step)
+    pairs = _through_hubs(start(r, F.coalesce("root_text", "root")), a, depth, walks, lambda hub: start(hub, F.lit("")), {
+        "node_path": F.concat("_node_path", F.expr("slice(node_path, 2, size(node_path))")),
+        "hop_tables": F.concat("_hop_tables", "hop_tables"),
+        "hop_kinds": F.concat("_hop_kinds", "hop_kinds"),
+        "path_text": F.concat("_path_text", "path_text")})
+    return (pairs.groupBy(*PAIR).agg(F.min(F.struct("hop", *path)).alias("p"))
+            .select(*PAIR, "p.hop", *[f"p.{c}" for c in path]))
 
 
 def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int) -> DataFrame:
@@ -147,25 +172,41 @@ def impact_evidence(roots: DataFrame, arc: DataFrame, depth: int) -> DataFrame:
                                "edge_kinds",
                                F.concat(F.lit(" -> "), arc_text, F.lit(" -> "), F.col("dst_name")).alias("step")))
 
-    def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
-        cand = (frontier.join(a, "node")
-                .select("root", F.col("next").alias("node"),
-                        F.array_union("tables", "edge_tables").alias("t"),
-                        F.col("edge_kinds").alias("k"),
-                        F.concat("path_text", "step").alias("x"))
-                .join(visited, PAIR, "left_anti"))
-        return (cand.groupBy(*PAIR)
-                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("t")))).alias("tables"),
-                     F.array_sort(F.array_distinct(F.flatten(F.collect_set("k")))).alias("via"),
-                     F.min("x").alias("path_text"))
-                .select(*PAIR, F.lit(hop).alias("hop"), "tables", "via", "path_text"))
-
-    seed = roots.select(
-        "root", F.col("root").alias("node"), F.lit(0).alias("hop"),
-        F.array().cast("array<string>").alias("tables"),
-        F.array().cast("array<string>").alias("via"),
-        F.col("root_name").alias("path_text"))
-    return _loop(seed, depth, step)
+    def walks(seed: DataFrame, a: DataFrame) -> DataFrame:
+        def step(frontier: DataFrame, hop: int, visited: DataFrame) -> DataFrame:
+            cand = (frontier.join(a, "node")
+                    .select("root", F.col("next").alias("node"),
+                            F.array_union("tables", "edge_tables").alias("t"),
+                            F.col("edge_kinds").alias("k"),
+                            F.concat("path_text", "step").alias("x"))
+                    .join(visited, PAIR, "left_anti"))
+            return (cand.groupBy(*PAIR)
+                    .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("t")))).alias("tables"),
+                         F.array_sort(F.array_distinct(F.flatten(F.collect_set("k")))).alias("via"),
+                         F.min("x").alias("path_text"))
+                    .select(*PAIR, F.lit(hop).alias("hop"), "tables", "via", "path_text"))
+        return _loop(seed, depth, step)
+
+    def start(r: DataFrame, text: Column) -> DataFrame:
+        return r.select(
+            "root", F.col("root").alias("node"), F.lit(0).alias("hop"),
+            F.array().cast("array<string>").alias("tables"),
+            F.array().cast("array<string>").alias("via"),
+            text.alias("path_text"))
+
+    pairs = _through_hubs(start(roots, F.col("root_name")), a, depth, walks, lambda hub: start(hub, F.lit("")), {
+        "tables": F.array_union("_tables", "tables"), "via": F.col("via"),
+        "path_text": F.concat("_path_text", "path_text")})
+
+    def of_shortest(name: str) -> Column:
+        nearest = F.filter(f"_{name}", lambda x: x["hop"] == F.col("hop"))
+        return F.array_sort(F.array_distinct(F.flatten(F.transform(nearest, lambda x: x[name])))).alias(name)
+
+    # lazy, so that a report which only counts pairs never builds their evidence
+    return (pairs.groupBy(*PAIR)
+            .agg(F.min("hop").alias("hop"), F.collect_set(F.struct("hop", "tables")).alias("_tables"),
+                 F.collect_set(F.struct("hop", "via")).alias("_via"), F.min(F.struct("hop", "path_text")).alias("_text"))
+            .select(*PAIR, "hop", of_shortest("tables"), of_shortest("via"), F.col("_text.path_text").alias("path_text")))
 
 
 def approx_reach(nodes: DataFrame, arc: DataFrame, depth: int, *, lg_k: int = 14) -> DataFrame:

@@ -47,6 +47,34 @@ def test_reach_through_hubs_equals_plain_walks(spark, seed, depth):
     assert {r["id"]: r["downstream_reach"] for r in counts} == {n: len(to) for n, to in want.items()}
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_evidence_through_hubs_equals_all_shortest_paths(spark, seed):
+    rows = _hub_graph(seed)
+    graph = arcs(spark, rows)
+    tables = {(s, d): t for s, d, t in rows}
+    starts = sorted({s for s, _ in tables})[:20]
+    want = {}
+    for root in starts:
+        last = [[root]]
+        near = _distances(list(tables), root, 4)
+        for hop in range(1, 5):
+            last = [[*p, d] for p in last for s, d in tables if s == p[-1] and near.get(d) == hop]
+            for p in last:
+                want.setdefault((root, p[-1]), []).append(p)
+    steps = {k: list(zip(p, p[1:])) for k, ps in want.items() for p in [min(ps)]}
+    got = {(r["root"], r["node"]): r for r in TR.shortest_paths(roots(spark, starts), graph, 4).collect()}
+    assert {k: r["node_path"] for k, r in got.items()} == {k: min(ps) for k, ps in want.items()}
+    assert {k: r["hop_tables"] for k, r in got.items()} == {k: [sorted(tables[x]) for x in s] for k, s in steps.items()}
+
+    named = roots(spark, starts).withColumn("root_name", F.col("root"))
+    found = TR.impact_evidence(named, graph.withColumn("dst_name", F.col("dst")), 4).collect()
+    text = {k: min(p[0] + "".join(f" -> {', '.join(sorted(tables[x])) or 'TRIGGER'} -> {x[1]}" for x in zip(p, p[1:])) for p in ps)
+            for k, ps in want.items()}
+    assert {(r["root"], r["node"]): (r["hop"], r["tables"], r["via"], r["path_text"]) for r in found} == {
+        k: (len(ps[0]) - 1, sorted({t for p in ps for x in zip(p, p[1:]) for t in tables[x]}),
+            sorted({"DEPENDENCY" if tables[tuple(p[-2:])] else "TRIGGER" for p in ps}), text[k]) for k, ps in want.items()}
+
+
 @pytest.fixture
 def stored_rows(monkeypatch):
     """Number of rows of every intermediate result that is stored."""
@@ -70,3 +98,12 @@ def test_all_reach_counts_store_what_is_behind_a_hub_once(spark, stored_rows):
     counts = bitsets.reach_counts(graph, bitsets.numbered(ids, graph), 5)
     assert counts.where(F.col("id").startswith("A:")).agg(F.min("downstream_reach"), F.max("downstream_reach")).first() == (751, 751)
     assert max(stored_rows) <= 2000  # 400 nodes with 12 blocks or more each otherwise
+
+
+def test_pairs_through_a_hub_are_not_stored_level_by_level(spark, stored_rows):
+    pairs = [(f"A:{i}", "HUB:1") for i in range(100)] + [("HUB:1", f"Z:{i}") for i in range(100)]
+    graph = arcs(spark, pairs).withColumn("dst_name", F.col("dst"))
+    start = roots(spark, [f"A:{i}" for i in range(100)]).withColumn("root_name", F.col("root"))
+    assert TR.impact_evidence(start, graph, 5).count() == 100 * 101
+    assert TR.shortest_paths(start, graph, 3).count() == 100 * 101
+    assert max(stored_rows) <= len(pairs)
