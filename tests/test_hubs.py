@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import arcs, roots
 from faultline import session
 from faultline.operators import bitsets, hubs
+from faultline.operators import incidents as X
 from faultline.operators import traverse as TR
 
 
@@ -107,3 +108,24 @@ def test_pairs_through_a_hub_are_not_stored_level_by_level(spark, stored_rows):
     assert TR.impact_evidence(start, graph, 5).count() == 100 * 101
     assert TR.shortest_paths(start, graph, 3).count() == 100 * 101
     assert max(stored_rows) <= len(pairs)
+
+
+def test_first_ancestors_classify_a_chain(spark):
+    n = 60
+    chain = spark.createDataFrame([(f"J:{i:02}", f"J:{i + k:02}") for i in range(n) for k in range(1, 6) if i + k < n],
+                                  "upstream_id string, downstream_id string")
+    incidents = spark.range(n).select(F.format_string("J:%02d", "id").alias("id"),
+                                      F.timestamp_seconds(F.col("id") % 7).alias("last_failed_time"))
+    got = {r["id"]: r["classification"] for r in X.incident_classification(incidents, chain, 5).collect()}
+    assert got == {f"J:{i:02}": X.LIKELY_CASCADE if any(k % 7 <= i % 7 for k in range(max(0, i - 25), i)) else X.LIKELY_ROOT
+                   for i in range(n)}
+
+
+def test_classification_stores_no_pairs_of_incidents(spark, stored_rows, monkeypatch):
+    monkeypatch.setattr(X, "materialize", TR.materialize)
+    pairs = [(f"A:{i}", "HUB:1") for i in range(60)] + [("HUB:1", f"Z:{i}") for i in range(60)]
+    incidents = spark.createDataFrame([(n,) for n in sorted({n for p in pairs for n in p})], "id string").withColumn(
+        "last_failed_time", F.timestamp_seconds(F.ascii("id")))
+    got = X.incident_classification(incidents, spark.createDataFrame(pairs, "upstream_id string, downstream_id string"), 3)
+    assert {r["id"] for r in got.where(F.col("classification") == X.LIKELY_ROOT).collect()} == {f"A:{i}" for i in range(60)}
+    assert max(stored_rows) <= 2 * len(pairs)  # 60 * 60 pairs otherwise
