@@ -9,6 +9,7 @@ from helpers import arcs, roots
 from faultline import session
 from faultline.operators import bitsets, hubs
 from faultline.operators import incidents as X
+from faultline.operators import recovery as RC
 from faultline.operators import traverse as TR
 
 
@@ -129,3 +130,12 @@ def test_classification_stores_no_pairs_of_incidents(spark, stored_rows, monkeyp
     got = X.incident_classification(incidents, spark.createDataFrame(pairs, "upstream_id string, downstream_id string"), 3)
     assert {r["id"] for r in got.where(F.col("classification") == X.LIKELY_ROOT).collect()} == {f"A:{i}" for i in range(60)}
     assert max(stored_rows) <= 2 * len(pairs)  # 60 * 60 pairs otherwise
+
+
+def test_a_large_cycle_group_stores_no_set_per_node(spark, stored_rows, monkeypatch):
+    monkeypatch.setattr(RC, "materialize", TR.materialize)
+    pairs = [(f"A:{i}", "HUB:1") for i in range(300)] + [("HUB:1", f"A:{i}") for i in range(300)]
+    pairs += [("B:1", "B:2"), ("B:2", "B:1"), ("A:1", "B:1")]
+    got = {r["id"]: r["group"] for r in RC.cycle_groups(arcs(spark, pairs)).collect()}
+    assert got == {"HUB:1": "A:0", "B:1": "B:1", "B:2": "B:1"} | {f"A:{i}": "A:0" for i in range(300)}
+    assert max(stored_rows) <= len(pairs)  # 303 nodes with 5 blocks each otherwise
