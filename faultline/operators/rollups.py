@@ -23,14 +23,13 @@ def entity_tables(lineage: DataFrame, cfg: Config) -> DataFrame:
     named table; kept so its created_by still counts for the owner).
     """
     r = resolve_entities(lineage, cfg)
-    entries = F.filter(
-        F.array(
-            F.struct(F.lit("R").alias("role"), F.col("source_table_full_name").alias("t")),
-            F.struct(F.lit("W").alias("role"), F.col("target_table_full_name").alias("t"))),
-        lambda e: e["t"].isNotNull())
-    entries = F.when(F.size(entries) > 0, entries).otherwise(
-        F.array(F.struct(F.lit("O").alias("role"), F.lit(None).cast("string").alias("t"))))
+    read, written = F.col("source_table_full_name"), F.col("target_table_full_name")
+    entries = F.array(
+        F.struct(F.lit("R").alias("role"), read.alias("t")),
+        F.struct(F.lit("W").alias("role"), written.alias("t")),
+        F.struct(F.when(read.isNull() & written.isNull(), F.lit("O")).alias("role"), F.lit(None).cast("string").alias("t")))
     return (r.select("entity_kind", "entity_key", "created_by", F.explode(entries).alias("e"))
+            .where(F.col("e.t").isNotNull() | (F.col("e.role") == "O"))
             .groupBy("entity_kind", "entity_key", F.col("e.role").alias("role"),
                      F.col("e.t").alias("table_full_name"))
             .agg(F.max("created_by").alias("created_by")))

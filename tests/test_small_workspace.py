@@ -8,6 +8,7 @@ import datetime as dt
 
 import pytest
 
+from faultline.operators import rollups
 from faultline.plans import catalog
 from faultline.sources.tables import SCHEMAS
 
@@ -117,3 +118,14 @@ def test_new_files_give_new_results_and_streams_read_folders(spark, tmp_path):
     assert catalog.merged_edges(spark, folder).count() == 2
     assert catalog.lineage_edges_stream(spark, folder).count() == 2
     assert {r["entity_key"] for r in catalog.open_failures_stream(spark, folder).collect()} == {"1", "2"}
+
+
+def test_lineage_roles_take_no_function_call_per_row(spark, tmp_path):
+    rows = [*CHAIN, _lineage(job="1", source="m.s.in", target="m.s.raw", by="zoe@example.com"), _lineage(job="3", by="bob@example.com")]
+    write_tables(spark, str(tmp_path), rows * 2)
+    m = catalog.model(spark, str(tmp_path))
+    found = rollups.entity_tables(m.inputs.table_lineage, m.cfg)
+    assert sorted((r["entity_key"], r["role"], r["table_full_name"] or "", r["created_by"]) for r in found.collect()) == [
+        ("1", "R", "m.s.in", "zoe@example.com"), ("1", "W", "m.s.raw", "zoe@example.com"), ("2", "R", "m.s.raw", "ann@example.com"),
+        ("2", "W", "m.s.clean", "ann@example.com"), ("3", "O", "", "bob@example.com"), ("d", "R", "m.s.clean", None)]
+    assert "lambda" not in found._jdf.queryExecution().sparkPlan().toString()
