@@ -15,6 +15,7 @@ from faultline.session import materialize
 
 # The rows behind one hub are dealt out to so many tasks.
 PARTS = 32
+TASKS = 2 * PARTS
 
 
 def hubs(arc: DataFrame) -> DataFrame:
@@ -28,6 +29,8 @@ def hubs(arc: DataFrame) -> DataFrame:
 def behind_hubs(starts: DataFrame, far: DataFrame) -> DataFrame:
     """Join walks that end at a hub (hub, ...) with those that go on from it (hub, node, ...)."""
     part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
-    return (far.withColumn("_part", part)
-            .join(starts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["hub", "_part"])
+    key = ["hub", "_part"]
+    # a fixed number of tasks: both sides are small, so adaptive execution would join them in one
+    return (far.withColumn("_part", part).repartition(TASKS, *key)
+            .join(starts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).repartition(TASKS, *key), key)
             .drop("_part"))

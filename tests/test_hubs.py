@@ -139,3 +139,11 @@ def test_a_large_cycle_group_stores_no_set_per_node(spark, stored_rows, monkeypa
     got = {r["id"]: r["group"] for r in RC.cycle_groups(arcs(spark, pairs)).collect()}
     assert got == {"HUB:1": "A:0", "B:1": "B:1", "B:2": "B:1"} | {f"A:{i}": "A:0" for i in range(300)}
     assert max(stored_rows) <= len(pairs)  # 303 nodes with 5 blocks each otherwise
+
+
+def test_pairs_behind_one_hub_are_made_by_many_tasks(spark):
+    far = spark.range(200).select(F.lit("HUB:1").alias("hub"), F.format_string("Z:%d", "id").alias("node")).coalesce(1)
+    starts = spark.range(50).select(F.format_string("A:%d", "id").alias("root"), F.lit("HUB:1").alias("hub")).coalesce(1)
+    pairs = hubs.behind_hubs(starts, far)
+    assert pairs.distinct().count() == 50 * 200
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 8
