@@ -9,6 +9,7 @@ every level. Everything else stays a lazy DataFrame for Catalyst to prune.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from faultline.config import Config, reach_depth
 from faultline.functions.entities import canonical_id, fallback_name
 from faultline.operators import bitsets
 from faultline.operators import edges as E
+from faultline.operators import incidents as X
 from faultline.operators import lineage as L
 from faultline.operators import nodes as N
 from faultline.operators import outages as O
@@ -225,7 +227,7 @@ class IncidentModel:
             canonical_id(F.lit("PIPELINE"), F.col("pipeline_id")).alias("id"), "name")
         return live_jobs.unionByName(live_dlt)
 
-    def impact_traversal(self, depth: int | None = None) -> DataFrame:
+    def impact_traversal(self, depth: int | None = None, about: Sequence[DataFrame] = ()) -> DataFrame:
         d = self.cfg.impact_depth if depth is None else depth
         named = (self.merged.join(
             self.path_names.withColumnRenamed("id", "dst_id").withColumnRenamed("name", "dst_name"),
@@ -236,7 +238,7 @@ class IncidentModel:
                     F.coalesce("dst_name", fallback_name(F.col("consumer_kind"), F.col("consumer_key"))).alias("dst_name")))
         roots = self.failed_entities.select(canonical_id("entity_kind", "entity_key").alias("root"),
                                             F.col("entity_name").alias("root_name"))
-        return TR.impact_evidence(roots, named, d)
+        return TR.impact_evidence(roots, named, d, about)
 
     # -------------------------------------------------------------- incidents
     def incidents(self, window_hours: int | None = None) -> DataFrame:
@@ -244,13 +246,15 @@ class IncidentModel:
         return self.nodes.filter(F.col("is_failed") & (F.col("last_failed_time") >= F.lit(since)))
 
     def affected(self, window_hours: int | None = None, depth: int | None = None) -> DataFrame:
-        """(root, node, hop) for every open incident within the incident depth."""
+        """(root, node, hop) for every open incident within the incident depth, with what
+        the triage views need to know of the node (`X.NODE_COLUMNS`)."""
         key = (window_hours, depth)
         cache = self.__dict__.setdefault("_affected", {})
         if key not in cache:
             d = reach_depth(self.cfg.incident_depth if depth is None else depth)
-            roots = self.incidents(window_hours).select(F.col("id").alias("root"))
-            cache[key] = materialize(TR.hops(roots, self.arcs, d))
+            incidents = self.incidents(window_hours).select("id")
+            about = X.node_columns(self.nodes, incidents)
+            cache[key] = TR.hops(incidents.withColumnRenamed("id", "root"), self.arcs, d, about=[materialize(about)])
         return cache[key]
 
 
