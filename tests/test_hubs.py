@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import arcs, roots
 from faultline import session
 from faultline.operators import bitsets, hubs
+from faultline.operators import impact as I
 from faultline.operators import incidents as X
 from faultline.operators import recovery as RC
 from faultline.operators import traverse as TR
@@ -147,3 +148,44 @@ def test_pairs_behind_one_hub_are_made_by_many_tasks(spark):
     pairs = hubs.behind_hubs(starts, far)
     assert pairs.distinct().count() == 50 * 200
     assert pairs.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def _before_first_join(df):
+    """The last steps of a query, after its last join."""
+    plan = df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("Join")[0] + plan.split("AdaptiveSparkPlan")[1].split("Join")[0]
+
+
+def test_impact_rows_are_not_shuffled_after_they_are_made(spark):
+    rows = _hub_graph(6)
+    graph = arcs(spark, rows).withColumn("dst_name", F.col("dst"))
+    keys = sorted({s for s, _, _ in rows if s.startswith("A")})
+    failed = spark.createDataFrame([("A", k[2:]) for k in keys] + [("A", "alone")], "entity_kind string, entity_key string").select(
+        "*", F.concat(F.lit("name "), "entity_key").alias("entity_name"), F.lit(None).cast("timestamp").alias("last_failed_time"),
+        F.lit(1).alias("failure_count"), *[F.lit("x").alias(c) for c in ("failure_detail", "creator_email", "run_as_email")])
+    meta = spark.createDataFrame([(f"Z:{i}", f"asset {i}") for i in range(0, 30, 2)], "aid string, m_name string").select(
+        "*", *[F.col("aid").alias(c) for c in ("m_desc", "m_creator", "m_run_as")])
+    start = I.failed_columns(failed).select("root", F.col("entity_name").alias("root_name"))
+    along = TR.impact_evidence(start, graph, 4, I.columns_of_ends(failed, meta))
+    got = I.impact_pairs(failed, I.impact_traversal_view(along), meta)
+    joined = I.impact_pairs(failed, I.impact_traversal_view(TR.impact_evidence(start, graph, 4)), meta)
+    assert sorted(map(str, got.collect())) == sorted(map(str, joined.collect()))
+    assert got.where("failed_id = 'alone' and affected_id is null").count() == 1
+    for step in ("Exchange", "Aggregate"):
+        assert step not in _before_first_join(got)
+
+
+def test_incident_views_use_what_the_walk_took_along(spark):
+    rows = _hub_graph(7)
+    graph = arcs(spark, rows)
+    ids = sorted({n for s, d, _ in rows for n in (s, d)})
+    nodes = spark.createDataFrame([(n, "job" if n < "Z" else "dashboard", n, n[:4], None) for n in ids],
+                                  "id string, type string, name string, run_as_email string, creator_email string")
+    incidents = nodes.where("id < 'A:3' or id like 'Z:1%'")
+    start = incidents.select(F.col("id").alias("root"))
+    plain, along = (TR.hops(start, graph, 3, about=about) for about in ((), [X.node_columns(nodes, incidents)]))
+    views = [lambda a: X.failed_pairs(a, incidents), lambda a: X.incident_terminals(incidents, a, nodes),
+             lambda a: X.impact_owners(incidents, a, nodes), lambda a: X.impact_mix(a, nodes), lambda a: X.affected_list(a, nodes)]
+    for view in views:
+        assert sorted(map(str, view(along).collect())) == sorted(map(str, view(plain).collect()))
+    assert "Exchange" not in _before_first_join(X.failed_pairs(along, incidents))
