@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import arcs, roots
 from faultline import session
-from faultline.operators import bitsets, hubs
+from faultline.operators import bitsets, exposure, hubs
 from faultline.operators import impact as I
 from faultline.operators import incidents as X
 from faultline.operators import recovery as RC
@@ -103,6 +103,20 @@ def test_all_reach_counts_store_what_is_behind_a_hub_once(spark, stored_rows):
     assert max(stored_rows) <= 2000  # 400 nodes with 12 blocks or more each otherwise
 
 
+def test_failure_risk_stores_the_surfaces_behind_a_hub_once(spark, stored_rows):
+    pairs = [(f"JOB:{i}", "JOB:hub") for i in range(400)] + [("JOB:hub", f"QUERY:{i}") for i in range(800)]
+    pairs += [("JOB:0", "QUERY:0"), ("JOB:1", "QUERY:own"), ("JOB:hub", "JOB:2")]
+    ids = sorted({n for p in pairs for n in p})
+    candidates = spark.createDataFrame([(n, *n.split(":")) for n in ids], "id string, entity_kind string, entity_key string")
+    days = spark.createDataFrame([("QUERY", "0", 3), ("QUERY", "1", 4), ("QUERY", "own", 5)],
+                                 "entity_kind string, entity_key string, days long")
+    runs = spark.createDataFrame([("JOB", "1", True)], "entity_kind string, entity_key string, failed boolean")
+    risk = exposure.failure_risk(candidates, arcs(spark, pairs), runs, days, 5).collect()
+    assert {r["id"]: (r["surfaces"], r["surface_days"], r["risk"]) for r in risk} == {
+        n: (801, 12, 12.0) if n == "JOB:1" else (800, 7, None) for n in ids if n.startswith("JOB:")}
+    assert max(stored_rows) <= 2500  # 400 jobs with 13 blocks each otherwise
+
+
 def test_pairs_through_a_hub_are_not_stored_level_by_level(spark, stored_rows):
     pairs = [(f"A:{i}", "HUB:1") for i in range(100)] + [("HUB:1", f"Z:{i}") for i in range(100)]
     graph = arcs(spark, pairs).withColumn("dst_name", F.col("dst"))
