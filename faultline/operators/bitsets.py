@@ -108,19 +108,18 @@ def members(sets: DataFrame, targets: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, "id"))
 
 
-def reach_counts(arc: DataFrame, numbers: DataFrame, depth: int, weights: DataFrame | None = None) -> DataFrame:
-    """(id, downstream_reach): other nodes that each node of `numbers` (id, slot) reaches
-    within `depth` arcs. Nodes go by their slots, so rows stay short. With `weights` (id and
-    a long column) only its nodes count, and their total weight is added.
+def by_slot(arc: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Distinct arcs (src, dst) between nodes of `numbers` (id, slot), by their slots."""
+    return materialize(arc.select("src", "dst").distinct().join(numbers.toDF("src", "s"), "src")
+                       .join(numbers.toDF("dst", "d"), "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
 
-    A node's own set holds what it reaches without going through a hub. What lies behind
-    hubs is one set for all nodes with equal distances to the same hubs."""
-    slots = materialize(arc.select("src", "dst").distinct().join(numbers.toDF("src", "s"), "src")
-                        .join(numbers.toDF("dst", "d"), "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
-    weight = [] if weights is None else [c for c in weights.columns if c != "id"]
-    counted = numbers if weights is None else materialize(numbers.join(weights, "id"))
-    counted = counted.select(F.col("slot").alias("id"), "slot", *weight)
-    targets = counted.select("id", "slot")
+
+def reach_by_hubs(slots: DataFrame, targets: DataFrame, depth: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What every node reaches within `depth` arcs (see `by_slot`), in two parts.
+
+    Its own set (node, block, bits) holds the `targets` (id, slot) that it reaches without
+    going through a hub. What lies behind hubs is one set (as, id) for all nodes (node, as)
+    with equal distances to the same hubs. Both may hold the node itself."""
     hub = hubs(slots)
     before = slots.join(hub.withColumnRenamed("hub", "src"), "src", "left_anti")
     roots = hub.withColumnRenamed("hub", "root")
@@ -133,12 +132,27 @@ def reach_counts(arc: DataFrame, numbers: DataFrame, depth: int, weights: DataFr
     far = hops(roots, slots, depth).withColumnRenamed("root", "hub")
     behind = (shared.select("as", F.explode("ways").alias("w")).select("as", "w.*").join(far, "hub")
               .where(F.col("hop") <= F.col("left")).select("as", F.col("node").alias("id")).distinct())
+    return reach(before, targets, depth), of, behind
+
+
+def shared_sets(behind: DataFrame) -> DataFrame:
+    """Sets (as, id) of slots as bits (as, block, bits)."""
+    return materialize(union(own_bits(behind.select("as", "id", F.col("id").alias("slot"))), ["as"]))
+
+
+def reach_counts(arc: DataFrame, numbers: DataFrame, depth: int, weights: DataFrame | None = None) -> DataFrame:
+    """(id, downstream_reach): other nodes that each node of `numbers` (id, slot) reaches
+    within `depth` arcs. Nodes go by their slots, so rows stay short. With `weights` (id and
+    a long column) only its nodes count, and their total weight is added."""
+    weight = [] if weights is None else [c for c in weights.columns if c != "id"]
+    counted = numbers if weights is None else materialize(numbers.join(weights, "id"))
+    counted = counted.select(F.col("slot").alias("id"), "slot", *weight)
+    targets = counted.select("id", "slot")
+    own, of, behind = reach_by_hubs(by_slot(arc, numbers), targets, depth)
     behind = materialize(behind if weights is None else behind.join(counted.drop("slot"), "id"))
-    shared_bits = materialize(union(behind.select("as", "id", F.col("id").alias("slot")).select(
-        "as", F.col("id").alias("node"), *_bit()), ["as"]))
 
-    own = without(reach(before, targets, depth), own_bits(targets), ["node"]).join(of, "node", "left")
-    own = without(own, shared_bits, ["as"])
+    own = without(own, own_bits(targets), ["node"]).join(of, "node", "left")
+    own = without(own, shared_sets(behind), ["as"])
     own = weighed(own, counted, ["node"], *weight) if weight else sizes(own, ["node"], "members")
     one = {"members": F.lit(1), **{c: F.col(c) for c in weight}}
     size = behind.groupBy("as").agg(*[F.sum(c).alias(f"all_{name}") for name, c in one.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import arcs, roots
 from faultline import session
-from faultline.operators import bitsets, exposure, hubs
+from faultline.operators import bitsets, changes, exposure, hubs
 from faultline.operators import impact as I
 from faultline.operators import incidents as X
 from faultline.operators import recovery as RC
@@ -117,6 +117,25 @@ def test_failure_risk_stores_the_surfaces_behind_a_hub_once(spark, stored_rows):
     assert max(stored_rows) <= 2500  # 400 jobs with 13 blocks each otherwise
 
 
+def _snapshot(spark, failed, pairs):
+    rows = [("NODES", n, n, None, True, None, None) for n in failed] + [("EDGES", None, None, None, None, s, d) for s, d in pairs]
+    return spark.createDataFrame(rows, "result_type string, id string, name string, last_failed_time timestamp, "
+                                       "is_failed boolean, source_id string, target_id string")
+
+
+def test_changes_behind_a_hub_are_compared_once(spark, stored_rows):
+    before = [(f"A:{i}", "HUB:1") for i in range(400)] + [("HUB:1", f"Z:{i}") for i in range(800)]
+    now = before[:-100] + [("HUB:1", "A:1"), ("A:0", "Z:799"), ("A:2", "Y:1")]
+    failed = [f"A:{i}" for i in range(300)], [f"A:{i}" for i in range(100, 400)] + ["A:0", "A:1", "A:2", "Z:1"]
+    got = changes.incident_changes(_snapshot(spark, failed[0], before), _snapshot(spark, failed[1], now), 3).collect()
+    want = {}
+    for n in {*failed[0], *failed[1]}:
+        old, new = (set(_distances(pairs, n, 3)) if n in open_ else set() for pairs, open_ in zip((before, now), failed))
+        want[n] = (len(old), len(new), len(new - old), len(old - new))
+    assert {r["id"]: (r["reach_before"], r["reach_now"], r["newly_affected"], r["no_longer_affected"]) for r in got} == want
+    assert max(stored_rows) <= 2500  # 400 nodes with 13 blocks each otherwise
+
+
 def test_pairs_through_a_hub_are_not_stored_level_by_level(spark, stored_rows):
     pairs = [(f"A:{i}", "HUB:1") for i in range(100)] + [("HUB:1", f"Z:{i}") for i in range(100)]
     graph = arcs(spark, pairs).withColumn("dst_name", F.col("dst"))
