@@ -117,6 +117,24 @@ def test_failure_risk_stores_the_surfaces_behind_a_hub_once(spark, stored_rows):
     assert max(stored_rows) <= 2500  # 400 jobs with 13 blocks each otherwise
 
 
+def test_exposure_through_tables_behind_a_hub_is_stored_once(spark, stored_rows):
+    pairs = {(f"A:{i}", "HUB:1"): [f"t{i % 5}"] for i in range(400)} | {("HUB:1", f"Z:{i}"): ["h"] for i in range(800)}
+    pairs |= {("HUB:1", "A:3"): ["h"], ("HUB:1", "A:4"): ["h"], ("A:5", "A:6"): ["own"], ("Z:0", "Y:1"): []}
+    ids, incidents = sorted({n for p in pairs for n in p}), ["A:3", "A:4", "A:5", "A:9", "HUB:1"]  # t3 has one incident, t4 two
+    nodes = spark.createDataFrame([(n, f"{n}@x", None) for n in ids], "id string, run_as_email string, creator_email string")
+    writes = [(*s.split(":"), t) for (s, _), ts in pairs.items() for t in ts]
+    got = exposure.table_exposure(nodes.where(nodes.id.isin(incidents)), spark.createDataFrame(
+        writes, "entity_kind string, entity_key string, table_full_name string"),
+        spark.createDataFrame([], "table_full_name string"), arcs(spark, [(*p, ts) for p, ts in pairs.items()]), nodes, 3).collect()
+    want = {}
+    for (s, d), ts in pairs.items():
+        for t in ts if s in incidents else []:
+            want.setdefault(t, set()).update({d, *_distances(list(pairs), d, 2)} - {s})
+    assert {r["table_full_name"]: r["exposed_assets"] for r in got} == {t: len(to) for t, to in want.items()}
+    assert {r["table_full_name"]: r["owners"] for r in got} == {t: sorted(f"{n}@x" for n in to) for t, to in want.items()}
+    assert max(stored_rows) <= 2500  # 400 nodes with 13 blocks each otherwise
+
+
 def _snapshot(spark, failed, pairs):
     rows = [("NODES", n, n, None, True, None, None) for n in failed] + [("EDGES", None, None, None, None, s, d) for s, d in pairs]
     return spark.createDataFrame(rows, "result_type string, id string, name string, last_failed_time timestamp, "
