@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from faultline.config import Config
 from faultline.functions.entities import canonical_id
 from faultline.operators.traverse import hops
+from faultline.session import materialize
 
 STRETCH_DAYS = 30
 
@@ -49,8 +50,9 @@ def definition_changes(history: DataFrame, kind: str, key: str, cfg: Config) ->
 
 def suspect_changes(outages: DataFrame, arcs: DataFrame, changes: DataFrame, cfg: Config) -> DataFrame:
     """Last change, before each open outage began, of the failing entity and of all that feeds it."""
-    down = (outages.where(F.col("ended_at").isNull() & (F.col("last_failed_time") >= F.lit(cfg.failure_since_ts)))
-            .select(canonical_id("entity_kind", "entity_key").alias("id"), "started_at"))
+    # at most one row per entity, read by the walk and twice after it
+    down = materialize(outages.where(F.col("ended_at").isNull() & (F.col("last_failed_time") >= F.lit(cfg.failure_since_ts)))
+                       .select(canonical_id("entity_kind", "entity_key").alias("id"), "started_at"))
     ids = down.select(F.col("id").alias("root"))
     upstream = hops(ids, arcs, cfg.incident_depth, reverse=True).select("root", "node", "hop")
     suspects = (ids.select("root", F.col("root").alias("node"), F.lit(0).alias("hop")).unionByName(upstream)

@@ -117,6 +117,14 @@ def test_suspect_changes(spark):
     assert got == want
 
 
+def test_suspect_changes_finds_outages_once(spark):
+    changes = suspects.definition_changes(spark.createDataFrame([], JOBS), "JOB", "job_id", CFG)
+    outages = spark.createDataFrame([("JOB", "b", 1, START, AS_OF - MINUTE, None)], OUTAGES).crossJoin(spark.range(1))
+    assert "Range (" in outages._jdf.queryExecution().optimizedPlan().toString()
+    found = suspects.suspect_changes(outages, arcs(spark, [("JOB:a", "JOB:b")]), changes, CFG)
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exposure_trend(spark):
     rng = random.Random(7)
     days, depth = 2, 2
