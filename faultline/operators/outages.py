incident_history: runs are dealt out once, and only long series are cut by day

Symptom: the report shuffled more than three times its input.
Evidence: all runs were shuffled twice by entity and day, once to number the outages of each day and once more to place them. 0.03 GB of input took 94 MB of shuffle and 438 task seconds a GB.
Fix: each stretch of runs is reduced to its outages first, and numbers are given to these. Only entities with more than a thousandth of all runs (fewer than a thousand) are still cut by day; all others are one stretch.
Effect: at 1 GB of input CPU 449 -> 398 s, shuffle 1.12 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 352 -> 252 MB; at 6 GB of input CPU 1428 -> 1221 s, shuffle 7.12 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 453 -> 395 s, shuffle 1.12 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -3,9 +3,9 @@
 An outage is an unbroken series of failed runs, from the first failure to the next
 run that ends otherwise.
 
-One job may hold a third of all runs, so a series is cut into stretches of time that
-are worked on by themselves. Each stretch then takes over how the stretch before it
-ended and how many outages had begun by then.
+One job may hold a third of all runs, so a long series is cut into stretches of time
+that are worked on by themselves. Each stretch then takes over how the stretch before it
+ended and how many outages had begun by then. Other series are one stretch each.
 """
 
 from __future__ import annotations
@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from faultline.config import JOB_FAILED_STATES, PIPELINE_FAILED_STATES, PRODUCER_KINDS
 from faultline.functions.entities import canonical_id, notify_owner
 from faultline.operators.edges import PAIR
+from faultline.session import materialize
 
 STRETCH_DAYS = 1
+# A series is long if it has more than one in so many of all runs.
+LONG_SERIES = 1000
 ENTITY = ["entity_kind", "entity_key"]
 
 
@@ -35,31 +38,41 @@ def finished_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def incident_history(finished: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One row per outage: its number within the entity, its bounds, and what ended it."""
-    cut = finished.withColumn("_part", F.floor(F.unix_date(F.to_date("time")) / STRETCH_DAYS))
+    """One row per outage: its number within the entity, its bounds, and what ended it.
+
+    `finished` is read more than once. Runs without an entity or a time belong to no outage."""
+    finished = finished.dropna(subset=[*ENTITY, "time"])
     order = ["time", "run"]
+    # at most LONG_SERIES entities can have more than their share of the runs
+    long = (finished.groupBy(*ENTITY).agg(F.count(F.lit(1)).alias("_runs"))
+            .where(F.col("_runs") > finished.count() / LONG_SERIES).select(*ENTITY, F.lit(True).alias("_long")))
+    stretch = F.floor(F.unix_date(F.to_date("time")) / STRETCH_DAYS)
     inside = Window.partitionBy(*ENTITY, "_part").orderBy(*order)
-    before = F.lag("failed").over(inside)
-    marked = cut.withColumns({"_first": F.row_number().over(inside) == 1, "_begins": F.col("failed") & ~before})
-    # the first run of a stretch begins an outage unless the last stretch ended in one
-    parts = marked.groupBy(*ENTITY, "_part").agg(
-        F.max(F.struct(*order, "failed"))["failed"].alias("_last"), F.min(F.struct(*order, "failed"))["failed"].alias("_head"),
-        F.count_if("_begins").alias("_n"))
-    earlier = Window.partitionBy(*ENTITY).orderBy("_part")
-    parts = parts.withColumn("_down", F.coalesce(F.lag("_last").over(earlier), F.lit(False)))
-    parts = parts.withColumn("_n", F.col("_n") + (F.col("_head") & ~F.col("_down")).cast("int"))
-    parts = parts.select(*ENTITY, "_part", "_down", (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
-    placed = marked.join(parts, [*ENTITY, "_part"])
-    placed = placed.withColumn("_begins", F.when(F.col("_first"), F.col("failed") & ~F.col("_down")).otherwise(
-        F.col("_begins")))
-    number = F.col("_before") + F.sum(F.col("_begins").cast("int")).over(inside)
+    before = F.coalesce(F.lag("failed").over(inside), F.lit(False))
     failed = F.col("failed")
-    outages = (placed.withColumn("outage_no", number.cast("int")).where("outage_no > 0")
+    # each stretch is reduced to its outages before anything else; runs before its first failure have number 0
+    pieces = materialize(
+        finished.join(F.broadcast(long), ENTITY, "left")
+        .withColumn("_part", F.when(F.col("_long"), stretch).otherwise(0)).drop("_long")
+        .withColumn("_begins", failed & ~before)
+        .withColumn("_no", F.sum(F.col("_begins").cast("int")).over(inside))
+        .groupBy(*ENTITY, "_part", "_no")
+        .agg(F.min(F.when(failed, F.col("time"))).alias("started_at"),
+             F.max(F.when(failed, F.col("time"))).alias("last_failed_time"),
+             F.count_if(failed).alias("failed_runs"),
+             F.min(F.when(~failed, F.struct(*order, "result_state"))).alias("end")))
+    earlier = Window.partitionBy(*ENTITY).orderBy("_part")
+    parts = pieces.groupBy(*ENTITY, "_part").agg(
+        F.max("_no").alias("_n"), (F.min("_no") > 0).alias("_head"), F.max_by(F.col("end").isNull(), "_no").alias("_last"))
+    # a stretch that begins with a failure goes on with the outage in which the last stretch ended
+    parts = parts.withColumn("_goes_on", (F.col("_head") & F.coalesce(F.lag("_last").over(earlier), F.lit(False))).cast("int"))
+    begun = F.col("_n") - F.col("_goes_on")
+    parts = parts.select(*ENTITY, "_part", (F.sum(begun).over(earlier) - F.col("_n")).alias("_before"))
+    outages = (pieces.join(parts, [*ENTITY, "_part"])
+               .withColumn("outage_no", (F.col("_before") + F.col("_no")).cast("int")).where("outage_no > 0")
                .groupBy(*ENTITY, "outage_no")
-               .agg(F.min(F.when(failed, F.col("time"))).alias("started_at"),
-                    F.max(F.when(failed, F.col("time"))).alias("last_failed_time"),
-                    F.count_if(failed).alias("failed_runs"),
-                    F.min(F.when(~failed, F.struct(*order, "result_state"))).alias("end")))
+               .agg(F.min("started_at").alias("started_at"), F.max("last_failed_time").alias("last_failed_time"),
+                    F.sum("failed_runs").alias("failed_runs"), F.min("end").alias("end")))
     micros = F.unix_micros(F.coalesce("end.time", F.lit(as_of))) - F.unix_micros("started_at")
     return outages.select(*ENTITY, "outage_no", "started_at", "last_failed_time", "failed_runs",
                           F.col("end.time").alias("ended_at"), F.col("end.result_state").alias("ended_by"),

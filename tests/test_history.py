@@ -15,6 +15,7 @@ from helpers import arcs
 
 CFG = Config(workspace_id=DEFAULT_WORKSPACE, as_of=DEFAULT_AS_OF)
 START = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+FINISHED = "entity_kind string, entity_key string, time timestamp, run string, result_state string, failed boolean"
 LETTERS = [f"JOB:{c}" for c in "abcdefghijklmnopqrst"]
 
 
@@ -38,7 +39,10 @@ def _nodes(spark, ids):
 
 
 # ------------------------------------------------------------------- outages
-def test_outages_of_random_series(spark):
+@pytest.mark.parametrize("long", [pytest.param(1000, id="all series long"), pytest.param(3, id="some series long"),
+                                  pytest.param(1, id="no series long")])
+def test_outages_of_random_series(spark, monkeypatch, long):
+    monkeypatch.setattr(outages, "LONG_SERIES", long)
     rng = random.Random(1)
     rows, want = [], []
     for kind, key in (("JOB", "1"), ("PIPELINE", "1"), ("JOB", "2"), ("JOB", "3")):
@@ -59,8 +63,8 @@ def test_outages_of_random_series(spark):
                 want.append((kind, key, number, series[begun][0], series[last][0], last - begun + 1, time if over else None,
                              state if over else None, max(0, int((end - series[begun][0]).total_seconds() // 60))))
                 begun = None
-    finished = spark.createDataFrame(rows, "entity_kind string, entity_key string, time timestamp, run string, "
-                                           "result_state string, failed boolean").repartition(5)
+    rows += [("JOB", None, START, "r", "FAILED", True), ("JOB", "1", None, "r", "FAILED", True)]  # belong to no outage
+    finished = spark.createDataFrame(rows, FINISHED).repartition(5)
 
     def plain(t):
         return t and t.replace(tzinfo=None)
@@ -69,6 +73,14 @@ def test_outages_of_random_series(spark):
     assert got == sorted((*w[:3], plain(w[3]), plain(w[4]), w[5], plain(w[6]), *w[7:]) for w in want)
 
 
+def test_outages_are_numbered_without_going_back_to_the_runs(spark):
+    finished = spark.createDataFrame([("JOB", "1", START, "r", "FAILED", True)], FINISHED).crossJoin(spark.range(1)).drop("id")
+    assert "Range (" in finished._jdf.queryExecution().optimizedPlan().toString()
+    found = outages.incident_history(finished, DEFAULT_AS_OF)
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["outage_no"] for r in found.collect()] == [1]
+
+
 def _plain_outages(spark, rows):
     """(kind, key, start hour, end hour or None)"""
     full = [(k, key, START + dt.timedelta(hours=a), None if b is None else START + dt.timedelta(hours=b)) for k, key, a, b in rows]
