op9_personal_data: texts stay where they are unless they hold personal data or have copies

Symptom: finding personal data shuffled almost three times its input.
Evidence: all texts were shuffled once to count words in different texts and once more to bring each document its revealing terms. 0.51 GB of documents took 1427 MB of shuffle and 562 seconds of JVM CPU a GB.
Fix: texts with a value are found once and stored, and only these are joined with their terms. For the word counts, only texts that have copies are shuffled; with more than 50,000 of these, all texts are, as before.
Effect: at 0.6 GB of input CPU 696 -> 557 s, shuffle 1.67 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 4990 -> 3609 s, shuffle 16.86 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 30.15 -> 30.18 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 472 -> 368 s, shuffle 0.45 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.07 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -24,7 +24,7 @@ from faultline.session import materialize
 KINDS = ["email", "ip", "card", "phone", "term"]
 LEAST_DOCUMENTS = 3
 DISCLOSURE = 0.8
-BROADCAST_TERMS = 50_000
+BROADCAST_ROWS = 50_000
 PIECE = 256
 
 # A match starts where a run of its characters starts, or right after the match
@@ -125,18 +125,35 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.withColumn("base_spans", F.concat(*spans)).drop(*(f"_{kind}" for kind in PATTERNS))
 
 
-def revealing_terms(found: DataFrame) -> DataFrame:
-    """(value, term) pairs in which the term discloses the value.
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.transform(_words(text), lambda w: F.lower(w)))
+
+
+def value_holders(found: DataFrame) -> DataFrame:
+    """(text_id, values, terms) of every different text that holds a value."""
+    return (found.select("text", F.array_distinct("base_spans.value").alias("values")).where(F.size("values") > 0)
+            .distinct().select(F.xxhash64("text").alias("text_id"), "values", _terms(F.col("text")).alias("terms")))
+
+
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """Every text once. Unless very many have copies, only these are shuffled; of the others, just hashes are."""
+    texts = docs.select("text", F.xxhash64("text").alias("text_id"))
+    copied = materialize(texts.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_id"))
+    if copied.count() > BROADCAST_ROWS:
+        return docs.select("text").distinct()
+    single, copies = (texts.join(F.broadcast(copied), "text_id", how).select("text") for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.distinct())
+
+
+def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """(value, term) pairs in which the term discloses the value, over all texts in `docs`.
 
     Any word of a text that holds the value can be such a term. Values, terms and
     pairs are all counted in different documents: equal texts are one document, so
     copies prove nothing, while one contact line in many documents does. A term
     must occur together with the value in LEAST_DOCUMENTS of them.
+    `holders` are the `value_holders` among the texts.
     """
-    terms = F.array_distinct(F.transform(_words(F.col("text")), lambda w: F.lower(w)))
-    holders = materialize(
-        found.where(F.size("base_spans") > 0).select("text", F.array_distinct("base_spans.value").alias("values"))
-        .distinct().select(F.xxhash64("text").alias("text_id"), "values", terms.alias("terms")))
     held = holders.select("text_id", F.explode("values").alias("value"))
     times = held.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_DOCUMENTS)
     # only values that occur often enough meet the words of their texts
@@ -148,26 +165,36 @@ def revealing_terms(found: DataFrame) -> DataFrame:
         .groupBy("value", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both"))
         .where(F.col("n_both") >= LEAST_DOCUMENTS))
     tested = pairs.select("term").distinct()
-    spread = found.select("text").distinct().select(F.explode(terms).alias("term"))
-    if tested.count() <= BROADCAST_TERMS:  # else all words are counted
+    spread = _different_texts(docs).select(F.explode(_terms(F.col("text"))).alias("term"))
+    if tested.count() <= BROADCAST_ROWS:  # else all words are counted
         spread = spread.join(F.broadcast(tested), "term", "left_semi")
     spread = spread.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = F.lit(found.select(F.xxhash64("text")).distinct().count()).cast("double")
+    total = F.lit(docs.select(F.xxhash64("text")).distinct().count()).cast("double")
     both = F.log(total * F.col("n_both") / F.col("n_term") / F.col("n_value"))
     return (pairs.join(spread, "term").where(both >= DISCLOSURE * F.log(total / F.col("n_value")))
             .where(F.col("n_value") < total).select("value", "term"))
 
 
 def _all_spans(docs: DataFrame) -> DataFrame:
-    """(row, text, base_spans, spans): every given row as a struct beside what was found in it."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """(row, text, base_spans, spans): every given row, without its text, as a struct beside what was found in it."""
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id",
+                       F.coalesce("text", F.lit("")).alias("text"))
     found = find_personal_data(rows)
-    reveals = materialize(revealing_terms(found.select("text", "base_spans")))
-    held = (found.where(F.size("base_spans") > 0).select("doc_id", F.explode("base_spans.value").alias("value"))
-            .join(reveals, "value").groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    # only texts with a value can need terms; all others stay where they are
+    holding = materialize(found.where(F.size("base_spans") > 0))
+    others = found.where(F.size("base_spans") == 0).withColumn("base_spans", F.array().cast(_SPAN))
+    reveals = materialize(revealing_terms(rows, materialize(value_holders(holding))))
+    held = materialize(holding.select("doc_id", F.explode("base_spans.value").alias("value"))
+                       .join(reveals, "value").groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    # unless they share the doc_id of one that does
+    repeated = (rows.select("doc_id").join(held, "doc_id", "left_semi")
+                .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    shared = materialize(held.join(repeated, "doc_id", "left_semi"))
+    if shared.count() <= BROADCAST_ROWS:
+        shared = F.broadcast(shared)
     apart = F.filter(_placed(F.col("matches"), "term"), lambda t: ~F.exists(
         "base_spans", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
-    return (found.join(materialize(held), "doc_id", "left")
+    return (holding.join(held, "doc_id", "left").unionByName(others.join(shared, "doc_id", "left"))
             .withColumn("matches", F.when(F.col("terms").isNotNull(), _term_matches(F.col("text"), F.col("terms"))))
             .select("row", "text", "base_spans", F.concat("base_spans", apart).alias("spans")))
 

@@ -5,10 +5,12 @@ All texts, addresses and numbers here are made up for the tests.
 
 import hashlib
 import itertools
+import math
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -272,3 +274,53 @@ def test_a_name_far_from_the_address_is_protected(spark):
     found = sanitise.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
     terms = {r["doc_id"]: [s["value"].lower() for s in r["spans"] if s["kind"] == 4] for r in found.collect()}
     assert all(terms[i] == (["maria", "keller"] if i < 100 else []) for i in terms)
+
+
+@pytest.mark.parametrize("most", [pytest.param(50_000, id="few terms"), pytest.param(0, id="too many terms to send to all tasks")])
+def test_revealing_terms_equal_plain_counting(spark, monkeypatch, most):
+    monkeypatch.setattr(sanitise, "BROADCAST_ROWS", most)
+    rng = random.Random(9)
+    texts = []
+    for n in range(400):  # made-up people: each address has a name that stands beside it most of the time
+        who = rng.randrange(40)
+        person = f"{'Name' + chr(97 + who % 26) * 3} p{who}@x.org" if who < 12 else rng.choice(["", "", "Nameaaa", "p1@x.org"])
+        texts.append(f"{person} {' '.join('word' + chr(97 + rng.randrange(26)) for _ in range(rng.randrange(1, 6)))}")
+    texts += [*texts[:50], *texts[:50], ""]
+    holds = {t: (set(re.findall(r"p\d+@x.org", t)), {w.lower() for w in re.findall("[A-Za-z]{3,}", t)}) for t in texts}
+    n_term, n_value, n_both = (Counter(x) for x in (
+        (w for _, words in holds.values() for w in words), (v for values, _ in holds.values() for v in values),
+        ((v, w) for values, words in holds.values() for v in values for w in words)))
+    want = {(v, w) for (v, w), n in n_both.items() if n >= 3 and math.log(len(holds) * n / n_term[w] / n_value[v])
+            >= sanitise.DISCLOSURE * math.log(len(holds) / n_value[v])}
+    docs = sanitise.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = sanitise.revealing_terms(docs.select("text"), sanitise.value_holders(docs)).collect()
+    assert {tuple(r) for r in got} == want and want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("most", [50_000, 0])
+def test_rows_that_share_a_doc_id_share_their_terms(spark, monkeypatch, most):
+    monkeypatch.setattr(sanitise, "BROADCAST_ROWS", most)
+    rows = [(i, f"Quill q@x.org plain {i}") for i in range(6)] + [(0, "Quill without address"), (0, None), (None, "Quill q@x.org")]
+    rows += [(100 + i, f"plain words and more text {i}") for i in range(200)] + [(300, "Quill alone")] * 2
+    clean = sanitise.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r["doc_id"], r["text"]) for r in clean if r["doc_id"] is None or not 0 < r["doc_id"] < 300)
+    assert got == {(0, "[term] [email] plain 0"): 1, (0, "[term] without address"): 1, (0, ""): 1, (None, "Quill [email]"): 1,
+                   (300, "Quill alone"): 2}
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for tables of any size
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('plain words ', id) AS text")
+    try:
+        plan = sanitise.sanitise(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    above, shuffled = {}, []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {d: x for d, x in above.items() if d < depth} | {depth: line}
+        if "Range (" in line:
+            shuffled.append(any("Exchange hashpartitioning" in x for x in above.values()))
+    assert shuffled == [False]
